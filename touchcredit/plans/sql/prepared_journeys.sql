@@ -1,0 +1,32 @@
+-- Journeys of touch_events written as a plain range join: every conversion
+-- (revenue > 0 after cleaning) gets the user's touches at or before its
+-- timestamp, ordered by timestamp, event_id and channel; users who never
+-- convert get one journey of all their touches.
+WITH t AS (
+    SELECT CAST(client_id AS VARCHAR) AS user_id,
+           event_time AS ts,
+           event_id AS seq,
+           COALESCE(traffic_source, '(unknown)') AS channel,
+           action AS event_type,
+           CASE WHEN amount IS NULL OR isnan(amount) THEN 0.0 ELSE amount END AS revenue
+    FROM touch_events
+    WHERE client_id IS NOT NULL AND event_time IS NOT NULL
+),
+conv AS (
+    SELECT row_number() OVER () AS cid, * FROM t WHERE revenue > 0
+),
+cj AS (
+    SELECT c.cid, c.user_id, c.revenue AS total_revenue,
+           list(x.channel ORDER BY x.ts, x.seq, x.channel) AS journey
+    FROM conv c JOIN t x ON x.user_id = c.user_id AND x.ts <= c.ts
+    GROUP BY c.cid, c.user_id, c.revenue
+),
+nj AS (
+    SELECT user_id, list(channel ORDER BY ts, seq, channel) AS journey
+    FROM t
+    WHERE user_id NOT IN (SELECT user_id FROM conv)
+    GROUP BY user_id
+)
+SELECT user_id, journey, total_revenue, true AS has_conversion FROM cj
+UNION ALL
+SELECT user_id, journey, 0.0 AS total_revenue, false AS has_conversion FROM nj
