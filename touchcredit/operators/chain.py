@@ -31,40 +31,49 @@ from pyspark.sql import types as T
 from touchcredit.operators.transitions import CONVERSION, DROPOUT, START
 
 
-def chain_removal_effects(transitions: pd.DataFrame) -> pd.DataFrame:
-    """Removal effect per channel from ``source, target, probability`` rows.
+def _removal_effect_solver():
+    # Built inside a function so that Spark ships the solver to its Python
+    # workers by value, without needing this package installed there.
+    start, conversion, dropout = START, CONVERSION, DROPOUT
 
-    Plain NumPy, used inside a grouped Spark task. Returns ``channel,
-    removal_effect`` for every channel among the sources and targets.
-    """
-    channels = sorted(
-        {s for s in transitions["source"] if s not in (START, CONVERSION, DROPOUT)}
-        | {t for t in transitions["target"] if t not in (START, CONVERSION, DROPOUT)}
-    )
-    if not channels:
-        return pd.DataFrame({"channel": pd.Series([], dtype=object), "removal_effect": pd.Series([], dtype=float)})
-    states = [START, *channels]
-    index = {s: i for i, s in enumerate(states)}
-    n = len(states)
-    Q = np.zeros((n, n))
-    r = np.zeros(n)
-    for s, t, p in zip(transitions["source"], transitions["target"], transitions["probability"]):
-        if s not in index:
-            continue
-        if t == CONVERSION:
-            r[index[s]] += p
-        elif t in index:
-            Q[index[s], index[t]] += p
-    A = np.eye(n) - Q
-    inv = np.linalg.inv(A)
-    x = inv @ r
-    base = x[0]
-    effects = []
-    for c in channels:
-        j = index[c]
-        p_c = base - inv[0, j] * x[j] / inv[j, j]
-        effects.append(0.0 if base <= 0 else 1.0 - p_c / base)
-    return pd.DataFrame({"channel": channels, "removal_effect": effects})
+    def chain_removal_effects(transitions: pd.DataFrame) -> pd.DataFrame:
+        """Removal effect per channel from ``source, target, probability`` rows.
+
+        Plain NumPy, used inside a grouped Spark task. Returns ``channel,
+        removal_effect`` for every channel among the sources and targets.
+        """
+        nodes = (start, conversion, dropout)
+        channels = sorted(
+            {s for s in transitions["source"] if s not in nodes} | {t for t in transitions["target"] if t not in nodes}
+        )
+        if not channels:
+            return pd.DataFrame({"channel": pd.Series([], dtype=object), "removal_effect": pd.Series([], dtype=float)})
+        states = [start, *channels]
+        index = {s: i for i, s in enumerate(states)}
+        n = len(states)
+        Q = np.zeros((n, n))
+        r = np.zeros(n)
+        for s, t, p in zip(transitions["source"], transitions["target"], transitions["probability"]):
+            if s not in index:
+                continue
+            if t == conversion:
+                r[index[s]] += p
+            elif t in index:
+                Q[index[s], index[t]] += p
+        inv = np.linalg.inv(np.eye(n) - Q)
+        x = inv @ r
+        base = x[0]
+        effects = []
+        for c in channels:
+            j = index[c]
+            p_c = base - inv[0, j] * x[j] / inv[j, j]
+            effects.append(0.0 if base <= 0 else 1.0 - p_c / base)
+        return pd.DataFrame({"channel": channels, "removal_effect": effects})
+
+    return chain_removal_effects
+
+
+chain_removal_effects = _removal_effect_solver()
 
 
 def markov_chain_credits(
@@ -85,8 +94,10 @@ def markov_chain_credits(
          T.StructField("removal_effect", T.DoubleType())]
     )
 
+    effects_of = _removal_effect_solver()
+
     def solve(pdf: pd.DataFrame) -> pd.DataFrame:
-        out = chain_removal_effects(pdf)
+        out = effects_of(pdf)
         for c in g:
             out[c] = pdf[c].iloc[0] if len(pdf) else None
         return out[[*g, "channel", "removal_effect"]]
