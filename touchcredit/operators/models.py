@@ -43,16 +43,17 @@ def models_for(choice: str) -> tuple[str, ...]:
         ) from None
 
 
-def channel_weights(stats: DataFrame, group_cols: Sequence[str] = (), n_decays: int = 1) -> DataFrame:
-    """Per channel, every model's summed weights plus the totals ``N`` and ``R``.
+WEIGHT_COLUMNS_1 = ("last", "last_value", "linear", "linear_value", "decay_0", "decay_value_0", "solo", "touches")
+
+
+def channel_sums(stats: DataFrame, by: Sequence[str] = (), n_decays: int = 1) -> DataFrame:
+    """Per ``by`` columns and channel, every model's summed touch weights.
 
-    One row per channel that appears in a journey or ends one. Columns:
-    ``last`` (journeys ending on the channel), ``last_value`` (their revenue),
-    ``linear``, ``linear_value``, ``decay_<i>``, ``decay_value_<i>``, ``solo``,
-    ``touches`` (occurrences over all journeys), then ``N``, ``R`` and
-    ``solo_total`` for the channel's segment.
+    Columns: ``last`` (journeys ending on the channel), ``last_value`` (their
+    revenue), ``linear``, ``linear_value``, ``decay_<i>``, ``decay_value_<i>``,
+    ``solo``, ``touches`` (occurrences over all journeys). All are sums, so
+    partial tables (for example per user) add up to the whole.
     """
-    g = list(group_cols)
     aggs = [
         F.sum("journey_ends").alias("last"),
         F.sum("end_revenue").alias("last_value"),
@@ -63,10 +64,15 @@ def channel_weights(stats: DataFrame, group_cols: Sequence[str] = (), n_decays:
         F.sum("solo_ends").alias("solo"),
         F.sum("journeys_containing").alias("touches"),
     ]
-    per = stats.where(F.col("journeys_containing") > 0).groupBy(*g, "channel").agg(*aggs)
+    return stats.where(F.col("journeys_containing") > 0).groupBy(*by, "channel").agg(*aggs)
+
+
+def with_totals(per_channel: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
+    """Add ``N``, ``R`` and ``solo_total`` of each segment to a per-channel table."""
+    g = list(group_cols)
     # The per-channel table is small; totals come from a window over it.
     W = Window.partitionBy(*g) if g else Window.partitionBy()
-    return per.withColumns(
+    return per_channel.withColumns(
         {
             "N": F.sum("last").over(W),
             "R": F.sum("last_value").over(W),
@@ -75,6 +81,15 @@ def channel_weights(stats: DataFrame, group_cols: Sequence[str] = (), n_decays:
     )
 
 
+def channel_weights(stats: DataFrame, group_cols: Sequence[str] = (), n_decays: int = 1) -> DataFrame:
+    """Per channel, every model's summed weights plus the totals ``N`` and ``R``.
+
+    One row per channel that appears in a journey. See :func:`channel_sums`
+    and :func:`with_totals`.
+    """
+    return with_totals(channel_sums(stats, group_cols, n_decays), group_cols)
+
+
 def _share() -> F.Column:
     return F.try_divide(F.col("R"), F.col("N").cast("double"))
 

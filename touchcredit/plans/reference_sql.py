@@ -456,6 +456,9 @@ LATE_TOUCH_SQL = """SELECT CAST(event_time AS DATE) AS event_date, count(*) AS r
        CAST(floor(max(epoch_us(ingested_at) - epoch_us(event_time)) / 1000000.0) AS BIGINT) AS max_delay_seconds
 FROM touch_events WHERE event_time IS NOT NULL GROUP BY 1"""
 
+STREAM_COUNTS_SQL = _with(PREPARED) + """SELECT CAST(ts AS DATE) AS event_date, channel, count(*) AS touches, sum(revenue) AS revenue
+FROM t GROUP BY ALL"""
+
 
 def reference_sql() -> dict[str, str]:
     """Query name to reference SQL."""
@@ -513,4 +516,9 @@ def reference_sql() -> dict[str, str]:
         "touch_quality_report": QUALITY_SQL,
         "channel_label_variants": LABEL_VARIANTS_SQL,
         "late_touch_report": LATE_TOUCH_SQL,
+        # Incremental and streaming jobs end with the batch results.
+        "journeys_incremental_merge": JOURNEYS_SQL,
+        "streaming_attribution_report": COMPARISON_SQL,
+        "streaming_journey_summary": JOURNEY_SUMMARY_SQL,
+        "streaming_channel_touch_counts": STREAM_COUNTS_SQL,
     }
