@@ -19,34 +19,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchcredit.sources.storage import reusable
+
 JOURNEY_BLOCK_ROWS = 4096
 
 JOURNEY_COLUMNS = ("user_id", "journey", "total_revenue", "has_conversion")
 
 
 def journeys_from_stats(stats: DataFrame, block_rows: int = JOURNEY_BLOCK_ROWS) -> DataFrame:
-    """``user_id, journey ARRAY<STRING>, total_revenue, has_conversion`` per journey."""
+    """``user_id, journey ARRAY<STRING>, total_revenue, has_conversion`` per journey.
+
+    The statistics feed both sides of the join, so they are computed once
+    (see :func:`touchcredit.sources.storage.reusable`).
+    """
+    stats = reusable(stats)
     touch_side = stats.select(
         "user_id",
         "position",
         "channel",
         F.floor((F.col("position") - 1) / F.lit(block_rows)).cast("long").alias("_blk"),
     )
-    conv = stats.where(F.col("is_conv")).select(
-        "user_id",
-        F.col("position").alias("_end_key"),
-        F.col("prefix_length").alias("_n"),
-        F.col("revenue").alias("total_revenue"),
-        F.lit(True).alias("has_conversion"),
-    )
-    drop = stats.where(F.col("dropout_ends") > 0).select(
+    ends = stats.where(F.col("is_conv") | (F.col("dropout_ends") > 0)).select(
         "user_id",
         F.col("position").alias("_end_key"),
-        F.col("position").alias("_n"),
-        F.lit(0.0).alias("total_revenue"),
-        F.lit(False).alias("has_conversion"),
+        F.when(F.col("is_conv"), F.col("prefix_length")).otherwise(F.col("position")).alias("_n"),
+        F.when(F.col("is_conv"), F.col("revenue")).otherwise(F.lit(0.0)).alias("total_revenue"),
+        F.col("is_conv").alias("has_conversion"),
     )
-    ends = conv.unionByName(drop).withColumn(
+    ends = ends.withColumn(
         "_blk",
         F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("_n") - 1) / F.lit(block_rows)).cast("long"))),
     )

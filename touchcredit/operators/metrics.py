@@ -53,21 +53,14 @@ def journey_ends(stats: DataFrame) -> DataFrame:
     A conversion's journey has the length of its timestamp's prefix; a user
     who never converts has one journey of all their touches.
     """
-    conv = stats.where(F.col("is_conv")).select(
+    ends = stats.where(F.col("is_conv") | (F.col("dropout_ends") > 0))
+    return ends.select(
         "user_id",
-        F.col("prefix_length").alias("length"),
-        F.lit(True).alias("has_conversion"),
-        F.col("revenue"),
+        F.when(F.col("is_conv"), F.col("prefix_length")).otherwise(F.col("position")).alias("length"),
+        F.col("is_conv").alias("has_conversion"),
+        F.when(F.col("is_conv"), F.col("revenue")).otherwise(F.lit(0.0)).alias("revenue"),
         "timestamp",
     )
-    drop = stats.where(F.col("dropout_ends") > 0).select(
-        "user_id",
-        F.col("position").alias("length"),
-        F.lit(False).alias("has_conversion"),
-        F.lit(0.0).alias("revenue"),
-        "timestamp",
-    )
-    return conv.unionByName(drop)
 
 
 def journey_length_histogram(stats: DataFrame) -> DataFrame:

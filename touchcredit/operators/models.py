@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 MODEL_NAMES = ("last_click", "linear", "time_decay", "markov")
@@ -90,32 +90,48 @@ def channel_weights(stats: DataFrame, group_cols: Sequence[str] = (), n_decays:
     return with_totals(channel_sums(stats, group_cols, n_decays), group_cols)
 
 
-def _share() -> F.Column:
-    return F.try_divide(F.col("R"), F.col("N").cast("double"))
+def _credit_column(model: str, decay_index: int = 0) -> tuple[Column, Column]:
+    share = F.try_divide(F.col("R"), F.col("N").cast("double"))
+    if model == "last_click":
+        return share * F.col("last"), F.col("last") > 0
+    if model == "linear":
+        return share * F.col("linear"), F.lit(True)
+    if model == "time_decay":
+        return share * F.col(f"decay_{decay_index}"), F.lit(True)
+    if model == "markov":
+        solo = F.try_divide(F.col("solo").cast("double"), F.col("solo_total"))
+        return F.coalesce(F.col("R") * solo, F.lit(0.0)), F.lit(True)
+    raise ValueError(f"unknown model {model!r}")
 
 
 def model_credits(weights: DataFrame, model: str, group_cols: Sequence[str] = (), decay_index: int = 0) -> DataFrame:
-    """``(group..., channel, credit)`` for one model from :func:`channel_weights`.
+    """``(group..., channel, credit, R)`` for one model from :func:`channel_weights`.
 
     Last click has a row per channel that ends a journey; the other models have
     a row per channel in any journey. Markov credits are all 0.0 when no journey
     is made of a single channel.
     """
     g = list(group_cols)
-    if model == "last_click":
-        df = weights.where(F.col("last") > 0).withColumn("credit", _share() * F.col("last"))
-    elif model == "linear":
-        df = weights.withColumn("credit", _share() * F.col("linear"))
-    elif model == "time_decay":
-        df = weights.withColumn("credit", _share() * F.col(f"decay_{decay_index}"))
-    elif model == "markov":
-        df = weights.withColumn(
-            "credit",
-            F.coalesce(F.col("R") * F.try_divide(F.col("solo").cast("double"), F.col("solo_total")), F.lit(0.0)),
-        )
-    else:
-        raise ValueError(f"unknown model {model!r}")
-    return df.select(*g, "channel", F.coalesce(F.col("credit"), F.lit(0.0)).alias("credit"), "R")
+    credit, keep = _credit_column(model, decay_index)
+    return weights.where(keep).select(*g, "channel", F.coalesce(credit, F.lit(0.0)).alias("credit"), "R")
+
+
+def _explode_models(weights: DataFrame, group_cols: Sequence[str], items: list) -> DataFrame:
+    """One row per (model, channel) from a single pass over ``weights``.
+
+    ``items`` holds ``(model, credit, keep)`` column triples; rows whose ``keep``
+    is false are dropped. A single projection keeps every model on one branch
+    of the plan, so the statistics behind ``weights`` are computed once.
+    """
+    g = list(group_cols)
+    arr = F.array(
+        *[F.struct(F.lit(m).alias("model"), c.cast("double").alias("credit"), k.alias("keep")) for m, c, k in items]
+    )
+    return (
+        weights.select(*g, "channel", "R", F.explode(arr).alias("_m"))
+        .where(F.col("_m.keep"))
+        .select(*g, F.col("_m.model").alias("model"), "channel", F.col("_m.credit").alias("credit"), "R")
+    )
 
 
 def value_weighted_credits(weights: DataFrame, group_cols: Sequence[str] = (), decay_index: int = 0) -> DataFrame:
@@ -124,15 +140,13 @@ def value_weighted_credits(weights: DataFrame, group_cols: Sequence[str] = (), d
     ``(group..., model, channel, credit)`` for last_click, linear and time_decay.
     Non-converting journeys add nothing.
     """
-    g = list(group_cols)
-    last = weights.where(F.col("last") > 0).select(
-        *g, F.lit("last_click").alias("model"), "channel", F.col("last_value").alias("credit")
-    )
-    lin = weights.select(*g, F.lit("linear").alias("model"), "channel", F.col("linear_value").alias("credit"))
-    td = weights.select(
-        *g, F.lit("time_decay").alias("model"), "channel", F.col(f"decay_value_{decay_index}").alias("credit")
-    )
-    return last.unionByName(lin).unionByName(td)
+    yes = F.lit(True)
+    items = [
+        ("last_click", F.col("last_value"), F.col("last") > 0),
+        ("linear", F.col("linear_value"), yes),
+        ("time_decay", F.col(f"decay_value_{decay_index}"), yes),
+    ]
+    return _explode_models(weights, group_cols, items).drop("R")
 
 
 def removal_effects(weights: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
@@ -165,15 +179,25 @@ def rescaled_credits(
     decay_index: int = 0,
 ) -> DataFrame:
     """Long table ``(group..., model, channel, credit, R)`` of the chosen models, rescaled."""
+    items = []
+    for m in models:
+        credit, keep = _credit_column(m, decay_index)
+        items.append((m, F.coalesce(credit, F.lit(0.0)), keep))
+    return rescale(_explode_models(weights, group_cols, items), group_cols)
+
+
+def decay_sweep_credits(weights: DataFrame, decays: Sequence[float], group_cols: Sequence[str] = ()) -> DataFrame:
+    """``(group..., decay, channel, credit)`` of time decay for several factors at once."""
     g = list(group_cols)
-    parts = [
-        model_credits(weights, m, g, decay_index).select(*g, F.lit(m).alias("model"), "channel", "credit", "R")
-        for m in models
-    ]
-    long = parts[0]
-    for p in parts[1:]:
-        long = long.unionByName(p)
-    return rescale(long, g)
+    arr = F.array(
+        *[
+            F.struct(F.lit(float(d)).alias("decay"), _credit_column("time_decay", i)[0].alias("credit"))
+            for i, d in enumerate(decays)
+        ]
+    )
+    return weights.select(*g, "channel", F.explode(arr).alias("_d")).select(
+        *g, F.col("_d.decay").alias("decay"), "channel", F.coalesce(F.col("_d.credit"), F.lit(0.0)).alias("credit")
+    )
 
 
 def model_comparison(

@@ -129,10 +129,14 @@ def journey_touch_stats(
         )
     )
     # A size check before anything is broadcast: number of heavy users and an
-    # upper bound on their segments.
-    sizes = heavy.agg(F.count(F.lit(1)).alias("users"), F.sum("_nseg").alias("segments")).first()
-    n_heavy = int(sizes["users"])
-    n_segments = int(sizes["segments"] or 0)
+    # upper bound on their segments. No user can be heavy when the whole input
+    # fits in one segment, which a cheap count shows.
+    if touches.count() <= segment_rows:
+        n_heavy = n_segments = 0
+    else:
+        sizes = heavy.agg(F.count(F.lit(1)).alias("users"), F.sum("_nseg").alias("segments")).first()
+        n_heavy = int(sizes["users"])
+        n_segments = int(sizes["segments"] or 0)
     heavy = heavy.drop("_nseg")
 
     if n_heavy == 0:
@@ -201,14 +205,20 @@ def journey_touch_stats(
         "solo_ends", F.when(F.col("_mono"), F.col("journey_ends")).otherwise(F.lit(0)).cast("long")
     )
 
-    # Suffix sums over positions at or after each touch, within the segment.
-    wd = P.orderBy(F.col("_pl").desc()).rowsBetween(_UNB, Window.currentRow)
+    # Suffix sums over positions at or after each touch, within the segment:
+    # the segment's total minus the sum before the touch, on the sort order the
+    # windows above already use.
+    before = wo.rowsBetween(_UNB, -1)
     pos = F.col("position").cast("double")
+
+    def suffix(value: Column) -> Column:
+        return F.sum(value).over(P) - F.coalesce(F.sum(value).over(before), F.lit(0))
+
     b = a.withColumns(
         {
-            "_A": F.sum("journey_ends").over(wd),
-            "_lin": F.sum(F.col("journey_ends") / pos).over(wd),
-            "_vlin": F.sum(F.col("end_revenue") / pos).over(wd),
+            "_A": suffix(F.col("journey_ends")),
+            "_lin": suffix(F.col("journey_ends") / pos),
+            "_vlin": suffix(F.col("end_revenue") / pos),
         }
     )
     decay_local: list[tuple[float, str | None, str | None]] = []

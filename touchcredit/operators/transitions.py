@@ -55,19 +55,12 @@ def ending_rates(stats: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
     number is largest there, so a per-(user, channel) maximum counts them.
     """
     g = list(group_cols)
-    ending = (
-        stats.where(F.col("journey_ends") > 0)
-        .groupBy(*g, "channel")
-        .agg(F.sum("journey_ends").alias("ending"))
-    )
     user_keys = [c for c in stats.columns if c == "user_id"]
-    containing = (
-        stats.groupBy(*g, *user_keys, "channel")
-        .agg(F.max("journeys_containing").alias("c"))
-        .groupBy(*g, "channel")
-        .agg(F.sum("c").alias("containing"))
+    per_user = stats.groupBy(*g, *user_keys, "channel").agg(
+        F.max("journeys_containing").alias("c"), F.sum("journey_ends").alias("e")
     )
-    return ending.join(containing, [*g, "channel"]).select(
+    per_channel = per_user.groupBy(*g, "channel").agg(F.sum("c").alias("containing"), F.sum("e").alias("ending"))
+    return per_channel.where(F.col("ending") > 0).select(
         *g, "channel", (F.col("ending") / F.col("containing")).alias("rate")
     )
 
@@ -97,39 +90,34 @@ def flow_edges(
     g = list(group_cols)
     labels = [start_label, conversion_label] + ([dropout_label] if split_outcomes else [])
     s = stats.where(F.col("journeys_containing") > 0).withColumn("channel", _guarded_channel(labels))
-    starts = s.where(F.col("position") == 1).select(
-        *g, F.lit(start_label).alias("source"), F.col("channel").alias("target"), F.col("journeys_containing").alias("n")
-    )
-    moves = s.where(F.col("prev_channel").isNotNull()).select(
-        *g, F.col("prev_channel").alias("source"), F.col("channel").alias("target"), F.col("journeys_containing").alias("n")
-    )
+    A = F.col("journeys_containing")
+
+    def edge(source, target, n):
+        return F.struct(source.alias("source"), target.alias("target"), n.cast("long").alias("n"))
+
+    # Every touch yields its possible edges in one projection: the start edge
+    # of a first touch, the move from the previous touch, and journey ends.
+    items = [
+        edge(F.lit(start_label), F.col("channel"), F.when(F.col("position") == 1, A).otherwise(F.lit(0))),
+        edge(F.col("prev_channel"), F.col("channel"), F.when(F.col("prev_channel").isNotNull(), A).otherwise(F.lit(0))),
+    ]
     if split_outcomes:
-        ends = s.select(
-            *g,
-            F.col("channel").alias("source"),
-            F.explode(
-                F.array(
-                    F.struct(F.lit(conversion_label).alias("t"), F.col("conversion_ends").alias("n")),
-                    F.struct(F.lit(dropout_label).alias("t"), F.col("dropout_ends").alias("n")),
-                )
-            ).alias("o"),
-        ).select(*g, "source", F.col("o.t").alias("target"), F.col("o.n").alias("n"))
+        items += [
+            edge(F.col("channel"), F.lit(conversion_label), F.col("conversion_ends")),
+            edge(F.col("channel"), F.lit(dropout_label), F.col("dropout_ends")),
+        ]
     else:
-        ends = s.select(
-            *g, F.col("channel").alias("source"), F.lit(conversion_label).alias("target"), F.col("journey_ends").alias("n")
-        )
-    edges = starts.unionByName(moves).unionByName(ends).where(F.col("n") > 0)
-    return edges.groupBy(*g, "source", "target").agg(F.sum("n").cast("long").alias("n"))
+        items.append(edge(F.col("channel"), F.lit(conversion_label), F.col("journey_ends")))
+    edges = s.select(*g, F.explode(F.array(*items)).alias("_e")).where(F.col("_e.n") > 0)
+    return edges.groupBy(*g, F.col("_e.source").alias("source"), F.col("_e.target").alias("target")).agg(
+        F.sum("_e.n").cast("long").alias("n")
+    )
 
 
 def flow_nodes(edges: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
     """Distinct node labels numbered from 0 in ascending code-point order."""
     g = list(group_cols)
-    labels = (
-        edges.select(*g, F.col("source").alias("label"))
-        .unionByName(edges.select(*g, F.col("target").alias("label")))
-        .distinct()
-    )
+    labels = edges.select(*g, F.explode(F.array("source", "target")).alias("label")).distinct()
     W = Window.partitionBy(*g).orderBy("label") if g else Window.orderBy("label")
     return labels.select(*g, "label", (F.row_number().over(W) - 1).cast("int").alias("node_index"))
 

@@ -27,6 +27,7 @@ from touchcredit.operators.prepare import (
     prepare_tracker_events,
 )
 from touchcredit.plans.pipeline import AttributionRun, touch_statistics
+from touchcredit.sources.storage import reusable
 from touchcredit.sources.tables import read_table
 
 # Conversion event types used by the event-type jobs.
@@ -189,16 +190,7 @@ def value_weighted_credits(spark: SparkSession, base_dir: str) -> DataFrame:
 def time_decay_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
     """Time-decay credits for decays 0, 0.25, 0.5, 0.75 and 1 from one scan."""
     w = _weights(spark, base_dir, decays=SWEEP_DECAYS)
-    parts = [
-        models.model_credits(w, "time_decay", decay_index=i).select(
-            F.lit(d).alias("decay"), "channel", "credit"
-        )
-        for i, d in enumerate(SWEEP_DECAYS)
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return models.decay_sweep_credits(w, SWEEP_DECAYS)
 
 
 def channel_rank_by_model(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -220,7 +212,7 @@ def channel_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def markov_chain_credits_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Removal-effect credits on a first-order absorbing chain."""
-    stats = _stats(spark, base_dir)
+    stats = reusable(_stats(spark, base_dir))
     chain = transitions.absorbing_chain_transitions(stats)
     totals = stats.agg(F.coalesce(F.sum("end_revenue"), F.lit(0.0)).alias("R"))
     return markov_chain_credits(chain, totals)

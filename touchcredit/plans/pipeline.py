@@ -13,7 +13,6 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +20,7 @@ from touchcredit.operators import metrics, models, transitions
 from touchcredit.operators.journeys import journeys_from_stats
 from touchcredit.operators.prepare import conversion_flag
 from touchcredit.operators.scan import DEFAULT_SEGMENT_ROWS, journey_touch_stats
+from touchcredit.sources.storage import reusable
 
 
 def touch_statistics(
@@ -70,8 +70,13 @@ class AttributionRun:
         )
 
     def persist(self) -> AttributionRun:
-        """Keep the statistics (memory, then disk) for the outputs that follow."""
-        self.stats.persist(StorageLevel.MEMORY_AND_DISK)
+        """Compute the statistics once for all the outputs that follow.
+
+        They are checkpointed to the shared work folder (or persisted when
+        there is none), so later outputs neither recompute the ordered scan nor
+        depend on executors that may be lost.
+        """
+        self.__dict__["stats"] = reusable(self.stats)
         self._persisted.append(self.stats)
         return self
 

@@ -15,6 +15,7 @@ import uuid
 from collections.abc import Callable
 from pathlib import Path
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
@@ -82,3 +83,15 @@ def write_parquet_once(spark: SparkSession, df: DataFrame, path: str) -> DataFra
     """Write ``df`` as Parquet under ``path`` once and return the committed copy."""
     folder = write_once(spark, path, lambda p: df.write.parquet(p))
     return spark.read.parquet(folder)
+
+
+def reusable(df: DataFrame) -> DataFrame:
+    """``df`` computed once for several consumers, surviving executor loss.
+
+    With a checkpoint folder (``spark.checkpoint.dir``) the rows are written
+    there and lineage is cut; without one they are persisted to memory and
+    disk, and lost blocks are recomputed from lineage.
+    """
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
