@@ -15,6 +15,7 @@ nothing.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,22 +35,32 @@ def merge_journey_batches(
     events: DataFrame,
     out_dir: str,
     prepare: Callable[[DataFrame], DataFrame] = prepare_tracker_events,
+    parallel_batches: int = 4,
 ) -> DataFrame:
-    """Merge all daily batches of ``events`` into the store; return the current table."""
+    """Merge all daily batches of ``events`` into the store; return the current table.
+
+    A batch's rebuilt journeys depend only on the rows ingested up to its date,
+    so uncommitted batches are rebuilt as concurrent Spark jobs. The current
+    table only reads the committed batches that form an unbroken run from the
+    first date, so a reader never sees a batch without the ones before it.
+    """
     keyed = _batch_key(events)
     # One row per ingest date: the batch list is small metadata.
     batches = [r["_batch"] for r in keyed.select("_batch").distinct().orderBy("_batch").collect()]
-    folders = []
-    for b in batches:
+
+    def merge(b: str) -> str:
         path = f"{out_dir}/batches/batch={b}"
         done = committed_attempt(spark, path)
-        if done is None:
-            history = prepare(keyed.where(F.col("_batch") <= F.lit(b)))
-            affected = prepare(keyed.where(F.col("_batch") == F.lit(b))).select("user_id").distinct()
-            rebuilt = journeys_from_stats(touch_statistics(history.join(affected, "user_id", "left_semi")))
-            tagged = rebuilt.withColumn("batch", F.lit(b))
-            done = write_once(spark, path, lambda p, df=tagged: df.write.parquet(p))
-        folders.append(done)
+        if done is not None:
+            return done
+        history = prepare(keyed.where(F.col("_batch") <= F.lit(b)))
+        affected = prepare(keyed.where(F.col("_batch") == F.lit(b))).select("user_id").distinct()
+        rebuilt = journeys_from_stats(touch_statistics(history.join(affected, "user_id", "left_semi")))
+        tagged = rebuilt.withColumn("batch", F.lit(b))
+        return write_once(spark, path, lambda p: tagged.write.parquet(p))
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel_batches)) as pool:
+        folders = list(pool.map(merge, batches))
     return current_journeys(spark, folders)
 
 

@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from touchcredit.operators import models
 from touchcredit.operators.prepare import prepare_tracker_events
 from touchcredit.plans.pipeline import touch_statistics
-from touchcredit.sources.storage import committed_attempt, write_once
+from touchcredit.sources.storage import committed_attempt, reusable, write_once
 
 
 def _run_available(query: StreamingQuery) -> None:
@@ -112,7 +112,7 @@ def maintain_contributions(
         stored = spark.read.parquet(*_committed_batches(spark, f"{out_dir}/touches"))
         touched = prepare_tracker_events(batch).select("user_id").distinct()
         history = prepare_tracker_events(stored).join(touched, "user_id", "left_semi")
-        stats = touch_statistics(history, decays=(decay,))
+        stats = reusable(touch_statistics(history, decays=(decay,)))
         parts, users = _user_contributions(stats, decay)
         write_once(spark, f"{out_dir}/parts/{bid}", lambda p: parts.withColumn("batch", F.lit(bid)).write.parquet(p))
         write_once(spark, f"{out_dir}/users/{bid}", lambda p: users.withColumn("batch", F.lit(bid)).write.parquet(p))
