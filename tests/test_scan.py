@@ -20,6 +20,7 @@ STAT_COLUMNS = [
     "position", "prefix_length", "user_touches", "user_conversions", "journey_ends", "conversion_ends",
     "dropout_ends", "end_revenue", "journeys_containing", "linear_weight", "linear_value_weight",
     "decay_weight_0", "decay_value_weight_0", "decay_weight_1", "solo_ends", "prev_channel",
+    "path_hash", "path_hash2",
 ]
 
 
@@ -161,3 +162,15 @@ def test_chain_removal_matches_direct_solve(k, seed):
     base = absorb()
     for c in channels:
         assert got[c] == pytest.approx(1 - absorb(c) / base, rel=1e-9, abs=1e-12)
+
+
+@pytest.mark.parametrize("segment_rows", [3, 10_000])
+def test_path_identifiers_separate_exactly_the_distinct_journeys(spark, segment_rows):
+    rows = random_rows(6)
+    journeys, _ = brute_force(rows, 0.5)
+    touches = clean_touches(spark.createDataFrame(rows, TOUCH_SCHEMA))
+    stats = touch_statistics(touches, segment_rows=segment_rows)
+    ends = stats.where("is_conv or dropout_ends > 0").selectExpr(
+        "case when is_conv then prefix_length else position end as n", "path_hash", "path_hash2"
+    )
+    assert ends.distinct().count() == len({tuple(p) for p, _ in journeys})

@@ -26,33 +26,34 @@ JOURNEY_BLOCK_ROWS = 4096
 JOURNEY_COLUMNS = ("user_id", "journey", "total_revenue", "has_conversion")
 
 
-def journeys_from_stats(stats: DataFrame, block_rows: int = JOURNEY_BLOCK_ROWS) -> DataFrame:
-    """``user_id, journey ARRAY<STRING>, total_revenue, has_conversion`` per journey.
+def journey_end_rows(stats: DataFrame) -> DataFrame:
+    """One row per journey end: ``user_id, _end_key, _n, total_revenue, has_conversion``."""
+    return stats.where(F.col("is_conv") | (F.col("dropout_ends") > 0)).select(
+        "user_id",
+        F.col("position").alias("_end_key"),
+        F.when(F.col("is_conv"), F.col("prefix_length")).otherwise(F.col("position")).alias("_n"),
+        F.when(F.col("is_conv"), F.col("revenue")).otherwise(F.lit(0.0)).alias("total_revenue"),
+        F.col("is_conv").alias("has_conversion"),
+    )
 
-    The statistics feed both sides of the join, so they are computed once
-    (see :func:`touchcredit.sources.storage.reusable`).
-    """
-    stats = reusable(stats)
+
+def assemble_journeys(stats: DataFrame, ends: DataFrame, block_rows: int = JOURNEY_BLOCK_ROWS) -> DataFrame:
+    """Channel lists of the given journey ends (see :func:`journey_end_rows`)."""
     touch_side = stats.select(
         "user_id",
         "position",
         "channel",
         F.floor((F.col("position") - 1) / F.lit(block_rows)).cast("long").alias("_blk"),
     )
-    ends = stats.where(F.col("is_conv") | (F.col("dropout_ends") > 0)).select(
-        "user_id",
-        F.col("position").alias("_end_key"),
-        F.when(F.col("is_conv"), F.col("prefix_length")).otherwise(F.col("position")).alias("_n"),
-        F.when(F.col("is_conv"), F.col("revenue")).otherwise(F.lit(0.0)).alias("total_revenue"),
-        F.col("is_conv").alias("has_conversion"),
-    )
     ends = ends.withColumn(
         "_blk",
         F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("_n") - 1) / F.lit(block_rows)).cast("long"))),
     )
     pieces = ends.join(touch_side, ["user_id", "_blk"]).where(F.col("position") <= F.col("_n"))
+    extra = [c for c in ends.columns if c not in ("user_id", "_end_key", "has_conversion", "_blk", "_n", "total_revenue")]
     grouped = pieces.groupBy("user_id", "_end_key", "has_conversion").agg(
         F.first("total_revenue").alias("total_revenue"),
+        *[F.first(c).alias(c) for c in extra],
         F.array_sort(F.collect_list(F.struct("position", "channel"))).alias("_items"),
     )
     return grouped.select(
@@ -60,4 +61,15 @@ def journeys_from_stats(stats: DataFrame, block_rows: int = JOURNEY_BLOCK_ROWS)
         F.transform("_items", lambda x: x["channel"]).alias("journey"),
         "total_revenue",
         "has_conversion",
+        *extra,
     )
+
+
+def journeys_from_stats(stats: DataFrame, block_rows: int = JOURNEY_BLOCK_ROWS) -> DataFrame:
+    """``user_id, journey ARRAY<STRING>, total_revenue, has_conversion`` per journey.
+
+    The statistics feed both sides of the join, so they are computed once
+    (see :func:`touchcredit.sources.storage.reusable`).
+    """
+    stats = reusable(stats)
+    return assemble_journeys(stats, journey_end_rows(stats), block_rows)

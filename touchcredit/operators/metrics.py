@@ -138,3 +138,83 @@ def top_users_by_touches(stats: DataFrame, limit: int = 100) -> DataFrame:
         F.col("journeys").cast("long"),
         F.col("journey_touches").cast("long"),
     )
+
+
+def _path_ends(stats: DataFrame) -> DataFrame:
+    """Journey ends with the identifier of their channel sequence."""
+    ends = stats.where(F.col("is_conv") | (F.col("dropout_ends") > 0))
+    length = F.when(F.col("is_conv"), F.col("prefix_length")).otherwise(F.col("position"))
+    return ends.select(
+        "user_id",
+        F.col("position").alias("_end_key"),
+        length.alias("_n"),
+        F.when(F.col("is_conv"), F.col("revenue")).otherwise(F.lit(0.0)).alias("total_revenue"),
+        F.col("is_conv").alias("has_conversion"),
+        F.struct(length.alias("n"), F.col("path_hash").alias("h1"), F.col("path_hash2").alias("h2")).alias("_path"),
+    )
+
+
+def approx_distinct_paths(stats: DataFrame, rsd: float = 0.005) -> DataFrame:
+    """Exact journey count and an estimate of distinct channel sequences.
+
+    Sequences are identified by length and prefix hash, so no journey list is
+    built; the estimate is a mergeable HyperLogLog sketch.
+    """
+    return _path_ends(stats).agg(
+        F.count(F.lit(1)).cast("long").alias("journeys"),
+        F.approx_count_distinct(F.xxhash64("_path"), rsd=rsd).cast("double").alias("approx_distinct_paths"),
+    )
+
+
+def top_journey_paths(stats: DataFrame, limit: int = 100) -> DataFrame:
+    """The ``limit`` most frequent channel sequences, with conversions and revenue.
+
+    Sequences are counted by their length and prefix hash. Only the groups that
+    can reach the top (count at least the ``limit``-th largest count, ties all
+    kept) get one representative journey assembled as a list, which is needed
+    to break ties by the sequence's text joined with ' > '.
+    """
+    from touchcredit.operators.journeys import assemble_journeys
+    from touchcredit.sources.storage import reusable
+
+    stats = reusable(stats)
+    per_path = (
+        _path_ends(stats)
+        .groupBy("_path")
+        .agg(
+            F.count(F.lit(1)).alias("journeys"),
+            F.count_if("has_conversion").alias("converting_journeys"),
+            F.sum("total_revenue").alias("revenue"),
+            F.min(F.struct("user_id", "_end_key", "has_conversion")).alias("_rep"),
+        )
+    )
+    # The threshold is a single number taken from a top-k of the small
+    # per-path table.
+    top_counts = per_path.orderBy(F.col("journeys").desc()).limit(limit).agg(F.min("journeys").alias("t")).first()
+    if top_counts is None or top_counts["t"] is None:
+        return stats.sparkSession.createDataFrame(
+            [], "rank int, path array<string>, journeys bigint, converting_journeys bigint, revenue double"
+        )
+    candidates = per_path.where(F.col("journeys") >= F.lit(int(top_counts["t"])))
+    ends = candidates.select(
+        F.col("_rep.user_id").alias("user_id"),
+        F.col("_rep._end_key").alias("_end_key"),
+        F.col("_path.n").alias("_n"),
+        F.lit(0.0).alias("total_revenue"),
+        F.col("_rep.has_conversion").alias("has_conversion"),
+        "journeys",
+        "converting_journeys",
+        F.col("revenue").alias("_revenue"),
+    )
+    users = ends.select("user_id").distinct()
+    paths = assemble_journeys(stats.join(users, "user_id", "left_semi"), ends)
+    text = F.array_join("journey", " > ")
+    top = paths.orderBy(F.col("journeys").desc(), text.asc()).limit(limit)
+    W = Window.orderBy(F.col("journeys").desc(), F.array_join("journey", " > ").asc())
+    return top.select(
+        F.row_number().over(W).cast("int").alias("rank"),
+        F.col("journey").alias("path"),
+        F.col("journeys").cast("long"),
+        F.col("converting_journeys").cast("long"),
+        F.col("_revenue").alias("revenue"),
+    )

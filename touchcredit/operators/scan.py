@@ -21,6 +21,9 @@ which this module computes with one ordered pass per user:
 * value versions of the two weights, with each journey's own revenue as factor.
 * ``solo_ends``: journeys ending here whose channels are all the same.
 * ``prev_channel``: the channel of the previous touch in the user's order.
+* ``path_hash``, ``path_hash2``: with ``prefix_length``, an identifier of the
+  channel sequence of the journey ending at this touch's timestamp: the XOR
+  over the prefix of hashes of (channel, position).
 
 Skew. One user may hold a large share of all rows (for example an
 ``anonymous`` id). Users with more than ``segment_rows`` touches are split into
@@ -183,6 +186,25 @@ def journey_touch_stats(
             "user_conversions": F.coalesce(F.col("_uconv").cast("long"), F.col("_pconv")),
         }
     )
+    # Order-sensitive hashes of each touch's (channel, position); their XOR
+    # over a prefix identifies the prefix's channel sequence (96 bits with the
+    # second hash, plus the length). Column names differ in more than case,
+    # since Spark resolves names case-insensitively.
+    a = a.withColumns(
+        {
+            "_h1": F.xxhash64("channel", "position"),
+            "_h2": F.hash("channel", "position"),
+        }
+    )
+    upto = wo.rowsBetween(_UNB, Window.currentRow)
+    a = a.withColumns({"_pre1": F.bit_xor("_h1").over(upto), "_pre2": F.bit_xor("_h2").over(upto)})
+    at_group_end = F.col("position") == F.col("prefix_length")
+    a = a.withColumns(
+        {
+            "_end1": F.max(F.when(at_group_end, F.col("_pre1"))).over(G),
+            "_end2": F.max(F.when(at_group_end, F.col("_pre2"))).over(G),
+        }
+    )
     is_group_last = F.col("position") == F.col("prefix_length")
     rmin = F.when(F.col("_pmin").isNull(), F.col("_cmin")).otherwise(F.least("_cmin", "_pmin"))
     rmax = F.when(F.col("_pmax").isNull(), F.col("_cmax")).otherwise(F.greatest("_cmax", "_pmax"))
@@ -216,7 +238,7 @@ def journey_touch_stats(
 
     b = a.withColumns(
         {
-            "_A": suffix(F.col("journey_ends")),
+            "_ends_after": suffix(F.col("journey_ends")),
             "_lin": suffix(F.col("journey_ends") / pos),
             "_vlin": suffix(F.col("end_revenue") / pos),
         }
@@ -254,7 +276,15 @@ def journey_touch_stats(
         segs2 = _segment_suffix_table(b.where(F.col("_w").isNotNull()), keys, decay_local)
         b = _join_keys(b, _maybe_broadcast(segs2, n_segments), [*keys, "_seg"])
     else:
-        b = b.withColumns({"_lin_after": F.lit(None), "_vlin_after": F.lit(None), "_next_start": F.lit(None)})
+        b = b.withColumns(
+            {
+                "_lin_after": F.lit(None),
+                "_vlin_after": F.lit(None),
+                "_next_start": F.lit(None),
+                "_hb1": F.lit(None),
+                "_hb2": F.lit(None),
+            }
+        )
         for i, _ in enumerate(decay_local):
             b = b.withColumns({f"_tnext{i}": F.lit(None), f"_vtnext{i}": F.lit(None)})
 
@@ -264,9 +294,11 @@ def journey_touch_stats(
     ).otherwise(F.lit(0))
     out = b.withColumns(
         {
-            "journeys_containing": (F.col("_A") + ends_after).cast("long"),
+            "journeys_containing": (F.col("_ends_after") + ends_after).cast("long"),
             "linear_weight": F.col("_lin") + F.coalesce(F.col("_lin_after").cast("double"), F.lit(0.0)),
             "linear_value_weight": F.col("_vlin") + F.coalesce(F.col("_vlin_after").cast("double"), F.lit(0.0)),
+            "path_hash": F.coalesce(F.col("_hb1").cast("long"), F.lit(0).cast("long")).bitwiseXOR(F.col("_end1")),
+            "path_hash2": F.coalesce(F.col("_hb2").cast("int"), F.lit(0)).bitwiseXOR(F.col("_end2")),
         }
     )
     for i, (d, td, vtd) in enumerate(decay_local):
@@ -298,6 +330,8 @@ def journey_touch_stats(
         *[f"decay_value_weight_{i}" for i in range(len(decays))],
         "solo_ends",
         "prev_channel",
+        "path_hash",
+        "path_hash2",
     ]
     passthrough = [c for c in touches.columns if c not in public]
     return out.select(*passthrough, *public)
@@ -339,12 +373,14 @@ def _segment_suffix_table(
         F.min("position").alias("_start"),
         F.sum(F.col("journey_ends") / F.col("position").cast("double")).alias("_slin"),
         F.sum(F.col("end_revenue") / F.col("position").cast("double")).alias("_svlin"),
+        F.bit_xor("_h1").alias("_sx1"),
+        F.bit_xor("_h2").alias("_sx2"),
     ]
     for i, (_, td, vtd) in enumerate(decay_local):
         if td is not None:
             aggs += [
-                F.max(F.when(F.col("_pl") == 1, F.col(td))).alias(f"_h{i}"),
-                F.max(F.when(F.col("_pl") == 1, F.col(vtd))).alias(f"_vh{i}"),
+                F.max(F.when(F.col("_pl") == 1, F.col(td))).alias(f"_head{i}"),
+                F.max(F.when(F.col("_pl") == 1, F.col(vtd))).alias(f"_vhead{i}"),
             ]
     seg = heavy_rows.groupBy(*keys, "_seg").agg(*aggs)
     W = Window.partitionBy(*keys).orderBy("_seg")
@@ -354,6 +390,8 @@ def _segment_suffix_table(
         F.sum("_slin").over(W.rowsBetween(1, _UNF)).alias("_lin_after"),
         F.sum("_svlin").over(W.rowsBetween(1, _UNF)).alias("_vlin_after"),
         F.lead("_start").over(W).alias("_next_start"),
+        F.bit_xor("_sx1").over(W.rowsBetween(_UNB, -1)).alias("_hb1"),
+        F.bit_xor("_sx2").over(W.rowsBetween(_UNB, -1)).alias("_hb2"),
     ]
     nxt = []
     for i, (d, td, _) in enumerate(decay_local):
@@ -364,7 +402,7 @@ def _segment_suffix_table(
         # than ``cut`` rows away add less than 2**-1000 and are left out.
         cut = int(math.ceil(1100.0 / math.log2(1.0 / d)))
         wr = Window.partitionBy(*keys).orderBy("_start").rangeBetween(0, cut)
-        for head, name in ((f"_h{i}", f"_T{i}"), (f"_vh{i}", f"_vT{i}")):
+        for head, name in ((f"_head{i}", f"_dsum{i}"), (f"_vhead{i}", f"_vdsum{i}")):
             items = F.collect_list(F.struct(F.col("_start").alias("s"), F.col(head).alias("v"))).over(wr)
             seg = seg.withColumn(
                 name,
@@ -375,8 +413,8 @@ def _segment_suffix_table(
                 ),
             )
         nxt += [
-            F.lead(f"_T{i}").over(W).alias(f"_tnext{i}"),
-            F.lead(f"_vT{i}").over(W).alias(f"_vtnext{i}"),
+            F.lead(f"_dsum{i}").over(W).alias(f"_tnext{i}"),
+            F.lead(f"_vdsum{i}").over(W).alias(f"_vtnext{i}"),
         ]
     for i, (_, td, _) in enumerate(decay_local):
         if td is None:

@@ -263,30 +263,11 @@ def top_journey_paths(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 100 most frequent channel paths with conversions and revenue.
 
     Ties in frequency go to the path whose channels joined with ' > ' sort
-    first. The top-k keeps 100 rows per task before merging.
+    first.
     """
-    j = journeys(spark, base_dir)
-    per_path = j.groupBy(F.col("journey").alias("path")).agg(
-        F.count(F.lit(1)).alias("journeys"),
-        F.count_if("has_conversion").alias("converting_journeys"),
-        F.sum("total_revenue").alias("revenue"),
-    )
-    text = F.array_join("path", " > ")
-    top = per_path.orderBy(F.col("journeys").desc(), text.asc()).limit(100)
-    W = Window.orderBy(F.col("journeys").desc(), F.array_join("path", " > ").asc())
-    return top.select(
-        F.row_number().over(W).cast("int").alias("rank"),
-        "path",
-        F.col("journeys").cast("long"),
-        F.col("converting_journeys").cast("long"),
-        "revenue",
-    )
+    return metrics.top_journey_paths(_stats(spark, base_dir))
 
 
 def approx_distinct_paths(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exact journey count and an estimate of the distinct channel paths."""
-    j = journeys(spark, base_dir)
-    return j.agg(
-        F.count(F.lit(1)).cast("long").alias("journeys"),
-        F.approx_count_distinct(F.xxhash64("journey"), rsd=0.005).cast("double").alias("approx_distinct_paths"),
-    )
+    return metrics.approx_distinct_paths(_stats(spark, base_dir))
