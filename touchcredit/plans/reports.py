@@ -263,7 +263,11 @@ def combined_source_touches(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def touch_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Counts of the dirty rows of touch_events, one row per check."""
+    """Counts of the dirty rows of touch_events, one row per check.
+
+    Repeated rows are counted on (event_id, ingested_at), which identify a
+    row's content in this table (a re-send has a later ingested_at).
+    """
     ev = read_table(spark, base_dir, "touch_events")
     src = F.col("traffic_source")
     amt = F.col("amount")
@@ -285,16 +289,17 @@ def touch_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count_if(delay_us > F.lit(3_600_000_000)).alias("late_rows"),
         F.countDistinct("event_id").alias("_ids"),
     )
-    # Three one-row aggregates, put side by side through a constant key.
-    distinct_rows = ev.distinct().agg(F.count(F.lit(1)).alias("_distinct_rows"))
-    distinct_sends = ev.select("event_id", "ingested_at").distinct().agg(F.count(F.lit(1)).alias("_sends"))
+    # Rows equal in (event_id, ingested_at) are copies of each other, so the
+    # distinct rows are counted on those two columns instead of shuffling
+    # whole rows; the per-pair counts give the distinct sends as well.
+    sends = ev.groupBy("event_id", "ingested_at").agg(F.count(F.lit(1)).alias("_copies"))
+    distinct = sends.agg(F.count(F.lit(1)).alias("_sends"))
     wide = (
         main.withColumn("_one", F.lit(1))
-        .join(distinct_rows.withColumn("_one", F.lit(1)), "_one")
-        .join(distinct_sends.withColumn("_one", F.lit(1)), "_one")
+        .join(distinct.withColumn("_one", F.lit(1)), "_one")
         .withColumns(
             {
-                "repeated_rows": F.col("total_rows") - F.col("_distinct_rows"),
+                "repeated_rows": F.col("total_rows") - F.col("_sends"),
                 "resent_events": F.col("_sends") - F.col("_ids"),
             }
         )
