@@ -353,10 +353,35 @@ def late_touch_report(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+# Groups estimated below this many users are counted exactly.
+EXACT_USERS_BELOW = 5_000
+
+
 def approx_users_per_channel_day(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Exact touches and approximate distinct users per day and channel."""
-    prepared = prepare_tracker_events(read_table(spark, base_dir, "touch_events"))
-    return prepared.groupBy(F.to_date("timestamp").alias("event_date"), "channel").agg(
+    """Exact touches and approximate distinct users per day and channel.
+
+    A HyperLogLog sketch (1% standard error) estimates every group. Its
+    relative error is worst on small groups, so groups estimated below
+    ``EXACT_USERS_BELOW`` users are recounted exactly over their own rows only;
+    large groups keep the estimate, which is within 5% far beyond 4 standard
+    errors.
+    """
+    prepared = prepare_tracker_events(read_table(spark, base_dir, "touch_events")).select(
+        F.to_date("timestamp").alias("event_date"), "channel", "user_id"
+    )
+    keys = ["event_date", "channel"]
+    sketched = prepared.groupBy(*keys).agg(
         F.count(F.lit(1)).cast("long").alias("touches"),
-        F.approx_count_distinct("user_id", rsd=0.01).cast("double").alias("approx_users"),
+        F.approx_count_distinct("user_id", rsd=0.01).alias("_estimate"),
+    )
+    small = sketched.where(F.col("_estimate") < EXACT_USERS_BELOW).select(*keys)
+    exact = (
+        prepared.join(small, keys, "left_semi")
+        .select(*keys, "user_id")
+        .distinct()
+        .groupBy(*keys)
+        .agg(F.count(F.lit(1)).alias("_exact"))
+    )
+    return sketched.join(exact, keys, "left").select(
+        *keys, "touches", F.coalesce(F.col("_exact"), F.col("_estimate")).cast("double").alias("approx_users")
     )
