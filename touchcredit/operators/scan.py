@@ -205,7 +205,7 @@ def journey_touch_stats(
             "_end2": F.max(F.when(at_group_end, F.col("_pre2"))).over(G),
         }
     )
-    is_group_last = F.col("position") == F.col("prefix_length")
+    is_group_last = at_group_end
     rmin = F.when(F.col("_pmin").isNull(), F.col("_cmin")).otherwise(F.least("_cmin", "_pmin"))
     rmax = F.when(F.col("_pmax").isNull(), F.col("_cmax")).otherwise(F.greatest("_cmax", "_pmax"))
     a = a.withColumns(
@@ -229,7 +229,8 @@ def journey_touch_stats(
 
     # Suffix sums over positions at or after each touch, within the segment:
     # the segment's total minus the sum before the touch, on the sort order the
-    # windows above already use.
+    # windows above already use. The subtraction loses at most a few units in
+    # the last place of the segment's total, far below any credit's precision.
     before = wo.rowsBetween(_UNB, -1)
     pos = F.col("position").cast("double")
 

@@ -53,30 +53,38 @@ def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
 
 
 def committed_attempt(spark: SparkSession, path: str) -> str | None:
-    """The committed attempt folder under ``path``, or None."""
+    """The committed folder recorded under ``path``, or None."""
     try:
         rows = spark.read.text(f"{path}/_committed").collect()
     except AnalysisException:
         return None
-    return f"{path}/{rows[0].value}" if rows else None
+    if not rows:
+        return None
+    name = rows[0].value
+    return name if "/" in name else f"{path}/{name}"
 
 
 def write_once(
     spark: SparkSession,
     path: str,
     write: Callable[[str], None],
+    folder: str | None = None,
 ) -> str:
-    """Run ``write(folder)`` into a fresh folder under ``path`` unless already committed.
+    """Run ``write(folder)`` into a fresh folder unless ``path`` is already committed.
 
+    The folder defaults to a new attempt folder under ``path``; a caller may
+    name another fresh folder (for example a partition of a shared table).
     Returns the committed folder.
     """
     done = committed_attempt(spark, path)
     if done is not None:
         return done
     attempt = f"attempt-{uuid.uuid4().hex}"
-    write(f"{path}/{attempt}")
-    spark.createDataFrame([(attempt,)], "value string").coalesce(1).write.text(f"{path}/_committed")
-    return f"{path}/{attempt}"
+    target = folder or f"{path}/{attempt}"
+    write(target)
+    record = target if folder else attempt
+    spark.createDataFrame([(record,)], "value string").coalesce(1).write.text(f"{path}/_committed")
+    return target
 
 
 def write_parquet_once(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:

@@ -17,6 +17,8 @@ restarted query resume where it stopped.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -27,6 +29,14 @@ from touchcredit.plans.pipeline import touch_statistics
 from touchcredit.sources.storage import committed_attempt, reusable, write_once
 
 
+# Hash buckets of the stored touches.
+STORE_BUCKETS = 256
+
+
+def _user_bucket(user: F.Column) -> F.Column:
+    return F.pmod(F.xxhash64(user.cast("string")), F.lit(STORE_BUCKETS)).cast("int")
+
+
 def _run_available(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -106,12 +116,28 @@ def maintain_contributions(
     figures, in batch order.
     """
 
+    store = f"{out_dir}/touch_store"
+
     def commit(batch: DataFrame, batch_id: int) -> None:
         bid = f"{batch_id:012d}"
-        write_once(spark, f"{out_dir}/touches/{bid}", lambda p: batch.write.parquet(p))
-        stored = spark.read.parquet(*_committed_batches(spark, f"{out_dir}/touches"))
+        # All batches land in one table partitioned by batch attempt and by a
+        # hash bucket of the user; a batch reads back only committed batches
+        # and the buckets of the users it touched.
+        bucketed = batch.withColumn("_bucket", _user_bucket(F.col("client_id")))
+        write_once(
+            spark,
+            f"{out_dir}/touch_commits/{bid}",
+            lambda p: bucketed.write.partitionBy("_bucket").parquet(p),
+            folder=f"{store}/batch={bid}-{uuid.uuid4().hex}",
+        )
         touched = prepare_tracker_events(batch).select("user_id").distinct()
-        history = prepare_tracker_events(stored).join(touched, "user_id", "left_semi")
+        # At most STORE_BUCKETS numbers: small metadata that drives pruning.
+        buckets = [r[0] for r in touched.select(_user_bucket(F.col("user_id"))).distinct().collect()]
+        committed = [f.rsplit("batch=", 1)[1] for f in _committed_batches(spark, f"{out_dir}/touch_commits")]
+        stored = spark.read.parquet(store).where(
+            F.col("batch").cast("string").isin(committed) & F.col("_bucket").isin(buckets)
+        )
+        history = prepare_tracker_events(stored.drop("_bucket", "batch")).join(touched, "user_id", "left_semi")
         stats = reusable(touch_statistics(history, decays=(decay,)))
         parts, users = _user_contributions(stats, decay)
         write_once(spark, f"{out_dir}/parts/{bid}", lambda p: parts.withColumn("batch", F.lit(bid)).write.parquet(p))
