@@ -4,7 +4,6 @@ import os
 import uuid
 
 import pytest
-from pyspark.sql import functions as F
 
 from compare import duck
 from touchcredit.functions.cleaning import is_valid_date_text, lenient_number, parse_event_time

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -76,7 +77,7 @@ def _committed_batches(spark: SparkSession, root: str) -> list[str]:
     try:
         listing = spark.read.text(f"{root}/*/_committed").select(F.input_file_name().alias("f")).distinct()
         ids = sorted({r.f.split("/")[-3] for r in listing.collect()})
-    except Exception:
+    except AnalysisException:
         return []
     out = []
     for i in ids:
@@ -93,7 +94,7 @@ def _latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(folders[-1])
 
 
-def _user_contributions(stats: DataFrame, decay: float) -> tuple[DataFrame, DataFrame]:
+def _user_contributions(stats: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Per (user, channel) model weight sums and per-user journey figures."""
     parts = models.channel_sums(stats, by=["user_id"])
     users = stats.groupBy("user_id").agg(
@@ -139,7 +140,7 @@ def maintain_contributions(
         )
         history = prepare_tracker_events(stored.drop("_bucket", "batch")).join(touched, "user_id", "left_semi")
         stats = reusable(touch_statistics(history, decays=(decay,)))
-        parts, users = _user_contributions(stats, decay)
+        parts, users = _user_contributions(stats)
         write_once(spark, f"{out_dir}/parts/{bid}", lambda p: parts.withColumn("batch", F.lit(bid)).write.parquet(p))
         write_once(spark, f"{out_dir}/users/{bid}", lambda p: users.withColumn("batch", F.lit(bid)).write.parquet(p))
 
@@ -153,7 +154,8 @@ def maintain_contributions(
     return _committed_batches(spark, f"{out_dir}/parts"), _committed_batches(spark, f"{out_dir}/users")
 
 
-def _current(spark: SparkSession, folders: list[str], keys: list[str]) -> DataFrame:
+def _current(spark: SparkSession, folders: list[str]) -> DataFrame:
+    """Per user, the rows of the latest batch that touched the user."""
     stored = spark.read.parquet(*folders)
     latest = stored.groupBy("user_id").agg(F.max("batch").alias("batch"))
     return stored.join(latest, ["user_id", "batch"], "left_semi")
@@ -162,7 +164,7 @@ def _current(spark: SparkSession, folders: list[str], keys: list[str]) -> DataFr
 def streaming_model_comparison(spark: SparkSession, stream: DataFrame, out_dir: str) -> DataFrame:
     """The four-model comparison over everything the stream has delivered."""
     parts, _ = maintain_contributions(spark, stream, out_dir)
-    current = _current(spark, parts, ["user_id", "channel"])
+    current = _current(spark, parts)
     per_channel = current.groupBy("channel").agg(
         *[F.sum(c).alias(c) for c in models.WEIGHT_COLUMNS_1]
     )
@@ -174,7 +176,7 @@ def streaming_model_comparison(spark: SparkSession, stream: DataFrame, out_dir:
 def streaming_journey_summary(spark: SparkSession, stream: DataFrame, out_dir: str) -> DataFrame:
     """The seven headline journey metrics over everything the stream has delivered."""
     _, users = maintain_contributions(spark, stream, out_dir)
-    current = _current(spark, users, ["user_id"])
+    current = _current(spark, users)
     agg = current.agg(
         F.count(F.lit(1)).alias("total_users"),
         F.sum("touches").alias("total_touches"),
