@@ -167,3 +167,33 @@ def test_validation_kinds(spark):
               "revenue_col string, decay double")
     got = {r.run_id: r.error_kind for r in runs.validate_requests(spark.createDataFrame(rows, schema), cols).collect()}
     assert got == {1: None, 2: "source", 3: "table", 4: "column", 5: "model", 6: "decay", 7: "date"}
+
+
+def test_csv_source_round_trip_gives_the_parquet_report(spark, data_dir):
+    from touchcredit.operators.prepare import prepare_tracker_events
+    from touchcredit.plans.pipeline import AttributionRun
+    from touchcredit.sources.files import prepare_csv_events, read_events_csv
+
+    path = os.path.join(data_dir, "sf0.001", "touch_events.parquet")
+    events = spark.read.parquet(path)
+    folder = f"{work_root(spark)}/csv-round-trip/{uuid.uuid4().hex}"
+    (
+        events.write.option("header", True)
+        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .option("escape", '"')
+        .csv(folder)
+    )
+    csv_touches = prepare_csv_events(
+        read_events_csv(spark, folder), "client_id", "event_time", "traffic_source", "action", "amount", "event_id"
+    )
+    a = {r.channel: tuple(r)[1:] for r in AttributionRun(prepare_tracker_events(events)).comparison.collect()}
+    b = {r.channel: tuple(r)[1:] for r in AttributionRun(csv_touches).comparison.collect()}
+    # CSV cannot tell an empty label from a missing one, so both become "(unknown)".
+    a.pop("", None)
+    a.pop("(unknown)", None)
+    b.pop("(unknown)", None)
+    assert a.keys() == b.keys()
+    for k in a:
+        assert b[k] == pytest.approx(a[k], rel=1e-9, abs=1e-9)
