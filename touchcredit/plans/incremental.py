@@ -26,8 +26,13 @@ from touchcredit.plans.pipeline import touch_statistics
 from touchcredit.sources.storage import committed_attempt, write_once
 
 
-def _batch_key(events: DataFrame) -> DataFrame:
-    return events.withColumn("_batch", F.date_format(F.to_date("ingested_at"), "yyyy-MM-dd"))
+# Hash buckets of the stored events, so that a batch reads back only the
+# history of buckets holding its users.
+STORE_BUCKETS = 64
+
+
+def _user_bucket(user: F.Column) -> F.Column:
+    return F.pmod(F.xxhash64(user.cast("string")), F.lit(STORE_BUCKETS)).cast("int")
 
 
 def merge_journey_batches(
@@ -35,29 +40,45 @@ def merge_journey_batches(
     events: DataFrame,
     out_dir: str,
     prepare: Callable[[DataFrame], DataFrame] = prepare_tracker_events,
+    user_col: str = "client_id",
     parallel_batches: int = 4,
 ) -> DataFrame:
     """Merge all daily batches of ``events`` into the store; return the current table.
 
-    A batch's rebuilt journeys depend only on the rows ingested up to its date,
-    so uncommitted batches are rebuilt as concurrent Spark jobs. The current
-    table only reads the committed batches that form an unbroken run from the
-    first date, so a reader never sees a batch without the ones before it.
+    The events are first laid out once in user-bucket partitions, sorted by
+    ingest date so that date filters skip row groups. A batch's rebuilt
+    journeys depend only on the rows ingested up to its date, so uncommitted
+    batches are rebuilt as concurrent Spark jobs, each reading only the
+    buckets its users fall in. The
+    current table only reads the committed batches that form an unbroken run
+    from the first date, so a reader never sees a batch without the ones
+    before it.
     """
-    keyed = _batch_key(events)
+    keyed = events.withColumns(
+        {"_batch": F.date_format(F.to_date("ingested_at"), "yyyy-MM-dd"), "_bucket": _user_bucket(F.col(user_col))}
+    )
+    layout = write_once(
+        spark,
+        f"{out_dir}/events_by_batch",
+        lambda p: keyed.repartition("_bucket").sortWithinPartitions("_batch").write.partitionBy("_bucket").parquet(p),
+    )
+    stored = spark.read.parquet(layout)
     # One row per ingest date: the batch list is small metadata.
-    batches = [r["_batch"] for r in keyed.select("_batch").distinct().orderBy("_batch").collect()]
+    batches = [r["_batch"] for r in stored.select("_batch").distinct().orderBy("_batch").collect()]
 
     def merge(b: str) -> str:
         path = f"{out_dir}/batches/batch={b}"
         done = committed_attempt(spark, path)
         if done is not None:
             return done
-        history = prepare(keyed.where(F.col("_batch") <= F.lit(b)))
-        affected = prepare(keyed.where(F.col("_batch") == F.lit(b))).select("user_id").distinct()
-        rebuilt = journeys_from_stats(touch_statistics(history.join(affected, "user_id", "left_semi")))
-        tagged = rebuilt.withColumn("batch", F.lit(b))
-        return write_once(spark, path, lambda p: tagged.write.parquet(p))
+        arriving = stored.where(F.col("_batch") == F.lit(b))
+        # At most STORE_BUCKETS numbers: small metadata that drives pruning.
+        buckets = [r[0] for r in arriving.select("_bucket").distinct().collect()]
+        affected = prepare(arriving.drop("_batch", "_bucket")).select("user_id").distinct()
+        history = stored.where((F.col("_batch") <= F.lit(b)) & F.col("_bucket").isin(buckets))
+        touches = prepare(history.drop("_batch", "_bucket")).join(affected, "user_id", "left_semi")
+        rebuilt = journeys_from_stats(touch_statistics(touches)).withColumn("batch", F.lit(b))
+        return write_once(spark, path, lambda p: rebuilt.write.parquet(p))
 
     with ThreadPoolExecutor(max_workers=max(1, parallel_batches)) as pool:
         folders = list(pool.map(merge, batches))
