@@ -33,10 +33,10 @@ through a small per-segment table that is broadcast back. A window partition
 can only exceed the bound when a single (user, timestamp) pair does.
 
 Time decay. ``d**(n - position)`` overflows when factored naively. Within a
-segment, touches are grouped into blocks of ``B`` rows with ``d**B`` about
-``2**-1000``; each block sums its own terms relative to its first row, and only
-the next block can still contribute a representable amount. The result equals
-the exact sum to within about ``2**-1000`` relative.
+segment, touches are grouped into blocks of ``B`` rows, with ``d**-B`` at most
+``2**1000`` and ``d**B`` at most ``2**-64``; each block sums its own terms
+relative to its first row, and blocks after the next one are left out. The
+result equals the exact sum to within about ``2**-64`` relative.
 """
 
 from __future__ import annotations
@@ -55,6 +55,8 @@ DEFAULT_SEGMENT_ROWS = 1_000_000
 BROADCAST_ROW_LIMIT = 2_000_000
 # log2 of the smallest factor kept when decays are summed block by block.
 _DECAY_EXPONENT_LIMIT = 1000.0
+# log2 of the relative size below which blocks after the next one are ignored.
+_NEGLIGIBLE_EXPONENT = 64.0
 
 _UNB = Window.unboundedPreceding
 _UNF = Window.unboundedFollowing
@@ -89,6 +91,33 @@ def decay_block_rows(d: float) -> int:
     return max(1, int(_DECAY_EXPONENT_LIMIT / math.log2(1.0 / d)))
 
 
+def shared_block_rows(decays: Sequence[float]) -> dict[float, int]:
+    """A block size per decay, shared between decays where possible.
+
+    For decay ``d`` any ``B`` with ``d**B <= 2**-64`` (blocks after the next
+    one are negligible) and ``d**-B <= 2**1000`` (no overflow) works, so decays
+    whose ranges overlap share one block column and one sort.
+    """
+    ranges = []
+    for d in sorted(set(decays)):
+        scale = math.log2(1.0 / d)
+        hi = decay_block_rows(d)
+        lo = min(hi, max(1, math.ceil(_NEGLIGIBLE_EXPONENT / scale)))
+        ranges.append((d, lo, hi))
+    out: dict[float, int] = {}
+    group: list[tuple[float, int, int]] = []
+    for item in sorted(ranges, key=lambda r: r[2]):
+        if group and max(g[1] for g in group + [item]) > min(g[2] for g in group + [item]):
+            size = min(g[2] for g in group)
+            out.update({g[0]: size for g in group})
+            group = []
+        group.append(item)
+    if group:
+        size = min(g[2] for g in group)
+        out.update({g[0]: size for g in group})
+    return out
+
+
 def journey_touch_stats(
     touches: DataFrame,
     keys: Sequence[str] = ("user_id",),
@@ -245,13 +274,15 @@ def journey_touch_stats(
         }
     )
     decay_local: list[tuple[float, str | None, str | None]] = []
+    sizes = shared_block_rows([d for d in decays if 0.0 < d < 1.0])
     for i, d in enumerate(decays):
         if d == 0.0 or d == 1.0:
             decay_local.append((d, None, None))
             continue
-        B = decay_block_rows(d)
-        blk = f"_blk{i}"
-        b = b.withColumn(blk, F.floor((F.col("_pl") - 1) / F.lit(B)).cast("long"))
+        B = sizes[d]
+        blk = f"_blk{B}"
+        if blk not in b.columns:
+            b = b.withColumn(blk, F.floor((F.col("_pl") - 1) / F.lit(B)).cast("long"))
         base_pos = off + F.col(blk) * F.lit(B) + 1
         size = (F.lit(1.0) - F.pow(F.lit(d), pos)) / F.lit(1.0 - d)
         rel = F.pow(F.lit(d), pos - base_pos)
