@@ -24,6 +24,8 @@ from touchcredit.sources.storage import reusable
 JOURNEY_BLOCK_ROWS = 4096
 
 JOURNEY_COLUMNS = ("user_id", "journey", "total_revenue", "has_conversion")
+# Statistics columns that journey assembly reads.
+ASSEMBLY_INPUTS = ("user_id", "position", "channel", "is_conv", "dropout_ends", "prefix_length", "revenue")
 
 
 def journey_end_rows(stats: DataFrame) -> DataFrame:
@@ -71,5 +73,5 @@ def journeys_from_stats(stats: DataFrame, block_rows: int = JOURNEY_BLOCK_ROWS)
     The statistics feed both sides of the join, so they are computed once
     (see :func:`touchcredit.sources.storage.reusable`).
     """
-    stats = reusable(stats)
+    stats = reusable(stats.select(*ASSEMBLY_INPUTS))
     return assemble_journeys(stats, journey_end_rows(stats), block_rows)

@@ -174,10 +174,10 @@ def top_journey_paths(stats: DataFrame, limit: int = 100) -> DataFrame:
     kept) get one representative journey assembled as a list, which is needed
     to break ties by the sequence's text joined with ' > '.
     """
-    from touchcredit.operators.journeys import assemble_journeys
+    from touchcredit.operators.journeys import ASSEMBLY_INPUTS, assemble_journeys
     from touchcredit.sources.storage import reusable
 
-    stats = reusable(stats)
+    stats = reusable(stats.select(*ASSEMBLY_INPUTS, "path_hash", "path_hash2"))
     per_path = (
         _path_ends(stats)
         .groupBy("_path")

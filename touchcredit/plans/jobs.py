@@ -212,7 +212,8 @@ def channel_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def markov_chain_credits_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Removal-effect credits on a first-order absorbing chain."""
-    stats = reusable(_stats(spark, base_dir))
+    needed = ["channel", "position", "prev_channel", "journeys_containing", "conversion_ends", "dropout_ends", "end_revenue"]
+    stats = reusable(_stats(spark, base_dir).select(*needed))
     chain = transitions.absorbing_chain_transitions(stats)
     totals = stats.agg(F.coalesce(F.sum("end_revenue"), F.lit(0.0)).alias("R"))
     return markov_chain_credits(chain, totals)

@@ -74,9 +74,11 @@ class AttributionRun:
 
         They are checkpointed to the shared work folder (or persisted when
         there is none), so later outputs neither recompute the ordered scan nor
-        depend on executors that may be lost.
+        depend on executors that may be lost. Path identifiers, which no
+        output of a run uses, are left out.
         """
-        self.__dict__["stats"] = reusable(self.stats)
+        kept = [c for c in self.stats.columns if c not in ("path_hash", "path_hash2")]
+        self.__dict__["stats"] = reusable(self.stats.select(*kept))
         self._persisted.append(self.stats)
         return self
 
