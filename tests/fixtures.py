@@ -44,7 +44,7 @@ def edge_touches(spark: SparkSession) -> DataFrame:
     return clean_touches(spark.createDataFrame(EDGE_ROWS, TOUCH_SCHEMA))
 
 
-# The published sample's journeys as path counts: each letter is a channel's
+# A sample of 100 users' journeys as path counts: each letter is a channel's
 # initial (direct, email, facebook_ads, google_ads, organic, telegram,
 # yandex_direct), each journey worth 99.51 on its last touch.
 SAMPLE_PATHS = (
@@ -61,7 +61,7 @@ SAMPLE_CHANNELS = {
     "T": "telegram",
     "Y": "yandex_direct",
 }
-# Credits the sample's published report prints, per channel:
+# Known credits of that sample to the cent, per channel:
 # last_click, linear, time_decay, markov.
 SAMPLE_CREDITS = {
     "direct": (1890.69, 1210.71, 1603.53, 0.00),

@@ -107,7 +107,7 @@ def test_event_type_journeys(spark):
     assert got == sorted(expected)
 
 
-def test_published_sample_credits(spark):
+def test_sample_credits_to_the_cent(spark):
     run = AttributionRun(sample_touches(spark))
     rows = {r.channel: (r.last_click, r.linear, r.time_decay, r.markov) for r in run.comparison.collect()}
     assert set(rows) == set(SAMPLE_CREDITS)
