@@ -144,3 +144,41 @@ def test_channel_named_like_a_node_fails(spark):
     bad = edge_touches(spark).withColumn("channel", F.when(F.col("channel") == "a", "START").otherwise(F.col("channel")))
     with pytest.raises(Exception, match="clashes"):
         transitions.flow_edges(touch_statistics(bad)).collect()
+
+
+# Credits on the shared events table at sf0.01 with channels derived from the
+# k value in props (long, overlapping journeys; every user converts), per
+# channel: last_click, linear, time_decay, markov.
+EVENTS_CREDITS = {
+    "direct": (6649.6195, 6317.3166, 6631.4588, 2807.5226),
+    "display": (12672.8256, 12966.4692, 12953.1503, 2807.5226),
+    "email": (16864.9770, 17131.4549, 17141.0117, 19652.6585),
+    "referral": (9733.5010, 9874.3630, 9650.9543, 14037.6132),
+    "search": (29104.1318, 28518.4258, 28417.0544, 30882.7491),
+    "social": (20430.7150, 20647.7406, 20662.1404, 25267.7038),
+}
+
+
+def test_events_table_credits(spark, data_dir):
+    import os
+
+    events = spark.read.parquet(os.path.join(data_dir, "sf0.01", "events.parquet"))
+    k = F.get_json_object("props", "$.k").cast("int")
+    channel = (
+        F.when(k < 30, "search").when(k < 52, "social").when(k < 70, "email")
+        .when(k < 84, "display").when(k < 94, "referral").otherwise("direct")
+    )
+    touches = events.select(
+        F.col("user_id").cast("string").alias("user_id"),
+        F.col("ts").alias("timestamp"),
+        F.col("event_id").alias("seq"),
+        channel.alias("channel"),
+        F.col("event_type"),
+        F.when(F.col("event_type") == "purchase", F.col("value")).otherwise(F.lit(0.0)).alias("revenue"),
+    )
+    rows = {r.channel: (r.last_click, r.linear, r.time_decay, r.markov) for r in AttributionRun(touches).comparison.collect()}
+    assert set(rows) == set(EVENTS_CREDITS)
+    for ch, exp in EVENTS_CREDITS.items():
+        for got, want in zip(rows[ch], exp):
+            assert got == pytest.approx(want, abs=1e-3), (ch, got, want)
+    assert sum(r[0] for r in rows.values()) == pytest.approx(95455.77, abs=0.01)
