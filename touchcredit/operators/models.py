@@ -70,7 +70,9 @@ def channel_sums(stats: DataFrame, by: Sequence[str] = (), n_decays: int = 1) ->
 def with_totals(per_channel: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
     """Add ``N``, ``R`` and ``solo_total`` of each segment to a per-channel table."""
     g = list(group_cols)
-    # The per-channel table is small; totals come from a window over it.
+    # The per-channel table has one row per channel. Totals come from a window
+    # over it: joining an aggregate back would give it two consumers, and
+    # Spark would then recompute the statistics behind it for each.
     W = Window.partitionBy(*g) if g else Window.partitionBy()
     return per_channel.withColumns(
         {

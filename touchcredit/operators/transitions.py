@@ -43,6 +43,8 @@ def start_probabilities(stats: DataFrame, group_cols: Sequence[str] = ()) -> Dat
         .groupBy(*g, "channel")
         .agg(F.sum("journeys_containing").alias("n"))
     )
+    # One row per starting channel: the total comes from a window over that
+    # small table, which keeps the statistics on a single plan branch.
     W = Window.partitionBy(*g) if g else Window.partitionBy()
     return starts.select(*g, "channel", (F.col("n") / F.sum("n").over(W)).alias("probability"))
 
@@ -125,10 +127,11 @@ def flow_nodes(edges: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
 def indexed_flow_edges(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Edges with the node index of each end, as a flow diagram needs them.
 
-    The node table holds one row per distinct label, so it is broadcast.
+    The node table holds one row per distinct label; adaptive execution
+    broadcasts it once its actual size is known.
     """
-    src = F.broadcast(nodes.select(F.col("label").alias("source"), F.col("node_index").alias("source_index")))
-    dst = F.broadcast(nodes.select(F.col("label").alias("target"), F.col("node_index").alias("target_index")))
+    src = nodes.select(F.col("label").alias("source"), F.col("node_index").alias("source_index"))
+    dst = nodes.select(F.col("label").alias("target"), F.col("node_index").alias("target_index"))
     return (
         edges.join(src, "source")
         .join(dst, "target")
