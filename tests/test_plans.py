@@ -32,6 +32,6 @@ def test_scan_prunes_columns(spark, data_dir):
 
 
 def test_chain_uses_python_only_for_the_solve(spark, data_dir):
-    plan = plan_of(jobs.markov_chain_credits_job(spark, os.path.join(data_dir, "sf0.001")))
+    plan = plan_of(jobs.markov_chain_credits(spark, os.path.join(data_dir, "sf0.001")))
     assert len(re.findall(r"^\(\d+\) FlatMapGroupsInPandas", plan, re.M)) == 1
     assert "BatchEvalPython" not in plan

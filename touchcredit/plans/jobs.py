@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from touchcredit.functions.cleaning import clean_amount
 from touchcredit.operators import metrics, models, transitions
-from touchcredit.operators.chain import markov_chain_credits
+from touchcredit.operators.chain import markov_chain_credits as chain_credits
 from touchcredit.operators.journeys import journeys_from_stats
 from touchcredit.operators.prepare import (
     TRACKER_BINDING,
@@ -210,13 +210,13 @@ def channel_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
     return AttributionRun(_prepared(spark, base_dir)).ranking
 
 
-def markov_chain_credits_job(spark: SparkSession, base_dir: str) -> DataFrame:
+def markov_chain_credits(spark: SparkSession, base_dir: str) -> DataFrame:
     """Removal-effect credits on a first-order absorbing chain."""
     needed = ["channel", "position", "prev_channel", "journeys_containing", "conversion_ends", "dropout_ends", "end_revenue"]
     stats = reusable(_stats(spark, base_dir).select(*needed))
     chain = transitions.absorbing_chain_transitions(stats)
     totals = stats.agg(F.coalesce(F.sum("end_revenue"), F.lit(0.0)).alias("R"))
-    return markov_chain_credits(chain, totals)
+    return chain_credits(chain, totals)
 
 
 # ---------------------------------------------------------------- transitions
