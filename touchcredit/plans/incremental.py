@@ -41,7 +41,7 @@ def merge_journey_batches(
     out_dir: str,
     prepare: Callable[[DataFrame], DataFrame] = prepare_tracker_events,
     user_col: str = "client_id",
-    parallel_batches: int = 4,
+    parallel_batches: int = 8,
 ) -> DataFrame:
     """Merge all daily batches of ``events`` into the store; return the current table.
 
@@ -63,8 +63,11 @@ def merge_journey_batches(
         lambda p: keyed.repartition("_bucket").sortWithinPartitions("_batch").write.partitionBy("_bucket").parquet(p),
     )
     stored = spark.read.parquet(layout)
-    # One row per ingest date: the batch list is small metadata.
-    batches = [r["_batch"] for r in stored.select("_batch").distinct().orderBy("_batch").collect()]
+    # Per ingest date, the user buckets it touches: at most one row per date
+    # with at most STORE_BUCKETS numbers, small metadata that drives pruning.
+    plan = stored.groupBy("_batch").agg(F.collect_set("_bucket").alias("buckets")).orderBy("_batch").collect()
+    bucket_lists = {r["_batch"]: list(r["buckets"]) for r in plan}
+    batches = list(bucket_lists)
 
     def merge(b: str) -> str:
         path = f"{out_dir}/batches/batch={b}"
@@ -72,8 +75,7 @@ def merge_journey_batches(
         if done is not None:
             return done
         arriving = stored.where(F.col("_batch") == F.lit(b))
-        # At most STORE_BUCKETS numbers: small metadata that drives pruning.
-        buckets = [r[0] for r in arriving.select("_bucket").distinct().collect()]
+        buckets = bucket_lists[b]
         affected = prepare(arriving.drop("_batch", "_bucket")).select("user_id").distinct()
         history = stored.where((F.col("_batch") <= F.lit(b)) & F.col("_bucket").isin(buckets))
         touches = prepare(history.drop("_batch", "_bucket")).join(affected, "user_id", "left_semi")

@@ -176,7 +176,7 @@ def run_requests(
     spark: SparkSession,
     base_dir: str,
     out_dir: str,
-    parallel_runs: int = 4,
+    parallel_runs: int = 8,
 ) -> DataFrame:
     """Validate all requests, record the invalid ones, run the valid latest ones.
 
