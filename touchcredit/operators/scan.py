@@ -207,54 +207,44 @@ def journey_touch_stats(
         }
     )
     off = F.coalesce(F.col("_off").cast("long"), F.lit(0).cast("long"))
-    a = a.withColumns(
-        {
-            "position": off + F.col("_pl"),
-            "prefix_length": off + F.col("_nl"),
-            "user_touches": F.coalesce(F.col("_m").cast("long"), F.col("_pcount")),
-            "user_conversions": F.coalesce(F.col("_uconv").cast("long"), F.col("_pconv")),
-        }
-    )
+    position = off + F.col("_pl")
     # Order-sensitive hashes of each touch's (channel, position); their XOR
     # over a prefix identifies the prefix's channel sequence (96 bits with the
     # second hash, plus the length). Column names differ in more than case,
     # since Spark resolves names case-insensitively.
     a = a.withColumns(
         {
-            "_h1": F.xxhash64("channel", "position"),
-            "_h2": F.hash("channel", "position"),
+            "position": position,
+            "prefix_length": off + F.col("_nl"),
+            "user_touches": F.coalesce(F.col("_m").cast("long"), F.col("_pcount")),
+            "user_conversions": F.coalesce(F.col("_uconv").cast("long"), F.col("_pconv")),
+            "_h1": F.xxhash64(F.col("channel"), position),
+            "_h2": F.hash(F.col("channel"), position),
         }
     )
     upto = wo.rowsBetween(_UNB, Window.currentRow)
-    a = a.withColumns({"_pre1": F.bit_xor("_h1").over(upto), "_pre2": F.bit_xor("_h2").over(upto)})
     at_group_end = F.col("position") == F.col("prefix_length")
-    a = a.withColumns(
-        {
-            "_end1": F.max(F.when(at_group_end, F.col("_pre1"))).over(G),
-            "_end2": F.max(F.when(at_group_end, F.col("_pre2"))).over(G),
-        }
-    )
-    is_group_last = at_group_end
     rmin = F.when(F.col("_pmin").isNull(), F.col("_cmin")).otherwise(F.least("_cmin", "_pmin"))
     rmax = F.when(F.col("_pmax").isNull(), F.col("_cmax")).otherwise(F.greatest("_cmax", "_pmax"))
+    conversion_ends = F.when(at_group_end, F.col("_gconv")).otherwise(F.lit(0)).cast("long")
+    dropout_ends = (
+        F.when((F.col("position") == F.col("user_touches")) & (F.col("user_conversions") == 0), F.lit(1))
+        .otherwise(F.lit(0))
+        .cast("long")
+    )
+    journey_ends = conversion_ends + dropout_ends
     a = a.withColumns(
         {
-            "conversion_ends": F.when(is_group_last, F.col("_gconv")).otherwise(F.lit(0)).cast("long"),
-            "dropout_ends": F.when(
-                (F.col("position") == F.col("user_touches")) & (F.col("user_conversions") == 0),
-                F.lit(1),
-            )
-            .otherwise(F.lit(0))
-            .cast("long"),
-            "end_revenue": F.when(is_group_last, F.col("_grev")).otherwise(F.lit(0.0)),
+            "_pre1": F.bit_xor("_h1").over(upto),
+            "_pre2": F.bit_xor("_h2").over(upto),
+            "conversion_ends": conversion_ends,
+            "dropout_ends": dropout_ends,
+            "journey_ends": journey_ends,
+            "solo_ends": F.when(rmin == rmax, journey_ends).otherwise(F.lit(0)).cast("long"),
+            "end_revenue": F.when(at_group_end, F.col("_grev")).otherwise(F.lit(0.0)),
             "prev_channel": F.coalesce(F.col("_lag"), F.col("_prev_last").cast("string")),
-            "_mono": rmin == rmax,
         }
     )
-    a = a.withColumn("journey_ends", F.col("conversion_ends") + F.col("dropout_ends"))
-    a = a.withColumn(
-        "solo_ends", F.when(F.col("_mono"), F.col("journey_ends")).otherwise(F.lit(0)).cast("long")
-    )
 
     # Suffix sums over positions at or after each touch, within the segment:
     # the segment's total minus the sum before the touch, on the sort order the
@@ -268,6 +258,8 @@ def journey_touch_stats(
 
     b = a.withColumns(
         {
+            "_end1": F.max(F.when(at_group_end, F.col("_pre1"))).over(G),
+            "_end2": F.max(F.when(at_group_end, F.col("_pre2"))).over(G),
             "_ends_after": suffix(F.col("journey_ends")),
             "_lin": suffix(F.col("journey_ends") / pos),
             "_vlin": suffix(F.col("end_revenue") / pos),
@@ -275,15 +267,14 @@ def journey_touch_stats(
     )
     decay_local: list[tuple[float, str | None, str | None]] = []
     sizes = shared_block_rows([d for d in decays if 0.0 < d < 1.0])
+    decay_cols: dict[str, Column] = {}
     for i, d in enumerate(decays):
         if d == 0.0 or d == 1.0:
             decay_local.append((d, None, None))
             continue
         B = sizes[d]
-        blk = f"_blk{B}"
-        if blk not in b.columns:
-            b = b.withColumn(blk, F.floor((F.col("_pl") - 1) / F.lit(B)).cast("long"))
-        base_pos = off + F.col(blk) * F.lit(B) + 1
+        blk = F.floor((F.col("_pl") - 1) / F.lit(B)).cast("long")
+        base_pos = off + blk * F.lit(B) + 1
         size = (F.lit(1.0) - F.pow(F.lit(d), pos)) / F.lit(1.0 - d)
         rel = F.pow(F.lit(d), pos - base_pos)
         contrib = F.col("journey_ends") / size * rel
@@ -295,14 +286,11 @@ def journey_touch_stats(
         back = F.pow(F.lit(d), -(pos - base_pos))
         ahead = F.pow(F.lit(d), base_pos + F.lit(B) - pos)
         td, vtd = f"_td{i}", f"_vtd{i}"
-        b = b.withColumns(
-            {
-                td: F.sum(contrib).over(wb) * back + F.coalesce(F.sum(contrib).over(wn), F.lit(0.0)) * ahead,
-                vtd: F.sum(vcontrib).over(wb) * back
-                + F.coalesce(F.sum(vcontrib).over(wn), F.lit(0.0)) * ahead,
-            }
-        )
+        decay_cols[td] = F.sum(contrib).over(wb) * back + F.coalesce(F.sum(contrib).over(wn), F.lit(0.0)) * ahead
+        decay_cols[vtd] = F.sum(vcontrib).over(wb) * back + F.coalesce(F.sum(vcontrib).over(wn), F.lit(0.0)) * ahead
         decay_local.append((d, td, vtd))
+    if decay_cols:
+        b = b.withColumns(decay_cols)
 
     if segs1 is not None:
         segs2 = _segment_suffix_table(b.where(F.col("_w").isNotNull()), keys, decay_local)
@@ -324,27 +312,28 @@ def journey_touch_stats(
         (F.col("user_conversions") == 0) & F.col("_last_seg").isNotNull() & ~F.col("_last_seg").cast("boolean"),
         F.lit(1),
     ).otherwise(F.lit(0))
-    out = b.withColumns(
-        {
-            "journeys_containing": (F.col("_ends_after") + ends_after).cast("long"),
-            "linear_weight": F.col("_lin") + F.coalesce(F.col("_lin_after").cast("double"), F.lit(0.0)),
-            "linear_value_weight": F.col("_vlin") + F.coalesce(F.col("_vlin_after").cast("double"), F.lit(0.0)),
-            "path_hash": F.coalesce(F.col("_hb1").cast("long"), F.lit(0).cast("long")).bitwiseXOR(F.col("_end1")),
-            "path_hash2": F.coalesce(F.col("_hb2").cast("int"), F.lit(0)).bitwiseXOR(F.col("_end2")),
-        }
-    )
+    final = {
+        "journeys_containing": (F.col("_ends_after") + ends_after).cast("long"),
+        "linear_weight": F.col("_lin") + F.coalesce(F.col("_lin_after").cast("double"), F.lit(0.0)),
+        "linear_value_weight": F.col("_vlin") + F.coalesce(F.col("_vlin_after").cast("double"), F.lit(0.0)),
+        "path_hash": F.coalesce(F.col("_hb1").cast("long"), F.lit(0).cast("long")).bitwiseXOR(F.col("_end1")),
+        "path_hash2": F.coalesce(F.col("_hb2").cast("int"), F.lit(0)).bitwiseXOR(F.col("_end2")),
+    }
+    linear = final["linear_weight"]
+    linear_value = final["linear_value_weight"]
     for i, (d, td, vtd) in enumerate(decay_local):
         if td is None:
             if d == 0.0:
                 w, vw = F.col("journey_ends").cast("double"), F.col("end_revenue")
             else:
-                w, vw = F.col("linear_weight"), F.col("linear_value_weight")
+                w, vw = linear, linear_value
         else:
-            gap = F.col("_next_start").cast("double") - pos
-            carry = F.pow(F.lit(d), gap)
+            carry = F.pow(F.lit(d), F.col("_next_start").cast("double") - pos)
             w = F.col(td) + F.coalesce(F.col(f"_tnext{i}").cast("double") * carry, F.lit(0.0))
             vw = F.col(vtd) + F.coalesce(F.col(f"_vtnext{i}").cast("double") * carry, F.lit(0.0))
-        out = out.withColumns({f"decay_weight_{i}": w, f"decay_value_weight_{i}": vw})
+        final[f"decay_weight_{i}"] = w
+        final[f"decay_value_weight_{i}"] = vw
+    out = b.withColumns(final)
 
     public = [
         "position",
