@@ -197,3 +197,14 @@ def test_csv_source_round_trip_gives_the_parquet_report(spark, data_dir):
     assert a.keys() == b.keys()
     for k in a:
         assert b[k] == pytest.approx(a[k], rel=1e-9, abs=1e-9)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
+def test_approx_distinct_paths_within_two_percent(spark, data_dir, scale):
+    path = os.path.join(data_dir, scale)
+    if not os.path.isdir(path):
+        pytest.skip(f"{scale} tables not present")
+    got = jobs.approx_distinct_paths(spark, path).first()
+    n, distinct = duck(path).sql(_with(PREPARED, JOURNEYS) + "SELECT count(*), count(DISTINCT journey) FROM J").fetchall()[0]
+    assert got.journeys == n
+    assert abs(got.approx_distinct_paths - distinct) <= 0.02 * distinct
