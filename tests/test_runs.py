@@ -74,3 +74,17 @@ def test_single_model_run_has_only_that_model(spark, path):
     full = long_form(reports.attribution_report(spark, path), ("last_click",))
     same(got, {k: v for k, v in full.items() if k in got})
     assert all(v == 0.0 for k, v in full.items() if k not in got)
+
+
+def test_invalid_requests_in_the_request_table(spark, path):
+    got = {r.run_id: r.error_kind for r in runs.validate_run_requests(spark, path).where("not valid").collect()}
+    assert got == {
+        1099518970739: "model",
+        1099518975624: "model",
+        1099518980509: "decay",
+        1099518986371: "column",
+        1099518991256: "source",
+        1099518996141: "date",
+        1099519002003: "table",
+        1099519007865: "column",
+    }
