@@ -208,3 +208,13 @@ def test_approx_distinct_paths_within_two_percent(spark, data_dir, scale):
     n, distinct = duck(path).sql(_with(PREPARED, JOURNEYS) + "SELECT count(*), count(DISTINCT journey) FROM J").fetchall()[0]
     assert got.journeys == n
     assert abs(got.approx_distinct_paths - distinct) <= 0.02 * distinct
+
+
+def test_credits_export_is_one_sorted_csv_file(spark, data_dir):
+    df = reports.credits_csv_export(spark, os.path.join(data_dir, "sf0.001"))
+    files = [f for f in df.inputFiles() if f.endswith(".csv")]
+    assert len(files) == 1
+    text = spark.read.text(files[0]).collect()
+    assert text[0].value == "channel,last_click,linear,time_decay,markov"
+    channels = [r.channel for r in df.collect()]
+    assert channels == sorted(channels)
