@@ -218,3 +218,15 @@ def test_credits_export_is_one_sorted_csv_file(spark, data_dir):
     assert text[0].value == "channel,last_click,linear,time_decay,markov"
     channels = [r.channel for r in df.collect()]
     assert channels == sorted(channels)
+
+
+def test_quarantine_split_partitions_the_input(spark, data_dir):
+    from touchcredit.operators.prepare import quarantine_split
+
+    events = spark.read.parquet(os.path.join(data_dir, "odd", "touch_events.parquet"))
+    clean, bad = quarantine_split(events)
+    assert clean.count() + bad.count() == events.count()
+    assert clean.where("client_id is null or event_time is null").count() == 0
+    reasons = {r.reason for r in bad.select("reason").distinct().collect()}
+    assert reasons <= {"missing_user", "missing_time"}
+    assert bad.where("client_id is null and reason <> 'missing_user'").count() == 0
