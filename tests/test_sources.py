@@ -230,3 +230,14 @@ def test_quarantine_split_partitions_the_input(spark, data_dir):
     reasons = {r.reason for r in bad.select("reason").distinct().collect()}
     assert reasons <= {"missing_user", "missing_time"}
     assert bad.where("client_id is null and reason <> 'missing_user'").count() == 0
+
+
+def test_date_bounds_on_the_events_table(spark, data_dir):
+    from touchcredit.operators.prepare import filter_date_range
+
+    events = spark.read.parquet(os.path.join(data_dir, "sf0.01", "events.parquet"))
+    assert filter_date_range(events, "ts", "2024-01-08", "2024-01-21").count() == 4334
+    assert filter_date_range(events, "ts", "2024-01-08", "2024-01-21", whole_end_day=True).count() == 4648
+    only_start = filter_date_range(events, "ts", start_date="2024-01-08").count()
+    only_end = filter_date_range(events, "ts", end_date="2024-01-21").count()
+    assert only_start + only_end - events.count() == 4334
