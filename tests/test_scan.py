@@ -174,3 +174,18 @@ def test_path_identifiers_separate_exactly_the_distinct_journeys(spark, segment_
         "case when is_conv then prefix_length else position end as n", "path_hash", "path_hash2"
     )
     assert ends.distinct().count() == len({tuple(p) for p, _ in journeys})
+
+
+def test_comparison_unchanged_when_heavy_users_are_segmented(spark, data_dir):
+    import os
+
+    from touchcredit.operators.prepare import prepare_tracker_events
+    from touchcredit.plans.pipeline import AttributionRun
+
+    events = spark.read.parquet(os.path.join(data_dir, "sf0.001", "touch_events.parquet"))
+    prepared = prepare_tracker_events(events)
+    whole = {r.channel: tuple(r)[1:] for r in AttributionRun(prepared).comparison.collect()}
+    split = {r.channel: tuple(r)[1:] for r in AttributionRun(prepared, segment_rows=25).comparison.collect()}
+    assert whole.keys() == split.keys()
+    for k in whole:
+        assert split[k] == pytest.approx(whole[k], rel=1e-9, abs=1e-9)
