@@ -27,19 +27,31 @@ def _text_key(text: Column) -> Column:
     return F.struct(F.unhex(utf8_sha256(text)).alias("sha"), F.octet_length(text).alias("bytes"), F.xxhash64(text).alias("check"))
 
 
-def merge_runs(entries: DataFrame, runs: int, fan_in: int, keep: str) -> DataFrame:
-    """One entry (text_key, keep_id, group_size) per text, from entries by run."""
+def merge_runs(entries: DataFrame, key: str, runs: int, fan_in: int, keep: str) -> DataFrame:
+    """One entry (key, keep_id, group_size) for each key, from entries by run."""
     choose = {"largest": F.max, "smallest": F.min}[keep]
     while runs > 1:
         runs = -(-runs // fan_in)
         entries = (
             entries.withColumn("run", F.floor(F.col("run") / fan_in))
-            .groupBy("run", "text_key")
+            .groupBy("run", key)
             .agg(choose("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size"))
         )
     return entries.drop("run")
 
 
+def with_keepers(rows: DataFrame, key: str, keep: str, runs: int = RUNS, fan_in: int = FAN_IN) -> DataFrame:
+    """``rows`` (doc_id, ``key`` and others) with run, keep_id and group_size.
+
+    ``rows`` are read twice, so they should be cheap to read.
+    """
+    rows = rows.withColumn("run", F.pmod(F.xxhash64("doc_id"), F.lit(runs)))
+    choose = {"largest": F.max, "smallest": F.min}[keep]
+    first = rows.groupBy("run", key).agg(choose("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+    answers = first.select("run", key).join(merge_runs(first, key, runs, fan_in, keep), key)
+    return rows.join(answers, ["run", key])
+
+
 def exact_copies(docs: DataFrame, keep: str = "smallest", runs: int = RUNS, fan_in: int = FAN_IN) -> DataFrame:
     """For every row of ``docs`` (doc_id, text), the row that stays for its text.
 
@@ -49,15 +61,9 @@ def exact_copies(docs: DataFrame, keep: str = "smallest", runs: int = RUNS, fan_
     if the whole group has no other. Of rows that repeat both doc_id and text, one
     stays. Other columns of ``docs`` are ignored; an empty table gives no rows.
     """
-    rows = checkpointed(
-        docs.select("doc_id", _text_key(F.col("text")).alias("text_key")).withColumn("run", F.pmod(F.xxhash64("doc_id"), F.lit(runs)))
-    )
-    choose = {"largest": F.max, "smallest": F.min}[keep]
-    first = rows.groupBy("run", "text_key").agg(choose("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-    merged = merge_runs(first, runs, fan_in, keep)
-    answers = first.select("run", "text_key").join(merged, "text_key")
+    rows = checkpointed(docs.select("doc_id", _text_key(F.col("text")).alias("text_key")))
     repeat = F.row_number().over(Window.partitionBy("run", "text_key", "doc_id").orderBy("doc_id"))
-    return rows.join(answers, ["run", "text_key"]).select(
+    return with_keepers(rows, "text_key", keep, runs, fan_in).select(
         "doc_id",
         "keep_id",
         "group_size",
