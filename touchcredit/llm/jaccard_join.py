@@ -1,9 +1,8 @@
 """Documents that share most of their word shingles, by a token-group matrix.
 
 Similar documents are first put into groups: by minimum hashes of their shingles,
-five at a time, in BANDS ways. Two documents at the threshold of 0.85 share no group
-with a probability below one in a billion, and less the more alike they are. Each
-group has a matrix of its documents and their shingles. A document whose overlap with
+five at a time, in many ways. Two documents right at the threshold share no group with
+a probability below one in a billion, and less the more alike they are. Each group has a matrix of its documents and their shingles. A document whose overlap with
 the union of the others' shingles is too small for any link is left out; the groups
 that still have documents are opened, and their documents compared exactly.
 
@@ -13,6 +12,7 @@ in pairs of blocks, and each pair reports the links that join its documents, not
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,8 +29,9 @@ from touchcredit.sources.tables import read_table
 #: Documents link when 100 * intersection >= MIN_PERCENT * union.
 SHINGLE_WORDS = 4
 MIN_PERCENT = 85
-BANDS = 36
 BAND_HASHES = 5
+#: Odds that a link right at the threshold shares no group.
+MAX_MISSED = 1e-9
 #: Documents of a group that are compared with as many others at once.
 BLOCK = 256
 SLICE_BYTES = 1_000_000
@@ -48,6 +49,11 @@ def _mixed(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> U64(32))
 
 
+def band_count(min_percent: int) -> int:
+    """Bands that two documents at the threshold need to share one almost surely."""
+    return math.ceil(math.log(MAX_MISSED) / math.log(1 - (min_percent / 100) ** BAND_HASHES)) if min_percent < 100 else 1
+
+
 def _slices(texts: pa.Array) -> Iterator[pa.Array]:
     """``texts`` in parts of about SLICE_BYTES; a longer text goes alone."""
     sizes = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
@@ -103,19 +109,19 @@ def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     return hashes, np.searchsorted(of, np.arange(len(texts) + 1))
 
 
-def _sketch(texts: pa.Array, size: int) -> dict[str, pa.Array]:
+def _sketch(texts: pa.Array, size: int, n_bands: int) -> dict[str, pa.Array]:
     """Size, two checksums and the bands of each text's shingle set."""
     hashes, ends = shingle_sets(texts, size)
     counts = np.diff(ends)
     filled = np.flatnonzero(counts)
     starts = ends[:-1][filled]
     sums = np.zeros((2, len(texts)), np.uint64)
-    bands = np.zeros((len(texts), BANDS), np.uint64)
+    bands = np.zeros((len(texts), n_bands), np.uint64)
     if len(filled):
         sums[0, filled] = np.add.reduceat(_mixed(hashes), starts)
         sums[1, filled] = np.add.reduceat(_mixed(hashes ^ U64(0x5851F42D4C957F2D)), starts)
         short = (hashes >> U64(32)).astype(np.uint32)
-        factors = (_constants(BANDS * BAND_HASHES, 2) >> U64(31)).astype(np.uint32) | np.uint32(1)
+        factors = (_constants(n_bands * BAND_HASHES, 2) >> U64(31)).astype(np.uint32) | np.uint32(1)
         for k, factor in enumerate(factors):
             low = np.minimum.reduceat(short * factor, starts).astype(np.uint64)
             band = k // BAND_HASHES
@@ -123,7 +129,7 @@ def _sketch(texts: pa.Array, size: int) -> dict[str, pa.Array]:
     return {
         "n_shingles": pa.array(counts, pa.int64()),
         "set_key": pa.StructArray.from_arrays([pa.array(s.view(np.int64)) for s in sums], ["x", "y"]),
-        "bands": pa.FixedSizeListArray.from_arrays(pa.array(bands.view(np.int64).ravel()), BANDS).cast(pa.list_(pa.int64())),
+        "bands": pa.FixedSizeListArray.from_arrays(pa.array(bands.view(np.int64).ravel()), n_bands).cast(pa.list_(pa.int64())),
     }
 
 
@@ -176,17 +182,15 @@ def similar_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, min_p
     Texts that are null or have no word link with nothing and have their own id. Rows
     that repeat an id are one document; a row without an id gets the component of equal
     texts, or null. Other columns are ignored; an empty table gives no rows.
-    ``min_percent`` must be 85 or more, which the bands are made for.
     """
-    if min_percent < MIN_PERCENT:
-        raise ValueError(f"min_percent must be {MIN_PERCENT} or more")
+    n_bands = band_count(min_percent)
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             done = 0
             for texts in _slices(batch["text"]):
-                yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"].slice(done, len(texts))} | _sketch(texts, shingle_words))
+                yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"].slice(done, len(texts))} | _sketch(texts, shingle_words, n_bands))
                 done += len(texts)
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
