@@ -6,7 +6,7 @@ import re
 import tempfile
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Space, tab, line feed, vertical tab, form feed and carriage return part words.
@@ -14,14 +14,12 @@ GAP = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]+"
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """``df`` stored in the shared checkpoint folder, so that a lost executor
-    costs no more than reading it again.
+def shared_folder(spark: SparkSession) -> str:
+    """The folder for checkpoints, which ``spark.checkpoint.dir`` names.
 
-    The folder is the one that ``spark.checkpoint.dir`` names. Only a session
-    that runs in this process alone may do without; it gets a temporary folder.
+    Only a session that runs in this process alone may do without; it gets a
+    temporary folder.
     """
-    spark = df.sparkSession
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = spark.conf.get("spark.checkpoint.dir", None)
@@ -30,6 +28,13 @@ def checkpointed(df: DataFrame) -> DataFrame:
                 raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
             folder = tempfile.mkdtemp(prefix="checkpoints-")
         context.setCheckpointDir(folder)
+    return context.getCheckpointDir()
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` stored in the shared folder, so that losing executors costs no more
+    than reading it again."""
+    shared_folder(df.sparkSession)
     return df.checkpoint()
 
 
