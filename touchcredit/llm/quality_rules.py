@@ -213,9 +213,10 @@ def labelled_rules(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_L
         .limit(max_labelled)
     )
     known = docs.select("doc_id", "text").join(F.broadcast(sample), F.col("doc_id") == F.col("of"))
-    known = with_statistics(known).filter(~fails_base(F.col("stats")))
+    # Stored first: a filter on the statistics would move below the join, to all documents.
+    known = checkpointed(with_statistics(known).select("of", "bad", "stats")).filter(~fails_base(F.col("stats")))
     figures = [column.alias(name) for name, column in features(F.col("stats")).items()]
-    return learn_rules(checkpointed(known.select("bad", (F.pmod(F.xxhash64("of", F.lit("hold")), F.lit(3)) == 0).alias("held_back"), *figures)))
+    return learn_rules(known.select("bad", (F.pmod(F.xxhash64("of", F.lit("hold")), F.lit(3)) == 0).alias("held_back"), *figures))
 
 
 def judged_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
