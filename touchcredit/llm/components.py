@@ -8,12 +8,19 @@ from pyspark.sql import functions as F
 from touchcredit.llm.common import checkpointed
 
 
+def _lowest(edges: DataFrame) -> DataFrame:
+    """Each node's smallest neighbour below it. Stored, so that the joins with it
+    have plain shuffles on both sides, which Spark splits where one node is hot."""
+    return checkpointed(edges.groupBy("node").agg(F.min("component").alias("low")))
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, component) for every linked node but the smallest of each component.
 
     ``links`` has columns a and b; a component is known by its smallest node. Each
-    round hangs the larger neighbours of a node below its smallest one, then the
-    smaller neighbours, until only stars are left. Links to itself and null are ignored.
+    round hangs a node's smaller neighbours, and itself, below the smallest of them,
+    and then every node below its neighbour's, until only stars are left. Links to
+    itself and null are ignored.
     """
     edges = checkpointed(links.filter("a != b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("component")).distinct())
     state = None
@@ -22,9 +29,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         if found == state:
             return edges
         state = found
-        both = edges.unionByName(edges.select(F.col("component").alias("node"), F.col("node").alias("component")))
-        lowest = both.groupBy("node").agg(F.least(F.min("component"), F.first("node")).alias("low"))
-        large = both.join(lowest, "node").filter("component > node").select(F.col("component").alias("node"), F.col("low").alias("component")).distinct()
-        lowest = large.groupBy("node").agg(F.min("component").alias("low"))
-        small = large.join(lowest, "node").select(F.explode(F.array("node", "component")).alias("node"), F.col("low").alias("component"))
-        edges = checkpointed(small.filter("node != component").distinct())
+        joined = edges.join(_lowest(edges), "node")
+        hung = joined.select(F.explode(F.array("node", "component")).alias("node"), F.col("low").alias("component"))
+        hung = checkpointed(hung.filter("node != component").distinct())
+        above = _lowest(hung).withColumnRenamed("node", "component")
+        edges = checkpointed(hung.join(above, "component", "left").select("node", F.coalesce("low", "component").alias("component")).distinct())
