@@ -28,7 +28,7 @@ def rule_for(host, path):
 URLS = [
     None, "", "no scheme", "http://", "://", "HTTP://A.Example.ORG/es/1?x#y", "http://example.org", "http://example.org/en/12", "http://notexample.org/es/1",
     "a://b://c/d", "http://X.com/de/?q", "http://x.com?/fr/", "http://x.com/fr/#a", "http://org/", "http://É.net/\n/x", "http://u:p@h.com:80/de/1",
-]
+]
 
 
 def test_hosts_paths_and_rules(spark):
@@ -62,7 +62,7 @@ def test_distrust_reaches_who_links_to_blocked_hosts(spark):
     pages = [
         (1, "http://bad.com/de/1", "", 0), (2, "http://good.org/x", "see fine.net", 0), (3, "http://fine.net/a", None, 0),
         (4, "http://shady.net/a", "<a href='//bad.com/x'>", 0), (5, "http://alone.net/", "", 0), (5, "http://alone.net/", "", 0), (None, None, None, None),
-    ]
+    ]
     df = spark.createDataFrame(pages, "page_id long, url string, html string, host long")
     got = judge_pages(df).collect()
     assert len(got) == len(pages)

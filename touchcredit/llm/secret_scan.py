@@ -38,7 +38,7 @@ NAME_PARTS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 SENSITIVE = {
     "password": 1.0, "passwd": 1.0, "pwd": 1.0, "passphrase": 1.0, "secret": 1.0, "token": 0.9,
     "credential": 0.9, "credentials": 0.9, "bearer": 0.9, "apikey": 0.9, "auth": 0.6, "key": 0.6, "private": 0.5, "signature": 0.5,
-}
+}
 PLACEHOLDER = re.compile(r"(?i)^(?:x+|\*+|\.+|null|none|true|false|undefined|change_?me|your.*|example.*|test|.*\$\{.*|<.*>|%.*%)$")
 SPANS = "spans array<struct<kind:string,start:int,end:int,name:string,score:double>>"
 MIN_LITERAL = 8
