@@ -13,6 +13,7 @@ from fixtures import TOUCH_SCHEMA
 from touchcredit.operators import models
 from touchcredit.operators.chain import chain_removal_effects
 from touchcredit.operators.journeys import journeys_from_stats
+from touchcredit.operators.scan import _even_segments
 from touchcredit.operators.prepare import clean_touches
 from touchcredit.plans.pipeline import touch_statistics
 
@@ -189,3 +190,11 @@ def test_comparison_unchanged_when_heavy_users_are_segmented(spark, data_dir):
     assert whole.keys() == split.keys()
     for k in whole:
         assert split[k] == pytest.approx(whole[k], rel=1e-9, abs=1e-9)
+
+
+def test_stray_times_leave_segments_even(spark):
+    # One row in 1970 and the others within two days, as trackers deliver them.
+    times = "timestamp_seconds(if(id = 0, 0, 1770000000 + id * 17))"
+    rows = spark.range(10_000).selectExpr("'anonymous' AS user_id", f"{times} AS timestamp", f"unix_micros({times}) AS _t")
+    counts = [r["count"] for r in _even_segments(rows, ["user_id"], 500).groupBy("_seg").count().collect()]
+    assert sum(counts) == 10_000 and len(counts) == 20 and max(counts) <= 1000

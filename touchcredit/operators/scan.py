@@ -26,11 +26,11 @@ which this module computes with one ordered pass per user:
   over the prefix of hashes of (channel, position).
 
 Skew. One user may hold a large share of all rows (for example an
-``anonymous`` id). Users with more than ``segment_rows`` touches are split into
-time segments of about that many rows. Windows run per (user, segment), so no
-window partition grows with the data; sums that cross segments are carried
-through a small per-segment table that is broadcast back. A window partition
-can only exceed the bound when a single (user, timestamp) pair does.
+``anonymous`` id). Users with more than ``segment_rows`` touches are set aside and
+split into time segments of about that many rows. Windows run per (user,
+segment), so no window partition grows with the data; sums that cross segments
+are carried through a small table with a row per segment. A window partition
+can only exceed the bound when a single minute of one user does.
 
 Time decay. ``d**(n - position)`` overflows when factored naively. Within a
 segment, touches are grouped into blocks of ``B`` rows, with ``d**-B`` at most
@@ -49,9 +49,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from touchcredit.sources.storage import reusable
+
 DEFAULT_SEGMENT_ROWS = 1_000_000
-# Largest per-user or per-segment table that is broadcast; above it a shuffled
-# join is used instead.
+# Microseconds of the slots whose rows are counted to split heavy users: a minute.
+SLOT_WIDTH = 60_000_000
+# Most heavy users whose ids are broadcast; above it a shuffled join is used.
 BROADCAST_ROW_LIMIT = 2_000_000
 # log2 of the smallest factor kept when decays are summed block by block.
 _DECAY_EXPONENT_LIMIT = 1000.0
@@ -138,53 +141,72 @@ def journey_touch_stats(
     for d in decays:
         if not 0.0 <= d <= 1.0:
             raise ValueError(f"decay must lie between 0 and 1, got {d}")
-    order = [F.col("timestamp"), *[F.col(c) for c in ties], F.col("channel")]
-
     base = touches.withColumns(
         {"_conv": F.col("is_conv").cast("long"), "_t": _time_number(touches)}
     )
 
-    # Users too large for one window partition, with the width of their time
-    # segments. Their number is at most (rows / segment_rows).
-    heavy = (
-        base.groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("_n"), F.min("_t").alias("_t0"), F.max("_t").alias("_t1"))
-        .where(F.col("_n") > F.lit(segment_rows))
-        .select(
-            *keys,
-            "_t0",
-            F.ceil(F.col("_n") / F.lit(segment_rows)).cast("long").alias("_nseg"),
-            (
-                F.floor((F.col("_t1") - F.col("_t0")) / F.ceil(F.col("_n") / F.lit(segment_rows)))
-                + 1
-            ).cast("long").alias("_w"),
-        )
+    # Users too large for one window partition: at most (rows / segment_rows).
+    heavy = reusable(base.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > F.lit(segment_rows)).select(*keys))
+    n_heavy = heavy.count()
+    public = [c for c in touches.columns if c not in _statistics(len(decays))]
+    if n_heavy == 0:
+        return _ordered_statistics(base.withColumn("_seg", F.lit(0).cast("long")), False, keys, ties, decays, public)
+    heavy = _maybe_broadcast(heavy, n_heavy)
+    light = _join_keys(base, heavy, keys, "left_anti").withColumn("_seg", F.lit(0).cast("long"))
+    split = _even_segments(reusable(_join_keys(base, heavy, keys, "left_semi")), keys, segment_rows)
+    split = _join_keys(split, _segment_prefix_table(split, keys, ties), [*keys, "_seg"])
+    return _ordered_statistics(light, False, keys, ties, decays, public).unionByName(
+        _ordered_statistics(split, True, keys, ties, decays, public)
     )
-    # A size check before anything is broadcast: number of heavy users and an
-    # upper bound on their segments. No user can be heavy when the whole input
-    # fits in one segment, which a cheap count shows.
-    if touches.count() <= segment_rows:
-        n_heavy = n_segments = 0
-    else:
-        sizes = heavy.agg(F.count(F.lit(1)).alias("users"), F.sum("_nseg").alias("segments")).first()
-        n_heavy = int(sizes["users"])
-        n_segments = int(sizes["segments"] or 0)
-    heavy = heavy.drop("_nseg")
 
-    if n_heavy == 0:
-        t = base.withColumn("_seg", F.lit(0).cast("long"))
-        segs1 = None
-    else:
-        t = _join_keys(base, _maybe_broadcast(heavy, n_heavy), keys)
-        t = t.withColumn(
-            "_seg",
-            F.when(F.col("_w").isNull(), F.lit(0))
-            .otherwise(F.floor((F.col("_t") - F.col("_t0")) / F.col("_w")))
-            .cast("long"),
-        ).drop("_t0")
-        segs1 = _segment_prefix_table(t.where(F.col("_w").isNotNull()), keys, ties)
-        t = _join_keys(t, _maybe_broadcast(segs1, n_segments), [*keys, "_seg"])
 
+def _statistics(n_decays: int) -> list[str]:
+    """Names of the statistics columns."""
+    return [
+        "position",
+        "prefix_length",
+        "user_touches",
+        "user_conversions",
+        "journey_ends",
+        "conversion_ends",
+        "dropout_ends",
+        "end_revenue",
+        "journeys_containing",
+        "linear_weight",
+        "linear_value_weight",
+        *[f"decay_weight_{i}" for i in range(n_decays)],
+        *[f"decay_value_weight_{i}" for i in range(n_decays)],
+        "solo_ends",
+        "prev_channel",
+        "path_hash",
+        "path_hash2",
+    ]
+
+
+def _even_segments(rows: DataFrame, keys: list[str], segment_rows: int) -> DataFrame:
+    """``rows`` with ``_seg``, time segments of about ``segment_rows`` rows each.
+
+    Rows are counted per slot of time, and a new segment starts whenever the
+    running count passes a multiple of ``segment_rows``. So a few stray times far
+    from the rest do not matter, and a segment is never larger than
+    ``segment_rows`` plus its last slot.
+    """
+    timed = isinstance(rows.schema["timestamp"].dataType, (T.TimestampType, T.TimestampNTZType))
+    rows = rows.withColumn("_slot", F.floor(F.col("_t") / F.lit(SLOT_WIDTH if timed else 1)).cast("long"))
+    before = Window.partitionBy(*keys).orderBy("_slot").rowsBetween(_UNB, -1)
+    slots = rows.groupBy(*keys, "_slot").agg(F.count(F.lit(1)).alias("_rows"))
+    slots = slots.select(
+        *keys, "_slot", F.floor(F.coalesce(F.sum("_rows").over(before), F.lit(0)) / F.lit(segment_rows)).cast("long").alias("_seg")
+    )
+    return _join_keys(rows, slots, [*keys, "_slot"]).drop("_slot")
+
+
+def _ordered_statistics(
+    t: DataFrame, segmented: bool, keys: list[str], ties: list[str], decays: list[float], passthrough: list[str]
+) -> DataFrame:
+    """The statistics of rows with a segment number, which is 0 throughout unless
+    users are ``segmented``; then ``t`` also has the columns of the prefix table."""
+    order = [F.col("timestamp"), *[F.col(c) for c in ties], F.col("channel")]
     for c in ("_off", "_m", "_uconv", "_conv_after", "_last_seg", "_pmin", "_pmax", "_prev_last"):
         if c not in t.columns:
             t = t.withColumn(c, F.lit(None))
@@ -292,9 +314,10 @@ def journey_touch_stats(
     if decay_cols:
         b = b.withColumns(decay_cols)
 
-    if segs1 is not None:
-        segs2 = _segment_suffix_table(b.where(F.col("_w").isNotNull()), keys, decay_local)
-        b = _join_keys(b, _maybe_broadcast(segs2, n_segments), [*keys, "_seg"])
+    if segmented:
+        # Read twice: for the sums per segment, and for the rows that they join.
+        b = reusable(b)
+        b = _join_keys(b, _segment_suffix_table(b, keys, decay_local), [*keys, "_seg"])
     else:
         b = b.withColumns(
             {
@@ -335,27 +358,7 @@ def journey_touch_stats(
         final[f"decay_value_weight_{i}"] = vw
     out = b.withColumns(final)
 
-    public = [
-        "position",
-        "prefix_length",
-        "user_touches",
-        "user_conversions",
-        "journey_ends",
-        "conversion_ends",
-        "dropout_ends",
-        "end_revenue",
-        "journeys_containing",
-        "linear_weight",
-        "linear_value_weight",
-        *[f"decay_weight_{i}" for i in range(len(decays))],
-        *[f"decay_value_weight_{i}" for i in range(len(decays))],
-        "solo_ends",
-        "prev_channel",
-        "path_hash",
-        "path_hash2",
-    ]
-    passthrough = [c for c in touches.columns if c not in public]
-    return out.select(*passthrough, *public)
+    return out.select(*passthrough, *_statistics(len(decays)))
 
 
 def _segment_prefix_table(heavy_rows: DataFrame, keys: list[str], ties: list[str]) -> DataFrame:
