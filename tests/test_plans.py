@@ -3,7 +3,10 @@
 import os
 import re
 
+from touchcredit.operators.prepare import prepare_tracker_events
 from touchcredit.plans import jobs, reports
+from touchcredit.plans.pipeline import AttributionRun
+from touchcredit.sources.tables import read_table
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
 
@@ -35,3 +38,10 @@ def test_chain_uses_python_only_for_the_solve(spark, data_dir):
     plan = plan_of(jobs.markov_chain_credits(spark, os.path.join(data_dir, "sf0.001")))
     assert len(re.findall(r"^\(\d+\) FlatMapGroupsInPandas", plan, re.M)) == 1
     assert "BatchEvalPython" not in plan
+
+
+def test_heavy_users_are_split_with_one_scan_left(spark, data_dir):
+    events = prepare_tracker_events(read_table(spark, os.path.join(data_dir, "sf0.001"), "touch_events"))
+    plan = plan_of(AttributionRun(events, segment_rows=100).comparison)
+    # Sizing and setting aside heavy users read the table once each, before this plan.
+    assert len(re.findall(r"^\(\d+\) Scan parquet", plan, re.M)) == 1

@@ -241,3 +241,18 @@ def test_date_bounds_on_the_events_table(spark, data_dir):
     only_start = filter_date_range(events, "ts", start_date="2024-01-08").count()
     only_end = filter_date_range(events, "ts", end_date="2024-01-21").count()
     assert only_start + only_end - events.count() == 4334
+
+
+def test_only_decimal_numbers_and_real_times_are_read(spark):
+    texts = [("12d", "2026-04-01 12:00:60"), ("0x1p3", "2026-02-30 12:00:00"), (" -12.50 ", " 2026-04-01T12:00:05 "), ("1e3", "2026-04-01 12:00"), ("1e400", "2026-04-01")]
+    rows = spark.createDataFrame(texts, "n string, t string").select(lenient_number("n").alias("n"), parse_event_time("t").cast("string").alias("t")).collect()
+    assert [r.n for r in rows] == [0.0, 0.0, -12.5, 1000.0, 0.0]
+    assert [r.t for r in rows] == [None, None, "2026-04-01 12:00:05", "2026-04-01 12:00:00", None]
+
+
+def test_database_query_sees_current_versions_only(spark, data_dir):
+    path = os.path.join(data_dir, "sf0.1")
+    asked = reports.read_database_query(spark, path)
+    current = reports.read_database_events(spark, path)
+    assert asked.exceptAll(current).count() == 0
+    assert asked.count() == current.where("channel is not null").count()

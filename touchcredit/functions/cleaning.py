@@ -17,9 +17,8 @@ UNKNOWN_CHANNEL = "(unknown)"
 
 # Accepted text forms of an event time: "yyyy-MM-dd HH:mm:ss",
 # "yyyy-MM-ddTHH:mm:ss" and "yyyy-MM-dd HH:mm" (seconds taken as 0).
-_TIME_PATTERN = (
-    r"^(\d{4})-(\d{2})-(\d{2})(?:[ ](\d{2}):(\d{2})(?::(\d{2}))?|T(\d{2}):(\d{2}):(\d{2}))$"
-)
+_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}(:\d{2})?|T\d{2}:\d{2}:\d{2})$"
+_NUMBER_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 _DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
 
 
@@ -40,7 +39,8 @@ def lenient_number(c) -> Column:
     infinite values all become 0.0. Negative values stay.
     """
     s = F.trim(_col(c).cast("string"))
-    x = s.try_cast("double")
+    # Checked first: a cast also takes forms such as 12d and 0x1p3.
+    x = F.when(s.rlike(_NUMBER_PATTERN), s.try_cast("double"))
     bad = x.isNull() | F.isnan(x) | (F.abs(x) == F.lit(float("inf")))
     return F.when(bad, F.lit(0.0)).otherwise(x)
 
@@ -52,23 +52,7 @@ def parse_event_time(c) -> Column:
     other text, an impossible date, empty text or null gives null.
     """
     s = F.trim(_col(c).cast("string"))
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(s, _TIME_PATTERN, i)
-
-    matched = s.rlike(_TIME_PATTERN)
-    hour = F.when(part(4) != "", part(4)).otherwise(part(7))
-    minute = F.when(part(5) != "", part(5)).otherwise(part(8))
-    second = F.when(part(6) != "", part(6)).when(part(9) != "", part(9)).otherwise(F.lit("0"))
-    ts = F.try_make_timestamp_ntz(
-        part(1).cast("int"),
-        part(2).cast("int"),
-        part(3).cast("int"),
-        hour.cast("int"),
-        minute.cast("int"),
-        second.cast("int"),
-    )
-    return F.when(matched, ts)
+    return F.when(s.rlike(_TIME_PATTERN), s.try_cast("timestamp_ntz"))
 
 
 def is_valid_date_text(c) -> Column:

@@ -4,10 +4,29 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def channel_pair_totals(stats: DataFrame, group_cols: Sequence[str] = (), n_decays: int = 1) -> DataFrame:
+    """The statistics added up per previous channel and channel.
+
+    A small table with the columns that models, flows and the summary add up, so that
+    several of them can come from one pass over the touches. ``position`` is 1 for
+    first touches and 2 for others, ``user_conversions`` 1 for users who convert.
+    ``rows`` counts the touches behind each row.
+    """
+    sums = ["journey_ends", "conversion_ends", "dropout_ends", "end_revenue", "journeys_containing", "linear_weight", "linear_value_weight"]
+    sums += [f"{kind}_{i}" for kind in ("decay_weight", "decay_value_weight") for i in range(n_decays)] + ["solo_ends"]
+    return stats.groupBy(
+        *group_cols,
+        "prev_channel",
+        "channel",
+        F.least("position", F.lit(2)).alias("position"),
+        F.least("user_conversions", F.lit(1)).alias("user_conversions"),
+    ).agg(F.count(F.lit(1)).alias("rows"), *(F.sum(c).alias(c) for c in sums))
+
+
 def journey_summary(stats: DataFrame) -> DataFrame:
     """The seven headline metrics in one row; empty input gives zeros.
 
@@ -15,15 +34,19 @@ def journey_summary(stats: DataFrame) -> DataFrame:
     journeys counts again. ``avg_revenue_per_converting_user`` divides by
     converting users, not conversions.
     """
-    first = F.col("position") == 1
+    rows = F.col("rows") if "rows" in stats.columns else F.lit(1)
+
+    def users(which) -> Column:
+        return F.coalesce(F.sum(F.when((F.col("position") == 1) & which, rows)), F.lit(0))
+
     agg = stats.agg(
-        F.count_if(first).alias("total_users"),
+        users(F.lit(True)).alias("total_users"),
         F.sum("journeys_containing").alias("total_touches"),
-        F.count_if(first & (F.col("user_conversions") > 0)).alias("conversion_users"),
-        F.count_if(first & (F.col("user_conversions") == 0)).alias("non_conversion_users"),
+        users(F.col("user_conversions") > 0).alias("conversion_users"),
+        users(F.col("user_conversions") == 0).alias("non_conversion_users"),
         F.sum("end_revenue").alias("total_revenue"),
     )
-    users = F.col("total_users").cast("double")
+    all_users = F.col("total_users").cast("double")
     conv = F.col("conversion_users").cast("double")
     return agg.select(
         F.col("total_users").cast("long").alias("total_users"),
@@ -31,7 +54,7 @@ def journey_summary(stats: DataFrame) -> DataFrame:
         F.col("conversion_users").cast("long").alias("conversion_users"),
         F.col("non_conversion_users").cast("long").alias("non_conversion_users"),
         F.coalesce(F.col("total_revenue"), F.lit(0.0)).alias("total_revenue"),
-        F.coalesce(F.lit(100.0) * F.try_divide(conv, users), F.lit(0.0)).alias("conversion_rate"),
+        F.coalesce(F.lit(100.0) * F.try_divide(conv, all_users), F.lit(0.0)).alias("conversion_rate"),
         F.coalesce(F.try_divide(F.coalesce(F.col("total_revenue"), F.lit(0.0)), conv), F.lit(0.0)).alias(
             "avg_revenue_per_converting_user"
         ),

@@ -6,14 +6,18 @@ into a converting one, so every user with new rows gets all of their journeys
 rebuilt from everything ingested so far; users without new rows keep theirs.
 
 The store is an append-only set of batch folders, each holding the rebuilt
-journeys of that batch's users and committed once. The current table keeps,
-per user, the rows of the latest batch that touched the user. A stopped merge
-resumes at the first uncommitted batch, and merging a batch again changes
-nothing.
+journeys of that batch's users and committed once. A batch is known by its date
+and by a checksum over its rows and those of all earlier dates, so a new date is
+merged when it appears, and rows added to an old date bring that date and the
+later ones in again. The current table keeps, per user, the rows of the latest
+batch that touched the user. A stopped merge resumes at the first uncommitted
+batch, and merging a batch again changes nothing.
 """
 
 from __future__ import annotations
 
+import hashlib
+import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
@@ -23,16 +27,23 @@ from pyspark.sql import functions as F
 from touchcredit.operators.journeys import journeys_from_stats
 from touchcredit.operators.prepare import prepare_tracker_events
 from touchcredit.plans.pipeline import touch_statistics
-from touchcredit.sources.storage import committed_attempt, write_once
+from touchcredit.sources.storage import committed_attempt, store_dir, write_once
+from touchcredit.sources.tables import read_table
 
 
-# Hash buckets of the stored events, so that a batch reads back only the
-# history of buckets holding its users.
-STORE_BUCKETS = 64
+# Rows that a bucket of the laid-out history holds, about.
+BUCKET_ROWS = 2_000_000
 
 
-def _user_bucket(user: F.Column) -> F.Column:
-    return F.pmod(F.xxhash64(user.cast("string")), F.lit(STORE_BUCKETS)).cast("int")
+def _batch_keys(events: DataFrame) -> dict[str, str]:
+    """Date and key of every batch, in date order: a chain of checksums by date."""
+    day = F.date_format("ingested_at", "yyyy-MM-dd").alias("day")
+    days = events.groupBy(day).agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("event_id", "ingested_at")).alias("h")).orderBy("day")
+    keys, chain = {}, ""
+    for r in days.collect():
+        chain = hashlib.sha1(f"{chain}/{r['day']}/{r['n']}/{r['h']}".encode()).hexdigest()[:16]
+        keys[r["day"]] = f"{r['day']}-{chain}"
+    return keys
 
 
 def merge_journey_batches(
@@ -43,48 +54,40 @@ def merge_journey_batches(
     user_col: str = "client_id",
     parallel_batches: int = 8,
 ) -> DataFrame:
-    """Merge all daily batches of ``events`` into the store; return the current table.
-
-    The events are first laid out once in user-bucket partitions, sorted by
-    ingest date so that date filters skip row groups. A batch's rebuilt
-    journeys depend only on the rows ingested up to its date, so uncommitted
-    batches are rebuilt as concurrent Spark jobs, each reading only the
-    buckets its users fall in. The
-    current table only reads the committed batches that form an unbroken run
-    from the first date, so a reader never sees a batch without the ones
-    before it.
+    """Merge the new daily batches of ``events`` into the store; return the current table.
+
+    The history of users with new rows is first laid out by user bucket, sorted by
+    ingest date, so that a batch reads its own users' buckets only. A batch's
+    journeys depend only on the rows ingested up to its date, so new batches are
+    rebuilt as concurrent Spark jobs.
     """
-    keyed = events.withColumns(
-        {"_batch": F.date_format(F.to_date("ingested_at"), "yyyy-MM-dd"), "_bucket": _user_bucket(F.col(user_col))}
-    )
-    layout = write_once(
-        spark,
-        f"{out_dir}/events_by_batch",
-        lambda p: keyed.repartition("_bucket").sortWithinPartitions("_batch").write.partitionBy("_bucket").parquet(p),
-    )
-    stored = spark.read.parquet(layout)
-    # Per ingest date, the user buckets it touches: at most one row per date
-    # with at most STORE_BUCKETS numbers, small metadata that drives pruning.
-    plan = stored.groupBy("_batch").agg(F.collect_set("_bucket").alias("buckets")).orderBy("_batch").collect()
-    bucket_lists = {r["_batch"]: list(r["buckets"]) for r in plan}
-    batches = list(bucket_lists)
-
-    def merge(b: str) -> str:
-        path = f"{out_dir}/batches/batch={b}"
-        done = committed_attempt(spark, path)
-        if done is not None:
-            return done
-        arriving = stored.where(F.col("_batch") == F.lit(b))
-        buckets = bucket_lists[b]
+    keys = _batch_keys(events)
+    done = {day: committed_attempt(spark, f"{out_dir}/batches/{key}") for day, key in keys.items()}
+    new = [day for day, folder in done.items() if folder is None]
+    if new:
+        dated = events.withColumn("_batch", F.date_format("ingested_at", "yyyy-MM-dd"))
+        touched = dated.where(F.col("_batch").isin(new)).select(user_col).distinct()
+        history = dated.join(touched, user_col, "left_semi")
+        buckets = max(1, events.count() // BUCKET_ROWS)
+        bucket = F.pmod(F.xxhash64(F.col(user_col).cast("string")), F.lit(buckets)).cast("int")
+        layout = f"{out_dir}/history/{uuid.uuid4().hex}"
+        laid_out = history.withColumn("_bucket", bucket).repartition("_bucket", "_batch").sortWithinPartitions("_bucket", "_batch")
+        laid_out.write.partitionBy("_bucket").parquet(layout)
+        stored = spark.read.parquet(layout)
+        plan = stored.where(F.col("_batch").isin(new)).groupBy("_batch").agg(F.collect_set("_bucket").alias("buckets")).collect()
+        buckets_of = {r["_batch"]: list(r["buckets"]) for r in plan}
+
+    def merge(day: str) -> str:
+        arriving = stored.where(F.col("_batch") == F.lit(day))
         affected = prepare(arriving.drop("_batch", "_bucket")).select("user_id").distinct()
-        history = stored.where((F.col("_batch") <= F.lit(b)) & F.col("_bucket").isin(buckets))
-        touches = prepare(history.drop("_batch", "_bucket")).join(affected, "user_id", "left_semi")
-        rebuilt = journeys_from_stats(touch_statistics(touches)).withColumn("batch", F.lit(b))
-        return write_once(spark, path, lambda p: rebuilt.write.parquet(p))
+        known = stored.where((F.col("_batch") <= F.lit(day)) & F.col("_bucket").isin(buckets_of.get(day, [])))
+        touches = prepare(known.drop("_batch", "_bucket")).join(affected, "user_id", "left_semi")
+        rebuilt = journeys_from_stats(touch_statistics(touches)).withColumn("batch", F.lit(day))
+        return write_once(spark, f"{out_dir}/batches/{keys[day]}", lambda p: rebuilt.write.parquet(p))
 
     with ThreadPoolExecutor(max_workers=max(1, parallel_batches)) as pool:
-        folders = list(pool.map(merge, batches))
-    return current_journeys(spark, folders)
+        done |= dict(zip(new, pool.map(merge, new), strict=True))
+    return current_journeys(spark, list(done.values()))
 
 
 def current_journeys(spark: SparkSession, folders: list[str]) -> DataFrame:
@@ -101,9 +104,5 @@ def current_journeys(spark: SparkSession, folders: list[str]) -> DataFrame:
 
 def journeys_incremental_merge(spark: SparkSession, base_dir: str) -> DataFrame:
     """Merge touch_events day by day into a journeys store; return the final table."""
-    from touchcredit.sources.storage import job_dir
-    from touchcredit.sources.tables import read_table, table_path
-
     events = read_table(spark, base_dir, "touch_events")
-    out_dir = job_dir(spark, "journeys_incremental_merge", table_path(base_dir, "touch_events"))
-    return merge_journey_batches(spark, events, out_dir)
+    return merge_journey_batches(spark, events, store_dir(spark, "journeys_incremental_merge", base_dir))

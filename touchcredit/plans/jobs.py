@@ -212,8 +212,7 @@ def channel_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def markov_chain_credits(spark: SparkSession, base_dir: str) -> DataFrame:
     """Removal-effect credits on a first-order absorbing chain."""
-    needed = ["channel", "position", "prev_channel", "journeys_containing", "conversion_ends", "dropout_ends", "end_revenue"]
-    stats = reusable(_stats(spark, base_dir).select(*needed))
+    stats = reusable(metrics.channel_pair_totals(_stats(spark, base_dir)))
     chain = transitions.absorbing_chain_transitions(stats)
     totals = stats.agg(F.coalesce(F.sum("end_revenue"), F.lit(0.0)).alias("R"))
     return chain_credits(chain, totals)

@@ -4,13 +4,13 @@
 per-touch statistics, per-channel model weights, rescaled credits, comparison,
 ranking, summary and flow graph. Each is a ``DataFrame``; nothing runs until a
 caller asks for rows. When several outputs are needed, :meth:`persist` keeps
-the statistics so that the ordered scan runs once.
+their totals so that the ordered scan runs once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -51,7 +51,6 @@ class AttributionRun:
     ties: Sequence[str] = ("seq",)
     group_cols: Sequence[str] = ()
     segment_rows: int = DEFAULT_SEGMENT_ROWS
-    _persisted: list = field(default_factory=list)
 
     def __post_init__(self):
         if not 0.0 <= float(self.decay) <= 1.0:
@@ -70,23 +69,15 @@ class AttributionRun:
         )
 
     def persist(self) -> AttributionRun:
-        """Compute the statistics once for all the outputs that follow.
+        """Run the ordered scan once for all the outputs that follow.
 
-        They are checkpointed to the shared work folder (or persisted when
-        there is none), so later outputs neither recompute the ordered scan nor
-        depend on executors that may be lost. Path identifiers, which no
-        output of a run uses, are left out.
+        Only the totals per channel pair are kept, a small table that every output
+        but the journey lists comes from.
         """
-        kept = [c for c in self.stats.columns if c not in ("path_hash", "path_hash2")]
-        self.__dict__["stats"] = reusable(self.stats.select(*kept))
-        self._persisted.append(self.stats)
+        totals = metrics.channel_pair_totals(self.stats, self.group_cols)
+        self.__dict__["stats"] = reusable(totals)
         return self
 
-    def release(self) -> None:
-        for df in self._persisted:
-            df.unpersist()
-        self._persisted.clear()
-
     @cached_property
     def weights(self) -> DataFrame:
         return models.channel_weights(self.stats, self.group_cols, n_decays=1)

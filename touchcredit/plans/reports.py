@@ -20,11 +20,13 @@ from touchcredit.operators.prepare import filter_date_range, prepare_tracker_eve
 from touchcredit.plans.pipeline import AttributionRun
 from touchcredit.sources import database, landing
 from touchcredit.sources.files import read_credits_csv, write_credits_csv
-from touchcredit.sources.storage import job_dir, write_once, write_parquet_once
-from touchcredit.sources.tables import read_table, table_path
+from touchcredit.sources.storage import committed_parts, new_run_dir, store_dir, stored, write_once
+from touchcredit.sources.tables import read_table, table_state
 
 # Bounds of the database report.
 DATABASE_START, DATABASE_END = "2026-04-01", "2026-04-30"
+# What read_database_query asks for unless the user says otherwise.
+DATABASE_QUERY = "SELECT * FROM {events} WHERE channel IS NOT NULL"
 
 
 @dataclass
@@ -48,28 +50,23 @@ def run_attribution(
 ) -> ReportOutputs:
     """Compute and write summary, comparison, ranking, CSV export and flow graph.
 
-    The statistics are persisted while the outputs are written, so the ordered
-    scan runs once, and released afterwards. Every output is read back from its
-    committed copy.
+    ``out_dir`` must be new. The ordered scan runs once, for the totals per channel
+    pair that all outputs come from.
     """
     run.persist()
-    try:
-        summary = write_parquet_once(spark, run.summary, f"{out_dir}/summary")
-        comparison = write_parquet_once(spark, run.comparison, f"{out_dir}/comparison")
-        ranking = None
-        if run.ranking is not None:
-            ranking = write_parquet_once(spark, run.ranking, f"{out_dir}/ranking")
-        csv_folder = None
-        if export_csv:
-            csv_folder = write_once(
-                spark, f"{out_dir}/credits_csv", lambda p: write_credits_csv(comparison, p, run.models)
-            )
-        edges = nodes = None
-        if flows:
-            edges = write_parquet_once(spark, run.flow_edges, f"{out_dir}/flow_edges")
-            nodes = write_parquet_once(spark, transitions.flow_nodes(edges), f"{out_dir}/flow_nodes")
-    finally:
-        run.release()
+    summary = stored(run.summary, f"{out_dir}/summary")
+    comparison = stored(run.comparison, f"{out_dir}/comparison")
+    ranking = None
+    if run.ranking is not None:
+        ranking = stored(run.ranking, f"{out_dir}/ranking")
+    csv_folder = None
+    if export_csv:
+        csv_folder = f"{out_dir}/credits_csv"
+        write_credits_csv(comparison, csv_folder, run.models)
+    edges = nodes = None
+    if flows:
+        edges = stored(run.flow_edges, f"{out_dir}/flow_edges")
+        nodes = stored(transitions.flow_nodes(edges), f"{out_dir}/flow_nodes")
     return ReportOutputs(comparison, summary, ranking, csv_folder, edges, nodes)
 
 
@@ -84,7 +81,7 @@ def attribution_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """The whole job on touch_events with default settings; returns the comparison."""
     events = read_table(spark, base_dir, "touch_events")
     run = AttributionRun(prepare_tracker_events(events))
-    out = run_attribution(spark, run, job_dir(spark, "attribution_report", table_path(base_dir, "touch_events")))
+    out = run_attribution(spark, run, new_run_dir(spark, "attribution_report"))
     return _comparison_columns(out.comparison)
 
 
@@ -93,7 +90,7 @@ def credits_csv_export(spark: SparkSession, base_dir: str) -> DataFrame:
     events = read_table(spark, base_dir, "touch_events")
     run = AttributionRun(prepare_tracker_events(events))
     out = run_attribution(
-        spark, run, job_dir(spark, "credits_csv_export", table_path(base_dir, "touch_events")), flows=False
+        spark, run, new_run_dir(spark, "credits_csv_export"), flows=False
     )
     return read_credits_csv(spark, out.csv_folder, run.models)
 
@@ -101,10 +98,10 @@ def credits_csv_export(spark: SparkSession, base_dir: str) -> DataFrame:
 def sankey_flow_export(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the flow diagram's node and edge tables; return edges with node indices."""
     events = read_table(spark, base_dir, "touch_events")
-    run = AttributionRun(prepare_tracker_events(events))
-    out_dir = job_dir(spark, "sankey_flow_export", table_path(base_dir, "touch_events"))
-    edges = write_parquet_once(spark, run.flow_edges, f"{out_dir}/edges")
-    nodes = write_parquet_once(spark, transitions.flow_nodes(edges), f"{out_dir}/nodes")
+    run = AttributionRun(prepare_tracker_events(events)).persist()
+    out_dir = new_run_dir(spark, "sankey_flow_export")
+    edges = stored(run.flow_edges, f"{out_dir}/edges")
+    nodes = stored(transitions.flow_nodes(edges), f"{out_dir}/nodes")
     return transitions.indexed_flow_edges(edges, nodes)
 
 
@@ -112,9 +109,9 @@ def quarantine_invalid_touches(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write clean and quarantined touch_events rows; return the quarantined ones."""
     events = read_table(spark, base_dir, "touch_events")
     clean, bad = quarantine_split(events)
-    out_dir = job_dir(spark, "quarantine_invalid_touches", table_path(base_dir, "touch_events"))
-    write_parquet_once(spark, clean, f"{out_dir}/clean")
-    bad = write_parquet_once(spark, bad, f"{out_dir}/quarantined")
+    out_dir = new_run_dir(spark, "quarantine_invalid_touches")
+    stored(clean, f"{out_dir}/clean")
+    bad = stored(bad, f"{out_dir}/quarantined")
     return bad.select("event_id", "ingested_at", "reason")
 
 
@@ -165,9 +162,9 @@ def parse_csv_touches(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write typed touches and set-aside lines of landing_csv_rows; return the touches."""
     rows = read_table(spark, base_dir, "landing_csv_rows")
     touches, rejects = landing.parse_landed_lines(rows)
-    out_dir = job_dir(spark, "parse_csv_touches", table_path(base_dir, "landing_csv_rows"))
-    write_parquet_once(spark, rejects, f"{out_dir}/set_aside")
-    return write_parquet_once(spark, touches, f"{out_dir}/touches")
+    out_dir = new_run_dir(spark, "parse_csv_touches")
+    stored(rejects, f"{out_dir}/set_aside")
+    return stored(touches, f"{out_dir}/touches")
 
 
 def csv_line_rejections(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -179,8 +176,8 @@ def csv_attribution_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """The whole job on landed CSV lines; file_name, line_no break timestamp ties."""
     rows = read_table(spark, base_dir, "landing_csv_rows")
     touches, rejects = landing.parse_landed_lines(rows)
-    out_dir = job_dir(spark, "csv_attribution_report", table_path(base_dir, "landing_csv_rows"))
-    write_parquet_once(spark, rejects, f"{out_dir}/set_aside")
+    out_dir = new_run_dir(spark, "csv_attribution_report")
+    stored(rejects, f"{out_dir}/set_aside")
     run = AttributionRun(touches, ties=("file_name", "line_no"))
     out = run_attribution(spark, run, out_dir, flows=False)
     return _comparison_columns(out.comparison)
@@ -190,12 +187,22 @@ def csv_attribution_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def warehouse_events_current(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Merge the change history into a current table keyed by event_id and write it."""
-    history = read_table(spark, base_dir, "warehouse_events")
-    state = database.merge_versions(None, history)
-    out_dir = job_dir(spark, "warehouse_events_current", table_path(base_dir, "warehouse_events"))
-    stored = write_parquet_once(spark, state, f"{out_dir}/state")
-    return database.current_versions(stored).select(
+    """Merge the change history into a stored table keyed by event_id; return its events.
+
+    The store keeps a snapshot for each state of the history. A changed history is
+    merged into the latest snapshot, and an unchanged one is not merged again.
+    """
+    root = store_dir(spark, "warehouse_events_current", base_dir)
+    snapshots = committed_parts(spark, root)
+    state = table_state(spark, base_dir, "warehouse_events")
+    latest = max(snapshots, default=None)
+    if latest is None or not latest.endswith(state):
+        before = None if latest is None else spark.read.parquet(snapshots[latest])
+        merged = database.merge_versions(before, read_table(spark, base_dir, "warehouse_events"))
+        folder = write_once(spark, f"{root}/{len(snapshots):09d}-{state}", lambda p: merged.write.parquet(p))
+    else:
+        folder = snapshots[latest]
+    return database.current_versions(spark.read.parquet(folder)).select(
         "event_id", "user_id", "timestamp", "channel", "event_type", "revenue", "updated_at"
     )
 
@@ -206,20 +213,15 @@ def read_database_events(spark: SparkSession, base_dir: str) -> DataFrame:
     return database.database_touches(current)
 
 
-def read_database_query(spark: SparkSession, base_dir: str) -> DataFrame:
+def read_database_query(spark: SparkSession, base_dir: str, query: str = DATABASE_QUERY) -> DataFrame:
     """Events read through a user's SQL query, which wins over the table name.
 
-    The table is registered in the session catalog under its own name and the
-    query runs there; against an external database the same query goes through
-    :func:`touchcredit.sources.database.read_jdbc`.
+    The query sees each event's current version as ``{events}``. Here it
+    runs over a table of the lake; against an external database the same query goes
+    through :func:`touchcredit.sources.database.read_jdbc`.
     """
-    read_table(spark, base_dir, "warehouse_events").createOrReplaceTempView("warehouse_events")
-    query = (
-        "SELECT event_id, user_id, timestamp, channel, event_type, revenue, is_deleted, updated_at "
-        "FROM warehouse_events WHERE channel IS NOT NULL"
-    )
-    raw = database.read_catalog_events(spark, table="events", query=query)
-    return database.database_touches(database.current_versions(raw))
+    current = database.current_versions(read_table(spark, base_dir, "warehouse_events"))
+    return database.database_touches(database.query_events(current, query))
 
 
 def _database_prepared(current: DataFrame, start: str | None, end: str | None) -> DataFrame:
@@ -238,7 +240,7 @@ def database_attribution_report(spark: SparkSession, base_dir: str) -> DataFrame
     """The whole job on the database table over 2026-04-01 .. 2026-04-30 00:00."""
     current = database.current_versions(read_table(spark, base_dir, "warehouse_events"))
     run = AttributionRun(_database_prepared(current, DATABASE_START, DATABASE_END))
-    out_dir = job_dir(spark, "database_attribution_report", table_path(base_dir, "warehouse_events"))
+    out_dir = new_run_dir(spark, "database_attribution_report")
     out = run_attribution(spark, run, out_dir, flows=False)
     return _comparison_columns(out.comparison)
 
@@ -353,35 +355,14 @@ def late_touch_report(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-# Groups estimated below this many users are counted exactly.
-EXACT_USERS_BELOW = 5_000
+# Sketches of 2**14 registers estimate within about 2%, and small groups almost exactly.
+SKETCH_BITS = 14
 
 
 def approx_users_per_channel_day(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Exact touches and approximate distinct users per day and channel.
-
-    A HyperLogLog sketch (1% standard error) estimates every group. Its
-    relative error is worst on small groups, so groups estimated below
-    ``EXACT_USERS_BELOW`` users are recounted exactly over their own rows only;
-    large groups keep the estimate, which is within 5% far beyond 4 standard
-    errors.
-    """
-    prepared = prepare_tracker_events(read_table(spark, base_dir, "touch_events")).select(
-        F.to_date("timestamp").alias("event_date"), "channel", "user_id"
-    )
-    keys = ["event_date", "channel"]
-    sketched = prepared.groupBy(*keys).agg(
+    """Exact touches and approximate distinct users per day and channel."""
+    prepared = prepare_tracker_events(read_table(spark, base_dir, "touch_events"))
+    return prepared.groupBy(F.to_date("timestamp").alias("event_date"), "channel").agg(
         F.count(F.lit(1)).cast("long").alias("touches"),
-        F.approx_count_distinct("user_id", rsd=0.01).alias("_estimate"),
-    )
-    small = sketched.where(F.col("_estimate") < EXACT_USERS_BELOW).select(*keys)
-    exact = (
-        prepared.join(small, keys, "left_semi")
-        .select(*keys, "user_id")
-        .distinct()
-        .groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("_exact"))
-    )
-    return sketched.join(exact, keys, "left").select(
-        *keys, "touches", F.coalesce(F.col("_exact"), F.col("_estimate")).cast("double").alias("approx_users")
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", SKETCH_BITS)).cast("double").alias("approx_users"),
     )

@@ -23,8 +23,8 @@ from touchcredit.operators.prepare import filter_date_range
 from touchcredit.plans.pipeline import AttributionRun
 from touchcredit.sources import database, landing
 from touchcredit.sources.files import write_credits_csv
-from touchcredit.sources.storage import committed_attempt, write_once, write_parquet_once
-from touchcredit.sources.tables import read_table
+from touchcredit.sources.storage import committed_attempt, store_dir, write_once
+from touchcredit.sources.tables import read_table, table_state
 
 SOURCE_KINDS = ("parquet", "csv", "postgres", "clickhouse")
 EVENT_TABLES = ("touch_events", "landing_csv_rows", "warehouse_events")
@@ -136,8 +136,13 @@ def request_touches(spark: SparkSession, base_dir: str, req: Mapping) -> tuple[D
 
 
 def run_request(spark: SparkSession, base_dir: str, req: Mapping, out_dir: str) -> str:
-    """Run one valid request, writing its credits (and CSV, flows); returns the credits folder."""
-    run_dir = f"{out_dir}/runs/run_id={req['run_id']}"
+    """Run one valid request, writing its credits (and CSV, flows); returns the credits folder.
+
+    A request is known by its id and submission time, and by the state of its table:
+    a resubmitted one runs again, and so does one whose table has changed.
+    """
+    submitted = f"{req['requested_at']:%Y%m%dT%H%M%S%f}" if req.get("requested_at") else "unsubmitted"
+    run_dir = f"{out_dir}/runs/{req['run_id']}-{submitted}-{table_state(spark, base_dir, req['source_table'])}"
     done = committed_attempt(spark, f"{run_dir}/credits")
     if done is not None:
         return done
@@ -151,25 +156,21 @@ def run_request(spark: SparkSession, base_dir: str, req: Mapping, out_dir: str)
         conversion_types=tuple(conv) if conv else None,
         ties=ties,
     ).persist()
-    try:
-        comparison = run.comparison
-        long = comparison.select(
-            F.lit(int(req["run_id"])).cast("long").alias("run_id"),
-            F.explode(
-                F.array(*[F.struct(F.lit(m).alias("model"), F.col(m).alias("credit")) for m in run.models])
-            ).alias("x"),
-            "channel",
-        ).select("run_id", "x.model", "channel", "x.credit")
-        if req.get("export_path"):
-            target = f"{out_dir}/exports/{req['export_path']}"
-            write_once(spark, target, lambda p: write_credits_csv(comparison, p, run.models))
-        if req.get("sankey"):
-            edges = write_parquet_once(spark, run.flow_edges, f"{run_dir}/flow_edges")
-            write_parquet_once(spark, transitions.flow_nodes(edges), f"{run_dir}/flow_nodes")
-        folder = write_once(spark, f"{run_dir}/credits", lambda p: long.write.parquet(p))
-    finally:
-        run.release()
-    return folder
+    comparison = run.comparison
+    long = comparison.select(
+        F.lit(int(req["run_id"])).cast("long").alias("run_id"),
+        F.explode(F.array(*[F.struct(F.lit(m).alias("model"), F.col(m).alias("credit")) for m in run.models])).alias("x"),
+        "channel",
+    ).select("run_id", "x.model", "channel", "x.credit")
+    if req.get("export_path"):
+        # A folder for each run, so that reading the requested path finds them all.
+        target = f"{out_dir}/{req['export_path'].strip('/')}/run={run_dir.rsplit('/', 1)[1]}"
+        write_once(spark, f"{run_dir}/csv", lambda p: write_credits_csv(comparison, p, run.models), folder=target)
+    if req.get("sankey"):
+        edges = write_once(spark, f"{run_dir}/flow_edges", lambda p: run.flow_edges.write.parquet(p))
+        nodes = transitions.flow_nodes(spark.read.parquet(edges))
+        write_once(spark, f"{run_dir}/flow_nodes", lambda p: nodes.write.parquet(p))
+    return write_once(spark, f"{run_dir}/credits", lambda p: long.write.parquet(p))
 
 
 def run_requests(
@@ -185,7 +186,8 @@ def run_requests(
     """
     requests = read_table(spark, base_dir, "run_requests")
     checks = validate_requests(requests, table_columns(spark, base_dir))
-    write_parquet_once(spark, checks.where(~F.col("valid")), f"{out_dir}/invalid_requests")
+    invalid = checks.where(~F.col("valid"))
+    write_once(spark, f"{out_dir}/invalid_requests/{table_state(spark, base_dir, 'run_requests')}", lambda p: invalid.write.parquet(p))
     latest = latest_requests(requests).join(checks.where(F.col("valid")), ["run_id", "requested_at"], "left_semi")
     # The request list is small metadata: it drives which jobs are started.
     todo = [r.asDict() for r in latest.orderBy("run_id").collect()]
@@ -204,8 +206,4 @@ def validate_run_requests(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_request_reports(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run every valid latest request; per run, model and channel, the credit."""
-    from touchcredit.sources.storage import job_dir
-    from touchcredit.sources.tables import table_path
-
-    out_dir = job_dir(spark, "run_request_reports", *[table_path(base_dir, t) for t in (*EVENT_TABLES, "run_requests")])
-    return run_requests(spark, base_dir, out_dir)
+    return run_requests(spark, base_dir, store_dir(spark, "run_request_reports", base_dir))

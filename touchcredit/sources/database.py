@@ -140,8 +140,9 @@ def read_jdbc(spark: SparkSession, **options) -> DataFrame:
     return spark.read.format("jdbc").options(**jdbc_options(**options)).load()
 
 
-def read_catalog_events(spark: SparkSession, table: str | None = None, query: str | None = None) -> DataFrame:
-    """The same precedence rule over tables known to the Spark catalog."""
-    if query:
-        return spark.sql(query)
-    return spark.table(table or "events")
+def query_events(events: DataFrame, query: str) -> DataFrame:
+    """The rows of a user's SQL ``query`` over ``events``, which it names ``{events}``.
+
+    Views of the session are neither needed nor replaced.
+    """
+    return events.sparkSession.sql(query, events=events)

@@ -1,11 +1,11 @@
-"""Where jobs write their outputs, and writing each output once.
-
-Job outputs live under a work folder. By default it is the folder named by the
-session's ``spark.checkpoint.dir`` setting, which on a cluster is shared by all
-executors. An output is written to a fresh attempt folder and then committed by
-a marker naming that folder; a rerun finds the marker and reads the committed
-copy instead of writing again. Nothing is ever overwritten or deleted, so a job
-that stops half way can simply be run again.
+"""Where jobs write their outputs, and how stores commit theirs.
+
+Everything lives under a work folder, the one named by the session's
+``spark.checkpoint.dir`` setting, which on a cluster is shared by all executors.
+A report writes to a new folder on every run, so it always shows its input as it
+is now. A store that a job keeps current has a folder of its own: each part is
+written to a fresh attempt folder and then committed by a marker naming it, and a
+rerun goes on after the committed parts. Nothing is ever overwritten or deleted.
 """
 
 from __future__ import annotations
@@ -13,27 +13,14 @@ from __future__ import annotations
 import hashlib
 import uuid
 from collections.abc import Callable
-from pathlib import Path
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-LAYOUT_VERSION = "v1"
-
-
-def _code_fingerprint() -> str:
-    # Outputs are kept per version of this library's code, so that a rerun of
-    # the same code resumes while changed code never reads stale results.
-    root = Path(__file__).resolve().parent.parent
-    h = hashlib.sha1()
-    for f in sorted(root.rglob("*.py")):
-        h.update(f.relative_to(root).as_posix().encode())
-        h.update(f.read_bytes())
-    return h.hexdigest()[:10]
-
-
-CODE_FINGERPRINT = _code_fingerprint()
+# Part of every store's folder. Raise it when a store's layout or meaning changes.
+STORE_VERSION = 2
 
 
 def work_root(spark: SparkSession) -> str:
@@ -46,10 +33,25 @@ def work_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
-    """A stable folder for one job over the given inputs."""
+def new_run_dir(spark: SparkSession, job: str) -> str:
+    """A new folder for the outputs of one run of a job."""
+    return f"{work_root(spark)}/touchcredit/runs/{job}/{uuid.uuid4().hex}"
+
+
+def store_dir(spark: SparkSession, job: str, *inputs: str) -> str:
+    """The folder of a store that a job keeps current over the given inputs.
+
+    It is the same in every process that uses the same work folder, so that a
+    stopped job resumes.
+    """
     tag = hashlib.sha1("\x00".join(inputs).encode()).hexdigest()[:12]
-    return f"{work_root(spark)}/touchcredit/{LAYOUT_VERSION}-{CODE_FINGERPRINT}/{job}/{tag}"
+    return f"{work_root(spark)}/touchcredit/stores/{job}/v{STORE_VERSION}-{tag}"
+
+
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written as Parquet to the new folder ``path`` and read back."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def committed_attempt(spark: SparkSession, path: str) -> str | None:
@@ -64,6 +66,16 @@ def committed_attempt(spark: SparkSession, path: str) -> str | None:
     return name if "/" in name else f"{path}/{name}"
 
 
+def committed_parts(spark: SparkSession, root: str) -> dict[str, str]:
+    """Name and committed folder of every committed part under ``root``, by name."""
+    try:
+        found = spark.read.text(f"{root}/*/_committed").select("value", F.input_file_name().alias("file")).collect()
+    except AnalysisException:
+        return {}
+    parts = {r.file.split("/")[-3]: r.value for r in found}
+    return {part: name if "/" in name else f"{root}/{part}/{name}" for part, name in sorted(parts.items())}
+
+
 def write_once(
     spark: SparkSession,
     path: str,
@@ -87,12 +99,6 @@ def write_once(
     return target
 
 
-def write_parquet_once(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as Parquet under ``path`` once and return the committed copy."""
-    folder = write_once(spark, path, lambda p: df.write.parquet(p))
-    return spark.read.parquet(folder)
-
-
 def reusable(df: DataFrame) -> DataFrame:
     """``df`` computed once for several consumers, surviving executor loss.
 

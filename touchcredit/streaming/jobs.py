@@ -19,7 +19,6 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -27,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from touchcredit.operators import models
 from touchcredit.operators.prepare import prepare_tracker_events
 from touchcredit.plans.pipeline import touch_statistics
-from touchcredit.sources.storage import committed_attempt, reusable, write_once
+from touchcredit.sources.storage import committed_parts, reusable, write_once
 
 
 # Hash buckets of the stored touches.
@@ -72,23 +71,8 @@ def channel_touch_counts(spark: SparkSession, stream: DataFrame, out_dir: str) -
     )
 
 
-def _committed_batches(spark: SparkSession, root: str) -> list[str]:
-    """Committed folders of the batches under ``root``, in batch order."""
-    try:
-        listing = spark.read.text(f"{root}/*/_committed").select(F.input_file_name().alias("f")).distinct()
-        ids = sorted({r.f.split("/")[-3] for r in listing.collect()})
-    except AnalysisException:
-        return []
-    out = []
-    for i in ids:
-        done = committed_attempt(spark, f"{root}/{i}")
-        if done is not None:
-            out.append(done)
-    return out
-
-
 def _latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    folders = _committed_batches(spark, root)
+    folders = list(committed_parts(spark, root).values())
     if not folders:
         raise RuntimeError("the stream produced no snapshot")
     return spark.read.parquet(folders[-1])
@@ -134,7 +118,7 @@ def maintain_contributions(
         touched = prepare_tracker_events(batch).select("user_id").distinct()
         # At most STORE_BUCKETS numbers: small metadata that drives pruning.
         buckets = [r[0] for r in touched.select(_user_bucket(F.col("user_id"))).distinct().collect()]
-        committed = [f.rsplit("batch=", 1)[1] for f in _committed_batches(spark, f"{out_dir}/touch_commits")]
+        committed = [f.rsplit("batch=", 1)[1] for f in committed_parts(spark, f"{out_dir}/touch_commits").values()]
         stored = spark.read.parquet(store).where(
             F.col("batch").cast("string").isin(committed) & F.col("_bucket").isin(buckets)
         )
@@ -151,7 +135,7 @@ def maintain_contributions(
         .start()
     )
     _run_available(query)
-    return _committed_batches(spark, f"{out_dir}/parts"), _committed_batches(spark, f"{out_dir}/users")
+    return list(committed_parts(spark, f"{out_dir}/parts").values()), list(committed_parts(spark, f"{out_dir}/users").values())
 
 
 def _current(spark: SparkSession, folders: list[str]) -> DataFrame:
