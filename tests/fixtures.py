@@ -44,23 +44,45 @@ def edge_touches(spark: SparkSession) -> DataFrame:
     return clean_touches(spark.createDataFrame(EDGE_ROWS, TOUCH_SCHEMA))
 
 
-# A sample of 100 users' journeys as path counts: each letter is a channel's
-# initial (direct, email, facebook_ads, google_ads, organic, telegram,
-# yandex_direct), each journey worth 99.51 on its last touch.
-SAMPLE_PATHS = (
-    "OO:14 GG:8 TT:8 EFF:6 FDD:6 GEE:6 FF:5 YY:5 YDD:4 YGG:4 FEE:3 YTT:3 "
-    "EE:2 ODD:2 TDD:2 TGG:2 TOO:2 EDD:1 EEDD:1 EGG:1 EOO:1 FEOF:1 FOO:1 GDD:1 "
-    "GEFF:1 GFDD:1 GFE:1 GFYY:1 GODD:1 GOO:1 GYY:1 OYY:1 TEGG:1 TGOO:1 YEGG:1"
-)
-SAMPLE_CHANNELS = {
-    "D": "direct",
-    "E": "email",
-    "F": "facebook_ads",
-    "G": "google_ads",
-    "O": "organic",
-    "T": "telegram",
-    "Y": "yandex_direct",
-}
+# Journeys of 100 sample users: how many take each path of channels. Every journey
+# earns 99.51 on its last touch.
+SAMPLE_PATHS = [
+    (14, "organic", "organic"),
+    (8, "google_ads", "google_ads"),
+    (8, "telegram", "telegram"),
+    (6, "email", "facebook_ads", "facebook_ads"),
+    (6, "facebook_ads", "direct", "direct"),
+    (6, "google_ads", "email", "email"),
+    (5, "facebook_ads", "facebook_ads"),
+    (5, "yandex_direct", "yandex_direct"),
+    (4, "yandex_direct", "direct", "direct"),
+    (4, "yandex_direct", "google_ads", "google_ads"),
+    (3, "facebook_ads", "email", "email"),
+    (3, "yandex_direct", "telegram", "telegram"),
+    (2, "email", "email"),
+    (2, "organic", "direct", "direct"),
+    (2, "telegram", "direct", "direct"),
+    (2, "telegram", "google_ads", "google_ads"),
+    (2, "telegram", "organic", "organic"),
+    (1, "email", "direct", "direct"),
+    (1, "email", "email", "direct", "direct"),
+    (1, "email", "google_ads", "google_ads"),
+    (1, "email", "organic", "organic"),
+    (1, "facebook_ads", "email", "organic", "facebook_ads"),
+    (1, "facebook_ads", "organic", "organic"),
+    (1, "google_ads", "direct", "direct"),
+    (1, "google_ads", "email", "facebook_ads", "facebook_ads"),
+    (1, "google_ads", "facebook_ads", "direct", "direct"),
+    (1, "google_ads", "facebook_ads", "email"),
+    (1, "google_ads", "facebook_ads", "yandex_direct", "yandex_direct"),
+    (1, "google_ads", "organic", "direct", "direct"),
+    (1, "google_ads", "organic", "organic"),
+    (1, "google_ads", "yandex_direct", "yandex_direct"),
+    (1, "organic", "yandex_direct", "yandex_direct"),
+    (1, "telegram", "email", "google_ads", "google_ads"),
+    (1, "telegram", "google_ads", "organic", "organic"),
+    (1, "yandex_direct", "email", "google_ads", "google_ads"),
+]
 # Known credits of that sample to the cent, per channel:
 # last_click, linear, time_decay, markov.
 SAMPLE_CREDITS = {
@@ -79,11 +101,10 @@ def sample_touches(spark: SparkSession) -> DataFrame:
     user = 0
     seq = 0
     base = dt.datetime(2026, 7, 20)
-    for item in SAMPLE_PATHS.split():
-        path, count = item.split(":")
-        for _ in range(int(count)):
+    for count, *path in SAMPLE_PATHS:
+        for _ in range(count):
             user += 1
-            for i, letter in enumerate(path):
+            for i, channel in enumerate(path):
                 seq += 1
                 last = i == len(path) - 1
                 rows.append(
@@ -91,7 +112,7 @@ def sample_touches(spark: SparkSession) -> DataFrame:
                         f"user_{user:03d}",
                         base + dt.timedelta(hours=user, minutes=i),
                         seq,
-                        SAMPLE_CHANNELS[letter],
+                        channel,
                         "purchase" if last else "click",
                         99.51 if last else 0.0,
                     )

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from compare import duck, rows_equal
-from touchcredit.plans import jobs, reports, runs
+from touchcredit.plans import jobs, reports, runs, touch_views
 from touchcredit.plans.reference_sql import reference_sql
 
 JOBS = {
@@ -62,6 +62,10 @@ JOBS = {
     "touch_quality_report": reports.touch_quality_report,
     "channel_label_variants": reports.channel_label_variants,
     "late_touch_report": reports.late_touch_report,
+    "deduplicated_touch_events": touch_views.deduplicated_touch_events,
+    "conversion_lag": touch_views.conversion_lag,
+    "channel_first_touch_credits": touch_views.channel_first_touch_credits,
+    "touch_credits": touch_views.touch_credits,
 }
 SQL = reference_sql()
 DATASETS = ("sf0.001", "odd")

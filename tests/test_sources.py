@@ -256,3 +256,30 @@ def test_database_query_sees_current_versions_only(spark, data_dir):
     current = reports.read_database_events(spark, path)
     assert asked.exceptAll(current).count() == 0
     assert asked.count() == current.where("channel is not null").count()
+
+
+def test_database_report_reads_in_ranges(spark, data_dir, monkeypatch):
+    events = spark.read.parquet(os.path.join(data_dir, "sf0.001", "warehouse_events.parquet")).where("updated_at is not null")
+    asked = []
+
+    def read(spark, **options):
+        asked.append(database.jdbc_options(**options))
+        if "min(event_id)" in (options.get("query") or ""):
+            return events.selectExpr("min(event_id)", "max(event_id)", "count(*)")
+        return events
+
+    monkeypatch.setattr(database, "read_jdbc", read)
+    out = reports.database_connection_report(
+        spark, f"{work_root(spark)}/database-test/{uuid.uuid4().hex}", database.clickhouse_url("h"), query="SELECT * FROM log", model="linear",
+        start_date="2026-04-01", **database.CLICKHOUSE_LOGIN,
+    )
+    assert out.comparison.count() > 0 and out.summary.first().total_users > 0
+    assert asked[0]["dbtable"].startswith("(SELECT min(event_id)") and "(SELECT * FROM log)" in asked[0]["dbtable"]
+    assert asked[1]["dbtable"] == "(SELECT * FROM log) AS user_query" and asked[1]["partitionColumn"] == "event_id"
+    assert all((a["user"], a["password"]) == ("default", "") for a in asked)
+
+
+def test_csv_report_names_a_missing_column(spark, tmp_path):
+    (tmp_path / "events.csv").write_text("who,when\nu,2026-04-01 10:00:00\n")
+    with pytest.raises(ValueError, match="source"):
+        reports.csv_file_report(spark, str(tmp_path), f"{tmp_path}/out", "who", "when", "source", "what", "worth")

@@ -8,9 +8,9 @@ when they sort after it. A user who never converts has one journey of all their
 touches with revenue 0.0.
 
 The journey of a conversion is a prefix of its user's ordered touches, whose
-length the statistics scan already knows. The lists are assembled with an
-equi-join of journey ends to blocks of positions: each end meets only the blocks
-it covers, so the work is proportional to the output. A heavy user's blocks are
+length the statistics scan already knows. A user's touches are first collected
+into blocks of ``block_rows`` channels; each journey end then joins the blocks it
+covers, so the join makes one row per block and not one per touch. A heavy user's blocks are
 split across tasks by adaptive skew-join handling.
 """
 
@@ -41,26 +41,25 @@ def journey_end_rows(stats: DataFrame) -> DataFrame:
 
 def assemble_journeys(stats: DataFrame, ends: DataFrame, block_rows: int = JOURNEY_BLOCK_ROWS) -> DataFrame:
     """Channel lists of the given journey ends (see :func:`journey_end_rows`)."""
-    touch_side = stats.select(
-        "user_id",
-        "position",
-        "channel",
-        F.floor((F.col("position") - 1) / F.lit(block_rows)).cast("long").alias("_blk"),
-    )
+    block = F.floor((F.col("position") - 1) / F.lit(block_rows)).cast("long").alias("_blk")
+    in_order = F.array_sort(F.collect_list(F.struct("position", "channel")))
+    blocks = stats.groupBy("user_id", block).agg(F.transform(in_order, lambda x: x["channel"]).alias("_channels"))
     ends = ends.withColumn(
         "_blk",
         F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("_n") - 1) / F.lit(block_rows)).cast("long"))),
     )
-    pieces = ends.join(touch_side, ["user_id", "_blk"]).where(F.col("position") <= F.col("_n"))
+    # The last block of a journey is cut where the journey ends.
+    taken = F.slice("_channels", F.lit(1), F.least(F.lit(block_rows), F.col("_n") - F.col("_blk") * block_rows).cast("int"))
+    pieces = ends.join(blocks, ["user_id", "_blk"]).withColumn("_piece", F.struct(F.col("_blk"), taken.alias("channels")))
     extra = [c for c in ends.columns if c not in ("user_id", "_end_key", "has_conversion", "_blk", "_n", "total_revenue")]
     grouped = pieces.groupBy("user_id", "_end_key", "has_conversion").agg(
         F.first("total_revenue").alias("total_revenue"),
         *[F.first(c).alias(c) for c in extra],
-        F.array_sort(F.collect_list(F.struct("position", "channel"))).alias("_items"),
+        F.array_sort(F.collect_list("_piece")).alias("_pieces"),
     )
     return grouped.select(
         "user_id",
-        F.transform("_items", lambda x: x["channel"]).alias("journey"),
+        F.flatten(F.transform("_pieces", lambda x: x["channels"])).alias("journey"),
         "total_revenue",
         "has_conversion",
         *extra,

@@ -460,6 +460,50 @@ STREAM_COUNTS_SQL = _with(PREPARED) + """SELECT CAST(ts AS DATE) AS event_date,
 FROM t GROUP BY ALL"""
 
 
+DEDUPLICATED_SQL = """SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY ingested_at) AS rn FROM touch_events
+) WHERE rn = 1"""
+
+CONVERSION_LAG_SQL = _with(
+    PREPARED,
+    """f AS (
+    SELECT user_id, min(ts) AS first_ts, arg_min(channel, ROW(ts, seq, channel)) AS first_channel FROM t GROUP BY user_id
+)""",
+) + """SELECT first_channel, date_diff('microsecond', first_ts, ts) // 86400000000 AS lag_days,
+       count(*) AS conversions, sum(revenue) AS revenue
+FROM t JOIN f USING (user_id) WHERE revenue > 0 GROUP BY ALL"""
+
+FIRST_TOUCH_SQL = _with(PREPARED, JOURNEYS) + """SELECT channel, r * a / n AS first_touch, r * b / n AS last_click, r * (a - b) / n AS delta
+FROM (
+    SELECT channel, sum(a) AS a, sum(b) AS b FROM (
+        SELECT journey[1] AS channel, 1 AS a, 0 AS b FROM J UNION ALL SELECT journey[-1], 0, 1 FROM J
+    ) GROUP BY channel
+), (SELECT count(*) AS n, sum(total_revenue) AS r FROM J)"""
+
+TOUCH_CREDITS_SQL = _with(
+    PREPARED,
+    """js AS (
+    SELECT row_number() OVER () AS j, user_id, ts FROM t WHERE revenue > 0
+    UNION ALL
+    SELECT -row_number() OVER (), user_id, max(ts) FROM t GROUP BY user_id HAVING count(*) FILTER (revenue > 0) = 0
+),
+el AS (
+    SELECT j, x.seq, x.user_id, x.ts, x.channel, count(*) OVER (PARTITION BY j) AS n,
+           row_number() OVER (PARTITION BY j ORDER BY x.ts, x.seq, x.channel) AS i
+    FROM js JOIN t x ON x.user_id = js.user_id AND x.ts <= js.ts
+),
+cr AS (
+    SELECT seq, user_id, ts, channel, count(DISTINCT j) AS journeys, sum((i = n)::INT) AS lc, sum(1.0 / n) AS lin,
+           sum(pow(0.5, n - i) / ((1 - pow(0.5, n)) / 0.5)) AS td
+    FROM el GROUP BY ALL
+),
+rows AS (SELECT seq, user_id, ts, channel, count(*) AS touches FROM t GROUP BY ALL)""",
+) + """SELECT rows.seq, rows.user_id, rows.ts, rows.channel, touches, COALESCE(journeys, 0) AS journeys,
+       COALESCE(lc, 0) * r / n AS last_click, COALESCE(lin, 0) * r / n AS linear, COALESCE(td, 0) * r / n AS time_decay
+FROM rows LEFT JOIN cr USING (seq, user_id, ts, channel),
+     (SELECT (SELECT count(*) FROM js) AS n, COALESCE((SELECT sum(revenue) FROM t WHERE revenue > 0), 0) AS r)"""
+
+
 def reference_sql() -> dict[str, str]:
     """Query name to reference SQL."""
     return {
@@ -516,6 +560,10 @@ def reference_sql() -> dict[str, str]:
         "touch_quality_report": QUALITY_SQL,
         "channel_label_variants": LABEL_VARIANTS_SQL,
         "late_touch_report": LATE_TOUCH_SQL,
+        "deduplicated_touch_events": DEDUPLICATED_SQL,
+        "conversion_lag": CONVERSION_LAG_SQL,
+        "channel_first_touch_credits": FIRST_TOUCH_SQL,
+        "touch_credits": TOUCH_CREDITS_SQL,
         # Incremental and streaming jobs end with the batch results.
         "journeys_incremental_merge": JOURNEYS_SQL,
         "streaming_attribution_report": COMPARISON_SQL,

@@ -14,12 +14,19 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from touchcredit.functions.cleaning import channel_label, strip_unicode_space
+from touchcredit.functions.cleaning import channel_label, lenient_number, strip_unicode_space
 from touchcredit.operators import models, transitions
-from touchcredit.operators.prepare import filter_date_range, prepare_tracker_events, quarantine_split
+from touchcredit.operators.prepare import (
+    ROLES,
+    clean_touches,
+    filter_date_range,
+    map_columns,
+    prepare_tracker_events,
+    quarantine_split,
+)
 from touchcredit.plans.pipeline import AttributionRun
 from touchcredit.sources import database, landing
-from touchcredit.sources.files import read_credits_csv, write_credits_csv
+from touchcredit.sources.files import prepare_csv_events, read_credits_csv, read_events_csv, write_credits_csv
 from touchcredit.sources.storage import committed_parts, new_run_dir, store_dir, stored, write_once
 from touchcredit.sources.tables import read_table, table_state
 
@@ -183,6 +190,32 @@ def csv_attribution_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return _comparison_columns(out.comparison)
 
 
+def csv_file_report(
+    spark: SparkSession,
+    path: str,
+    out_dir: str,
+    user_col: str,
+    timestamp_col: str,
+    channel_col: str,
+    event_col: str,
+    revenue_col: str,
+    seq_col: str | None = None,
+    model: str = "both",
+    decay: float = 0.5,
+    start_date: str | None = None,
+    end_date: str | None = None,
+) -> ReportOutputs:
+    """The whole job on CSV files with a header line, written to the new folder ``out_dir``.
+
+    Fails with an error that names the first column the files lack.
+    """
+    raw = read_events_csv(spark, path)
+    touches = prepare_csv_events(raw, user_col, timestamp_col, channel_col, event_col, revenue_col, seq_col)
+    touches = filter_date_range(touches, "timestamp", start_date, end_date)
+    run = AttributionRun(touches, model_choice=model, decay=decay, ties=("seq",) if seq_col else ())
+    return run_attribution(spark, run, out_dir)
+
+
 # ------------------------------------------------------------- database table
 
 
@@ -245,6 +278,35 @@ def database_attribution_report(spark: SparkSession, base_dir: str) -> DataFrame
     return _comparison_columns(out.comparison)
 
 
+def database_connection_report(
+    spark: SparkSession,
+    out_dir: str,
+    url: str,
+    table: str | None = None,
+    query: str | None = None,
+    partition_column: str = "event_id",
+    columns: dict[str, str] | None = None,
+    model: str = "both",
+    decay: float = 0.5,
+    start_date: str | None = None,
+    end_date: str | None = None,
+    **connection: str,
+) -> ReportOutputs:
+    """The whole job on events in a database, written to the new folder ``out_dir``.
+
+    ``query`` wins over ``table``; without either the table ``events`` is read.
+    ``columns`` names the source columns of roles that are called otherwise there, and
+    ``connection`` holds user and password. The read is split by ``partition_column``,
+    which also orders touches of one moment.
+    """
+    raw = database.read_jdbc_split(spark, url, partition_column, table=table, query=query, **connection)
+    names = {role: role for role in ROLES} | (columns or {})
+    mapped = map_columns(raw, *(names[role] for role in ROLES), seq_col=partition_column)
+    touches = clean_touches(mapped.withColumn("revenue", lenient_number("revenue")))
+    touches = filter_date_range(touches.withColumn("user_id", F.col("user_id").cast("string")), "timestamp", start_date, end_date)
+    return run_attribution(spark, AttributionRun(touches, model_choice=model, decay=decay), out_dir)
+
+
 def combined_source_touches(spark: SparkSession, base_dir: str) -> DataFrame:
     """Prepared touches of all three sources, tagged with their source."""
     tracker = prepare_tracker_events(read_table(spark, base_dir, "touch_events")).select(

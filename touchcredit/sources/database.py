@@ -91,6 +91,10 @@ def postgres_url(host: str, database: str, port: int = 5432) -> str:
     return f"jdbc:postgresql://{host}:{port}/{database}"
 
 
+# What a new ClickHouse server accepts.
+CLICKHOUSE_LOGIN = {"user": "default", "password": ""}
+
+
 def clickhouse_url(host: str, port: int = 8123, database: str = "default") -> str:
     return f"jdbc:clickhouse://{host}:{port}/{database}"
 
@@ -140,6 +144,37 @@ def read_jdbc(spark: SparkSession, **options) -> DataFrame:
     return spark.read.format("jdbc").options(**jdbc_options(**options)).load()
 
 
+def read_jdbc_split(
+    spark: SparkSession,
+    url: str,
+    partition_column: str,
+    table: str | None = None,
+    query: str | None = None,
+    rows_per_partition: int = 1_000_000,
+    **options,
+) -> DataFrame:
+    """A table or query read in ranges of ``partition_column``, which must be a number.
+
+    The database is first asked for the column's bounds and the number of rows.
+    """
+    source = jdbc_options(url, table=table, query=query)["dbtable"]
+    bounds = f"SELECT min({partition_column}) AS low, max({partition_column}) AS high, count(*) AS n FROM {source}"
+    low, high, n = read_jdbc(spark, url=url, query=bounds, **options).first()
+    if low is None:
+        return read_jdbc(spark, url=url, table=table, query=query, **options)
+    return read_jdbc(
+        spark,
+        url=url,
+        table=table,
+        query=query,
+        partition_column=partition_column,
+        lower_bound=int(low),
+        upper_bound=int(high) + 1,
+        num_partitions=max(1, -(-int(n) // rows_per_partition)),
+        **options,
+    )
+
+
 def query_events(events: DataFrame, query: str) -> DataFrame:
     """The rows of a user's SQL ``query`` over ``events``, which it names ``{events}``.
 
