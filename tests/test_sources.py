@@ -190,10 +190,6 @@ def test_csv_source_round_trip_gives_the_parquet_report(spark, data_dir):
     )
     a = {r.channel: tuple(r)[1:] for r in AttributionRun(prepare_tracker_events(events)).comparison.collect()}
     b = {r.channel: tuple(r)[1:] for r in AttributionRun(csv_touches).comparison.collect()}
-    # CSV cannot tell an empty label from a missing one, so both become "(unknown)".
-    a.pop("", None)
-    a.pop("(unknown)", None)
-    b.pop("(unknown)", None)
     assert a.keys() == b.keys()
     for k in a:
         assert b[k] == pytest.approx(a[k], rel=1e-9, abs=1e-9)
