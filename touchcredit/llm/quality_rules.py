@@ -67,7 +67,7 @@ def with_statistics(docs: DataFrame) -> DataFrame:
         return F.struct(
             F.size(tokens).cast("long").alias("n_words"),
             F.length(F.array_join(tokens, "")).cast("long").alias("word_chars"),
-            F.size(F.array_distinct(tokens)).cast("long").alias("n_distinct_words"),
+            F.size(F.filter(tokens, lambda w, i: w == F.get(tokens, i - 1))).cast("long").alias("n_echoed_words"),
             repeated_words(tokens).cast("long").alias("n_repeat_words"),
         )
 
@@ -99,7 +99,7 @@ def features(stats: Column) -> dict[str, Column]:
     n_words, chars = F.greatest(stats["n_words"], F.lit(1)), F.greatest(stats["word_chars"], F.lit(1))
     return {
         "repeated_share": stats["n_repeat_words"] / n_words,
-        "distinct_share": stats["n_distinct_words"] / n_words,
+        "echoed_share": stats["n_echoed_words"] / n_words,
         "symbols_per_word": stats["n_symbols"] / n_words,
         "exclamations_per_word": stats["n_exclamations"] / n_words,
         "capital_share": stats["n_capitals"] / chars,
@@ -162,7 +162,9 @@ def learn_rules(labelled: DataFrame) -> list[Rule]:
     values = {n: F.col(n) for n in names}
     grid = [k / CUTS for k in range(CUTS + 1)]
     found = labelled.agg(*(F.percentile_approx(F.when(F.col("bad") == b, F.col(n)), grid, 10_000).alias(f"{n}{b}") for n in names for b in (0, 1))).first()
-    cuts = {n: sorted({x for b in (0, 1) for x in found[f"{n}{b}"] or []}) for n in names}
+    # Cuts lie midway between values, to leave room on both sides.
+    seen = {n: sorted({x for b in (0, 1) for x in found[f"{n}{b}"] or []}) for n in names}
+    cuts = {n: [(a + b) / 2 for a, b in zip(x, x[1:], strict=False)] for n, x in seen.items()}
     rules: list[Rule] = []
     left = labelled
     while len(rules) < MAX_RULES:
