@@ -2,11 +2,11 @@ import zlib
 
 from rows import no_documents, odd_documents
 
-from touchcredit.llm.language import document_languages, gram_hashes, identify, language_profiles
+from touchcredit.llm.language import document_languages, gram_hashes, identify, language_profiles, letter_codes
 
 
 def test_grams_are_those_of_padded_words():
-    hashes, of = gram_hashes(["ab c", "", "c!ab"])
+    hashes, of = gram_hashes(["ab c", "", "c!ab"], letter_codes())
     first, last = sorted(hashes[of == 0]), sorted(hashes[of == 2])
     # a b c, _a ab b_ _c c_, _ab ab_ _c_
     assert len(first) == 11 and len(set(first)) == 11

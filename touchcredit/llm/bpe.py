@@ -172,16 +172,16 @@ def tokenized(docs: DataFrame, tokenizer_path: str | None = None, with_text: boo
     """
     path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     with open(path, encoding="utf-8") as f:
-        tables = docs.sparkSession.sparkContext.broadcast(BytePairs(f.read()))
+        tables = BytePairs(f.read())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, end in _slices(batch["text"]):
                 part = batch.slice(start, end - start)
-                ids = tables.value.encode([t or "" for t in part["text"].to_pylist()])
+                ids = tables.encode([t or "" for t in part["text"].to_pylist()])
                 columns = {"doc_id": part["doc_id"], "ids": ids}
                 if with_text:
-                    columns["decoded"] = tables.value.decode(ids)
+                    columns["decoded"] = tables.decode(ids)
                 yield pa.RecordBatch.from_pydict(columns)
 
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids array<int>" + ", decoded string" * with_text

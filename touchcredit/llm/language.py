@@ -8,7 +8,6 @@ lower-cased words, with word ends as letters, known by a hash of 20 bits.
 
 from __future__ import annotations
 
-import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,7 +28,6 @@ SLICE_CHARS = 1_000_000
 UNKNOWN = "und"
 
 
-@functools.cache
 def letter_codes() -> np.ndarray:
     """For every code point, a letter's own number, or 0 for what parts words."""
     points = np.arange(0x110000, dtype=np.uint32)
@@ -37,14 +35,14 @@ def letter_codes() -> np.ndarray:
     return np.where(is_letter, points + 1, 0).astype(np.uint32)
 
 
-def gram_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The n-grams of all texts, and of which text each is."""
+def gram_hashes(texts: list[str], codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams of all texts, and of which text each is; ``codes`` from ``letter_codes``."""
     joined = "\n".join([*texts, ""])
     lowered = joined.lower()
     if len(lowered) != len(joined):  # a few capitals become two characters
         texts = [t.lower() for t in texts]
         lowered = "\n".join([*texts, ""])
-    letters = letter_codes()[np.frombuffer(lowered.encode("utf-32-le", "surrogatepass"), np.uint32)]
+    letters = codes[np.frombuffer(lowered.encode("utf-32-le", "surrogatepass"), np.uint32)]
     of = np.repeat(np.arange(len(texts), dtype=np.int32), [len(t) + 1 for t in texts])
     stay = letters != 0
     stay[1:] |= letters[:-1] != 0  # one gap after each word
@@ -77,12 +75,13 @@ def language_profiles(labelled: DataFrame) -> dict[str, list[int]]:
     Every text counts. Tasks count their own texts first; the driver gets at most
     PROFILE hashes for each of MAX_LANGUAGES languages. Ties go to the smaller hash.
     """
+    codes = letter_codes()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in _slices(batch["text"]):
                 texts, langs = batch["text"][part.start : part.stop].to_pylist(), batch["lang"][part.start : part.stop].dictionary_encode()
-                hashes, of = gram_hashes(texts)
+                hashes, of = gram_hashes(texts, codes)
                 by_lang = langs.indices.to_numpy()[of]
                 for k, lang in enumerate(langs.dictionary.to_pylist()):
                     counts = np.bincount(hashes[by_lang == k], minlength=HASHES)
@@ -103,21 +102,21 @@ def language_profiles(labelled: DataFrame) -> dict[str, list[int]]:
     return {r.lang: r.grams for r in largest.collect()}
 
 
-def predict(texts: list[str], profiles: dict[str, list[int]]) -> tuple[list[str], np.ndarray]:
+def predict(texts: list[str], profiles: dict[str, list[int]], codes: np.ndarray) -> tuple[list[str], np.ndarray]:
     """The nearest language of each text, and one minus its relative distance.
 
     A text's n-grams are ranked among those that are in any profile.
     """
     langs = sorted(profiles)
-    hashes, of = gram_hashes(texts)
+    hashes, of = gram_hashes(texts, codes)
     lettered = np.bincount(of, minlength=len(texts)) > 0
     if not langs:
         return [UNKNOWN] * len(texts), np.zeros(len(texts))
     # Ranks of each language's profile; what is not in it is out of place by PROFILE.
-    rank = np.full((HASHES, len(langs)), PROFILE, np.int16)
+    known = np.unique(np.concatenate([profiles[lang] for lang in langs]).astype(np.int64))
+    rank = np.full((len(known), len(langs)), PROFILE, np.int64)
     for k, lang in enumerate(langs):
-        rank[profiles[lang], k] = np.arange(len(profiles[lang]))
-    known = np.flatnonzero((rank < PROFILE).any(axis=1))
+        rank[np.searchsorted(known, profiles[lang]), k] = np.arange(len(profiles[lang]))
     number = np.full(HASHES, len(known), np.int64)
     number[known] = np.arange(len(known))
     pairs = np.bincount(of * (len(known) + 1) + number[hashes], minlength=len(texts) * (len(known) + 1))
@@ -128,8 +127,7 @@ def predict(texts: list[str], profiles: dict[str, list[int]]) -> tuple[list[str]
     place = np.arange(len(doc)) - np.searchsorted(doc, doc)
     top = place < COMPARED
     doc, gram, place = doc[top], gram[top], place[top]
-    apart = np.abs(rank[known[gram]].astype(np.int64) - place[:, None])
-    apart[rank[known[gram]] == PROFILE] = PROFILE
+    apart = np.where(rank[gram] < PROFILE, np.abs(rank[gram] - place[:, None]), PROFILE)
     distance = np.stack([np.bincount(doc, apart[:, k], len(texts)) for k in range(len(langs))], axis=1)
     compared = np.maximum(np.bincount(doc, minlength=len(texts)), 1)
     best = distance.argmin(axis=1)
@@ -145,13 +143,13 @@ def identify(docs: DataFrame, profiles: dict[str, list[int]]) -> DataFrame:
     n-grams are in no profile, and any tie, goes to the first language by name. Repeated
     rows get equal results. Other columns are ignored.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(profiles)
+    codes = letter_codes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in _slices(batch["text"]):
                 rows = batch.slice(part.start, part.stop - part.start)
-                langs, score = predict([t or "" for t in rows["text"].to_pylist()], shared.value)
+                langs, score = predict([t or "" for t in rows["text"].to_pylist()], profiles, codes)
                 yield pa.RecordBatch.from_pydict({"doc_id": rows["doc_id"], "lang_pred": pa.array(langs, pa.string()), "score": pa.array(score)})
 
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, lang_pred string, score double")

@@ -186,12 +186,11 @@ def score_quality(docs: DataFrame, classifier: Classifier | None, min_score: flo
     language are values like others; repeated rows get equal scores. Other columns are
     ignored; an empty table gives no rows.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(classifier)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, text, page in views(batch):
-                score = shared.value.score(text, page) if shared.value else np.ones(part.num_rows)
+                score = classifier.score(text, page) if classifier else np.ones(part.num_rows)
                 score[[not (t or "").strip() for t in part["text"].to_pylist()]] = 0
                 yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(score), pa.array(score >= min_score)], ["doc_id", "score", "kept"])
 
