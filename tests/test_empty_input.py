@@ -16,7 +16,7 @@ TOUCH_JOBS = [
     jobs.value_weighted_credits, jobs.time_decay_sweep, jobs.channel_rank_by_model, jobs.model_comparison,
     jobs.channel_ranking, jobs.markov_chain_credits, jobs.transition_probabilities, jobs.start_probabilities,
     jobs.ending_rates, jobs.flow_edges, jobs.flow_nodes, jobs.flow_edges_split_outcomes,
-    jobs.absorbing_chain_transitions, jobs.top_journey_paths, jobs.approx_distinct_paths,
+    jobs.absorbing_chain_transitions, jobs.top_journey_paths, jobs.top_journey_paths_by_value, jobs.credit_standard_errors, jobs.approx_distinct_paths,
     reports.attribution_report, reports.weekly_model_comparison, reports.country_model_comparison,
     reports.touch_quality_report, reports.late_touch_report, reports.approx_users_per_channel_day,
 ]

@@ -24,6 +24,7 @@ JOBS = {
     "touches_by_channel": jobs.touches_by_channel,
     "journey_length_histogram": jobs.journey_length_histogram,
     "top_journey_paths": jobs.top_journey_paths,
+    "top_journey_paths_by_value": jobs.top_journey_paths_by_value,
     "top_users_by_touches": jobs.top_users_by_touches,
     "daily_conversion_metrics": jobs.daily_conversion_metrics,
     "last_click_credits": jobs.last_click_credits,

@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from touchcredit.operators.journeys import ASSEMBLY_INPUTS, assemble_journeys
+from touchcredit.sources.storage import reusable
+
 
 def channel_pair_totals(stats: DataFrame, group_cols: Sequence[str] = (), n_decays: int = 1) -> DataFrame:
     """The statistics added up per previous channel and channel.
@@ -189,19 +192,16 @@ def approx_distinct_paths(stats: DataFrame, rsd: float = 0.005) -> DataFrame:
     )
 
 
-def top_journey_paths(stats: DataFrame, limit: int = 100) -> DataFrame:
-    """The ``limit`` most frequent channel sequences, with conversions and revenue.
+def _best_paths(stats: DataFrame, score: Column, text: Column, limit: int) -> DataFrame:
+    """The ``limit`` channel sequences with the highest ``score``, ties by ``text``.
 
-    Sequences are counted by their length and prefix hash. Only the groups that
-    can reach the top (count at least the ``limit``-th largest count, ties all
-    kept) get one representative journey assembled as a list, which is needed
-    to break ties by the sequence's text joined with ' > '.
+    ``score`` may use journeys, converting_journeys and revenue, ``text`` the sequence
+    itself, ``path``. Sequences are told apart by their length and prefix hash. Only
+    those that can reach the top (with at least the ``limit``-th highest score, ties
+    all kept) get one representative journey assembled as a list.
     """
-    from touchcredit.operators.journeys import ASSEMBLY_INPUTS, assemble_journeys
-    from touchcredit.sources.storage import reusable
-
     stats = reusable(stats.select(*ASSEMBLY_INPUTS, "path_hash", "path_hash2"))
-    per_path = (
+    per_path = reusable(
         _path_ends(stats)
         .groupBy("_path")
         .agg(
@@ -210,16 +210,11 @@ def top_journey_paths(stats: DataFrame, limit: int = 100) -> DataFrame:
             F.sum("total_revenue").alias("revenue"),
             F.min(F.struct("user_id", "_end_key", "has_conversion")).alias("_rep"),
         )
+        .withColumn("_score", score)
     )
-    # The threshold is a single number taken from a top-k of the small
-    # per-path table.
-    top_counts = per_path.orderBy(F.col("journeys").desc()).limit(limit).agg(F.min("journeys").alias("t")).first()
-    if top_counts is None or top_counts["t"] is None:
-        return stats.sparkSession.createDataFrame(
-            [], "rank int, path array<string>, journeys bigint, converting_journeys bigint, revenue double"
-        )
-    candidates = per_path.where(F.col("journeys") >= F.lit(int(top_counts["t"])))
-    ends = candidates.select(
+    # The threshold is a single number taken from a top-k of the per-path table.
+    lowest = per_path.orderBy(F.col("_score").desc()).limit(limit).agg(F.min("_score")).first()[0]
+    ends = per_path.where(F.col("_score") >= F.lit(lowest)).select(
         F.col("_rep.user_id").alias("user_id"),
         F.col("_rep._end_key").alias("_end_key"),
         F.col("_path.n").alias("_n"),
@@ -228,16 +223,32 @@ def top_journey_paths(stats: DataFrame, limit: int = 100) -> DataFrame:
         "journeys",
         "converting_journeys",
         F.col("revenue").alias("_revenue"),
+        "_score",
     )
     users = ends.select("user_id").distinct()
-    paths = assemble_journeys(stats.join(users, "user_id", "left_semi"), ends)
-    text = F.array_join("journey", " > ")
-    top = paths.orderBy(F.col("journeys").desc(), text.asc()).limit(limit)
-    W = Window.orderBy(F.col("journeys").desc(), F.array_join("journey", " > ").asc())
-    return top.select(
-        F.row_number().over(W).cast("int").alias("rank"),
-        F.col("journey").alias("path"),
+    paths = assemble_journeys(stats.join(users, "user_id", "left_semi"), ends).withColumnRenamed("journey", "path")
+    order = [F.col("_score").desc(), text.asc()]
+    return paths.orderBy(*order).limit(limit).select(
+        F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
+        "path",
         F.col("journeys").cast("long"),
         F.col("converting_journeys").cast("long"),
         F.col("_revenue").alias("revenue"),
     )
+
+
+def top_journey_paths(stats: DataFrame, limit: int = 100) -> DataFrame:
+    """The ``limit`` most frequent channel sequences, with conversions and revenue.
+
+    Ties go to the sequence whose channels joined with ' > ' sort first.
+    """
+    return _best_paths(stats, F.col("journeys"), F.array_join("path", " > "), limit)
+
+
+def top_journey_paths_by_value(stats: DataFrame, limit: int = 100) -> DataFrame:
+    """The ``limit`` channel sequences that earned most, to the cent.
+
+    Ties go to the sequence that sorts first channel by channel.
+    """
+    best = _best_paths(stats, F.round("revenue", 2), F.col("path"), limit)
+    return best.select("rank", "path", F.round("revenue", 2).alias("revenue"), "journeys", "converting_journeys")

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchcredit.functions.cleaning import clean_amount
-from touchcredit.operators import metrics, models, transitions
+from touchcredit.operators import metrics, models, resampling, transitions
 from touchcredit.operators.chain import markov_chain_credits as chain_credits
 from touchcredit.operators.journeys import journeys_from_stats
 from touchcredit.operators.prepare import (
@@ -193,6 +193,11 @@ def time_decay_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
     return models.decay_sweep_credits(w, SWEEP_DECAYS)
 
 
+def credit_standard_errors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far each credit would vary by chance with other visitors."""
+    return resampling.credit_standard_errors(_stats(spark, base_dir))
+
+
 def channel_rank_by_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Channels ranked within each model, with their percentage of revenue."""
     credits = models.rescaled_credits(_weights(spark, base_dir))
@@ -268,6 +273,11 @@ def top_journey_paths(spark: SparkSession, base_dir: str) -> DataFrame:
     return metrics.top_journey_paths(_stats(spark, base_dir))
 
 
+def top_journey_paths_by_value(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 100 channel paths that earned the most revenue, to the cent."""
+    return metrics.top_journey_paths_by_value(_stats(spark, base_dir))
+
+
 def approx_distinct_paths(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exact journey count and an estimate of the distinct channel paths."""
     return metrics.approx_distinct_paths(_stats(spark, base_dir))

@@ -248,6 +248,13 @@ FROM (SELECT journey AS path, count(*) AS journeys, count(*) FILTER (WHERE has_c
       FROM J GROUP BY journey)
 ORDER BY rank LIMIT 100"""
 
+TOP_PATHS_BY_VALUE_SQL = _with(PREPARED, JOURNEYS) + """SELECT CAST(row_number() OVER (ORDER BY revenue DESC, path) AS INTEGER) AS rank,
+       path, revenue, journeys, converting_journeys
+FROM (SELECT journey AS path, round(sum(total_revenue), 2) AS revenue, count(*) AS journeys,
+             count(*) FILTER (WHERE has_conversion) AS converting_journeys
+      FROM J GROUP BY journey)
+ORDER BY rank LIMIT 100"""
+
 TOP_USERS_SQL = _with(PREPARED, JOURNEYS) + """, per_user AS (
     SELECT user_id, count(*) AS events, count(*) FILTER (WHERE revenue > 0) AS conversions FROM t GROUP BY user_id
 ), per_journey AS (
@@ -522,6 +529,7 @@ def reference_sql() -> dict[str, str]:
         "touches_by_channel": TOUCHES_BY_CHANNEL_SQL,
         "journey_length_histogram": HISTOGRAM_SQL,
         "top_journey_paths": TOP_PATHS_SQL,
+        "top_journey_paths_by_value": TOP_PATHS_BY_VALUE_SQL,
         "top_users_by_touches": TOP_USERS_SQL,
         "daily_conversion_metrics": DAILY_SQL,
         "last_click_credits": LAST_CLICK_SQL,
