@@ -2,12 +2,15 @@
 
 Similar documents are first put into groups: by minimum hashes of their shingles,
 five at a time, in many ways. Two documents right at the threshold share no group with
-a probability below one in a billion, and less the more alike they are. Each group has a matrix of its documents and their shingles. A document whose overlap with
-the union of the others' shingles is too small for any link is left out; the groups
-that still have documents are opened, and their documents compared exactly.
-
-Documents with equal shingle sets count as one throughout. Large groups are compared
-in pairs of blocks, and each pair reports the links that join its documents, not all.
+a probability below one in a billion, and less the more alike they are. Each group has
+a matrix of its documents and their shingles. A document whose overlap with the union
+of the others' shingles is too small for any link is left out; the groups that still
+have documents are opened, and their documents compared exactly.
+
+Documents with equal shingle sets count as one throughout. Large groups are cut into
+blocks. One block is compared with all others first, which joins most of a group of
+copies; then only documents outside the group's largest component are compared with the
+rest. Each comparison reports the links that join its documents, not all.
 """
 
 from __future__ import annotations
@@ -18,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchcredit.llm.common import checkpointed
@@ -35,6 +38,8 @@ MAX_MISSED = 1e-9
 #: Documents of a group that are compared with as many others at once.
 BLOCK = 256
 SLICE_BYTES = 1_000_000
+#: Ids that are sent to all tasks, at most.
+MAX_SENT = 500_000
 U64 = np.uint64
 
 
@@ -175,6 +180,24 @@ def links_within(counts: np.ndarray, hashes: np.ndarray, min_percent: int) -> np
     return joined
 
 
+def _blocks(rows: Column | str) -> Column:
+    return F.ceil((F.col(rows) if isinstance(rows, str) else rows) / BLOCK).cast("int")
+
+
+def _part(parts: str) -> Column:
+    return F.pmod(F.xxhash64("doc_id"), F.col(parts)).cast("int")
+
+
+def rows_among(texts: DataFrame, members: DataFrame) -> DataFrame:
+    """The rows of ``texts`` whose doc_id is in ``members``, and at random a few more.
+
+    Up to MAX_SENT ids go to all tasks, as hashes of 8 bytes; more are shuffled.
+    """
+    ids = checkpointed(members.select(F.xxhash64("doc_id").alias("_wanted")).distinct())
+    ids = F.broadcast(ids) if ids.count() <= MAX_SENT else ids
+    return texts.join(ids, F.xxhash64(texts["doc_id"]) == ids["_wanted"], "left_semi")
+
+
 def similar_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT) -> DataFrame:
     """The component of every row of ``docs`` (doc_id, text) under links between texts.
 
@@ -212,22 +235,32 @@ def similar_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, min_p
     sketched = checkpointed(texts.mapInArrow(sketches, f"doc_id {id_type}, n_shingles long, set_key struct<x:long,y:long>, bands array<long>"))
     known = with_keepers(sketched.select("doc_id", "n_shingles", "set_key"), "set_key", "smallest").withColumnRenamed("keep_id", "set_id")
 
+    def links(members: DataFrame) -> DataFrame:
+        """The links between documents of blocks that meet: an open block meets all."""
+        meets = F.sequence(F.lit(0), F.when(F.col("own") < F.col("open"), F.col("blocks")).otherwise(F.col("open")) - 1)
+        pairs = members.select("doc_id", "band", "own", F.explode(meets).alias("other"))
+        pairs = pairs.select("doc_id", "band", F.least("own", "other").alias("left"), F.greatest("own", "other").alias("right"))
+        shingles = rows_among(texts, members).mapInArrow(sets, f"doc_id {id_type}, shingles array<long>")
+        return pairs.join(shingles, "doc_id").groupBy("band", "left", "right").applyInArrow(compare, f"a {id_type}, b {id_type}")
+
     # One document stands for each set. Groups with the same documents are compared once.
     standing = known.filter("n_shingles > 0 and doc_id = set_id").select("doc_id").distinct()
     members = sketched.join(standing, "doc_id", "left_semi").select("doc_id", F.explode("bands").alias("band"))
     groups = members.groupBy("band").agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("doc_id")).alias("who")).filter("size > 1")
     groups = groups.groupBy("size", "who").agg(F.min("band").alias("band"))
-    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
-    own, other = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    members = checkpointed(
-        members.join(groups, "band")
-        .withColumn("blocks", blocks)
-        .select("doc_id", "band", own.alias("own"), other.alias("other"))
-        .select("doc_id", "band", F.least("own", "other").alias("left"), F.greatest("own", "other").alias("right"))
-    )
-    shingles = texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi").mapInArrow(sets, f"doc_id {id_type}, shingles array<long>")
-    links = members.join(shingles, "doc_id").groupBy("band", "left", "right").applyInArrow(compare, f"a {id_type}, b {id_type}")
-    components = connected_components(links).withColumnRenamed("node", "set_id")
+    members = checkpointed(members.join(groups, "band").select("doc_id", "band", _blocks("size").alias("blocks")))
+    first = connected_components(links(members.withColumns({"own": _part("blocks"), "open": F.lit(1)})))
+
+    # What the first block has joined needs no more comparing with itself. In each large
+    # group, only documents outside its largest component still meet the others.
+    component = F.coalesce("component", "doc_id").alias("component")
+    large = checkpointed(members.filter("blocks > 1").join(first, F.col("doc_id") == F.col("node"), "left").select("doc_id", "band", component))
+    sizes = large.groupBy("band", "component").agg(F.count("*").alias("size"))
+    sizes = sizes.groupBy("band").agg(F.max(F.struct("size", "component")).alias("main"), F.sum("size").alias("size")).filter("size > main.size")
+    sizes = sizes.select("band", F.col("main.component").alias("main"), _blocks(F.col("size") - F.col("main.size")).alias("open"), _blocks("main.size").alias("closed"))
+    own = F.when(F.col("component") != F.col("main"), _part("open")).otherwise(F.col("open") + _part("closed"))
+    apart = checkpointed(large.join(sizes, "band").select("doc_id", "band", own.alias("own"), "open", (F.col("open") + F.col("closed")).alias("blocks")))
+    components = connected_components(links(apart).union(first)).withColumnRenamed("node", "set_id")
     found = F.when(F.col("n_shingles") > 0, F.coalesce("component", "set_id")).otherwise(F.col("doc_id"))
     return known.join(components, "set_id", "left").select("doc_id", "n_shingles", found.alias("component_id"))
 
