@@ -18,6 +18,7 @@ restarted query resume where it stopped.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from touchcredit.operators import models
 from touchcredit.operators.prepare import prepare_tracker_events
 from touchcredit.plans.pipeline import touch_statistics
-from touchcredit.sources.storage import committed_parts, reusable, write_once
+from touchcredit.sources.storage import committed_parts, write_once
 
 
 # Hash buckets of the stored touches.
@@ -78,27 +79,32 @@ def _latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(folders[-1])
 
 
-def _user_contributions(stats: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Per (user, channel) model weight sums and per-user journey figures."""
-    parts = models.channel_sums(stats, by=["user_id"])
-    users = stats.groupBy("user_id").agg(
+def _channel_weights(stats: DataFrame) -> DataFrame:
+    """Model weight sums per user and channel."""
+    return models.channel_sums(stats, by=["user_id"])
+
+
+def _journey_figures(stats: DataFrame) -> DataFrame:
+    """What each user adds to the journey summary."""
+    return stats.groupBy("user_id").agg(
         F.sum("journeys_containing").alias("touches"),
         F.sum("end_revenue").alias("revenue"),
         F.max("user_conversions").alias("conversions"),
     )
-    return parts, users
 
 
 def maintain_contributions(
     spark: SparkSession,
     stream: DataFrame,
     out_dir: str,
+    name: str,
+    contributions: Callable[[DataFrame], DataFrame],
     decay: float = 0.5,
-) -> tuple[list[str], list[str]]:
+) -> list[str]:
     """Run the stream to the end of the available input, committing per-batch contributions.
 
-    Returns the committed folders of per-(user, channel) weights and per-user
-    figures, in batch order.
+    ``contributions`` sums the statistics of touches by user. Returns the committed
+    folders of these sums below ``out_dir/name``, in batch order.
     """
 
     store = f"{out_dir}/touch_store"
@@ -123,10 +129,8 @@ def maintain_contributions(
             F.col("batch").cast("string").isin(committed) & F.col("_bucket").isin(buckets)
         )
         history = prepare_tracker_events(stored.drop("_bucket", "batch")).join(touched, "user_id", "left_semi")
-        stats = reusable(touch_statistics(history, decays=(decay,)))
-        parts, users = _user_contributions(stats)
-        write_once(spark, f"{out_dir}/parts/{bid}", lambda p: parts.withColumn("batch", F.lit(bid)).write.parquet(p))
-        write_once(spark, f"{out_dir}/users/{bid}", lambda p: users.withColumn("batch", F.lit(bid)).write.parquet(p))
+        sums = contributions(touch_statistics(history, decays=(decay,))).withColumn("batch", F.lit(bid))
+        write_once(spark, f"{out_dir}/{name}/{bid}", lambda p: sums.write.parquet(p))
 
     query = (
         stream.writeStream.option("checkpointLocation", f"{out_dir}/checkpoint")
@@ -135,7 +139,7 @@ def maintain_contributions(
         .start()
     )
     _run_available(query)
-    return list(committed_parts(spark, f"{out_dir}/parts").values()), list(committed_parts(spark, f"{out_dir}/users").values())
+    return list(committed_parts(spark, f"{out_dir}/{name}").values())
 
 
 def _current(spark: SparkSession, folders: list[str]) -> DataFrame:
@@ -147,8 +151,7 @@ def _current(spark: SparkSession, folders: list[str]) -> DataFrame:
 
 def streaming_model_comparison(spark: SparkSession, stream: DataFrame, out_dir: str) -> DataFrame:
     """The four-model comparison over everything the stream has delivered."""
-    parts, _ = maintain_contributions(spark, stream, out_dir)
-    current = _current(spark, parts)
+    current = _current(spark, maintain_contributions(spark, stream, out_dir, "parts", _channel_weights))
     per_channel = current.groupBy("channel").agg(
         *[F.sum(c).alias(c) for c in models.WEIGHT_COLUMNS_1]
     )
@@ -159,8 +162,7 @@ def streaming_model_comparison(spark: SparkSession, stream: DataFrame, out_dir:
 
 def streaming_journey_summary(spark: SparkSession, stream: DataFrame, out_dir: str) -> DataFrame:
     """The seven headline journey metrics over everything the stream has delivered."""
-    _, users = maintain_contributions(spark, stream, out_dir)
-    current = _current(spark, users)
+    current = _current(spark, maintain_contributions(spark, stream, out_dir, "users", _journey_figures))
     agg = current.agg(
         F.count(F.lit(1)).alias("total_users"),
         F.sum("touches").alias("total_touches"),
