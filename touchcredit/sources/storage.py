@@ -95,7 +95,7 @@ def write_once(
     target = folder or f"{path}/{attempt}"
     write(target)
     record = target if folder else attempt
-    spark.createDataFrame([(record,)], "value string").coalesce(1).write.text(f"{path}/_committed")
+    spark.range(0, 1, 1, 1).select(F.lit(record).alias("value")).write.text(f"{path}/_committed")
     return target
 
 
