@@ -56,6 +56,15 @@ def test_near_copies_match_comparing_all_pairs(spark, monkeypatch, block):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == by_all_pairs(texts)
 
 
+@pytest.mark.parametrize("repeated", [lambda i: True, lambda i: i % 3])
+def test_repeated_rows_keep_their_links(spark, repeated):
+    texts = {100 * k + i: t for k in range(8) for i, t in near_copies(4, k).items()}
+    rows = list(texts.items()) + [(i, t) for i, t in texts.items() if repeated(i)]
+    got = similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(got) == len(rows)
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == by_all_pairs(texts)
+
+
 def test_all_documents_match_comparing_all_pairs(spark, data_dir):
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet").collect()}
     got = document_components(spark, f"{data_dir}/sf0.01").collect()

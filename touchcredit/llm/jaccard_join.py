@@ -243,9 +243,10 @@ def similar_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, min_p
         shingles = rows_among(texts, members).mapInArrow(sets, f"doc_id {id_type}, shingles array<long>")
         return pairs.join(shingles, "doc_id").groupBy("band", "left", "right").applyInArrow(compare, f"a {id_type}, b {id_type}")
 
-    # One document stands for each set. Groups with the same documents are compared once.
+    # One document stands for each set. Groups with the same documents are compared once;
+    # a repeated id must count once there, or it would cancel itself out in ``who``.
     standing = known.filter("n_shingles > 0 and doc_id = set_id").select("doc_id").distinct()
-    members = sketched.join(standing, "doc_id", "left_semi").select("doc_id", F.explode("bands").alias("band"))
+    members = sketched.join(standing, "doc_id", "left_semi").select("doc_id", F.explode("bands").alias("band")).distinct()
     groups = members.groupBy("band").agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("doc_id")).alias("who")).filter("size > 1")
     groups = groups.groupBy("size", "who").agg(F.min("band").alias("band"))
     members = checkpointed(members.join(groups, "band").select("doc_id", "band", _blocks("size").alias("blocks")))
