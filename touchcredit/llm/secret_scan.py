@@ -1,8 +1,8 @@
 """Secrets in texts: known patterns, and literals assigned to sensitive names.
 
 Patterns find what looks like a secret by itself. The lexer reads source and
-configuration syntax (``name = "literal"``, ``name: literal``, ``"name": "literal"``)
-into pairs of name and literal, follows names to the constants they stand for, and
+configuration syntax (``name = "literal"``, ``name: literal``, ``"name": "literal"``,
+``name: type = "literal"``, ``table["name"] = "literal"``) into pairs of name and literal, follows names to the constants they stand for, and
 scores each literal by how sensitive its target's name is and how random it looks.
 """
 
@@ -28,9 +28,13 @@ MIN_ASSIGNED = 12
 ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 
+#: A declared type: ``str | None``, ``Optional[str]``, ``Array<string>``, ``&'static str``.
+TYPE = r"""(?:&(?:'\w+[ ])?)?[A-Za-z_$][\w$.]{0,100}(?:\[[^\n="']{0,100}\]|<[^\n="']{0,100}>)?\??"""
 PAIR = re.compile(
-    r"""(?<![\w$.-])(["']?)([A-Za-z_$][\w$.-]{0,100})\1[ \t]*(?::=|=>|=(?!=)|:(?!//))[ \t]*
-    (?:"(?P<double>(?:[^"\\\n]|\\.)*)"|'(?P<single>(?:[^'\\\n]|\\.)*)'|(?P<bare>[^\s"'`,;(){}\[\]<>]+))""",
+    rf"""(?<![\w$.-])(["']?)(?P<name>[A-Za-z_$][\w$.-]{{0,100}})\1(?P<keys>(?:\[[^\[\]\n]{{0,100}}\])*)(?:(?<=["'])\])?
+    (?:[ \t]+string(?=[ \t]*=))?[ \t]*
+    (?:[?!]?:[ \t]*(?P<type>{TYPE}(?:[ \t]*\|[ \t]*{TYPE})*)(?:[ \t]+=(?![=>])|=(?=[ \t]*["']))|:=|=>|=(?!=)|:(?!//))[ \t]*
+    (?:"(?P<double>(?:[^"\\\n]|\\.)*)"|'(?P<single>(?:[^'\\\n]|\\.)*)'|(?P<bare>[^\s"'`,;(){{}}\[\]<>]+))""",
     re.VERBOSE | re.ASCII,
 )
 NAME_PARTS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
@@ -69,6 +73,15 @@ def randomness(literal: str) -> float:
     return min(1.0, -sum(c * math.log2(c / n) for c in Counter(literal).values()) / RANDOM_BITS) if n else 0.0
 
 
+def _target(pair: re.Match) -> str:
+    """What a pair assigns to, with its subscripts.
+
+    In ``note: password = "literal"`` the word that looks like a type is the target.
+    """
+    name, declared = pair["name"] + pair["keys"], pair["type"] or ""
+    return declared if declared[:1].islower() and sensitivity(declared) > sensitivity(name) else name
+
+
 def pattern_spans(text: str) -> list[Span]:
     """What the patterns find, leftmost first and without overlap within a kind."""
     spans = [Span("assign", m.start(), m.end(), m[1]) for m in ASSIGNED.finditer(text) if len(m[2]) >= MIN_ASSIGNED]
@@ -89,12 +102,13 @@ def literal_spans(text: str) -> list[Span]:
             source = literal.strip("${}").rstrip(".,")
             if source in constants:
                 literal, start, end = constants[source]
-        constants[m[2]] = (literal, start, end)
-        if len(literal) < MIN_LITERAL or PLACEHOLDER.match(literal) or " " in literal:
+        name = _target(m)
+        constants[name] = (literal, start, end)
+        if len(literal) < MIN_LITERAL or PLACEHOLDER.match(literal):
             continue
-        score = sensitivity(m[2]) * randomness(literal)
+        score = sensitivity(name) * randomness(literal)
         if score >= MIN_SCORE and (kind != "bare" or any(c.isdigit() for c in literal)):
-            best[start, end] = max(best.get((start, end), Span("literal", start, end, m[2], 0.0)), Span("literal", start, end, m[2], score), key=lambda s: s.score)
+            best[start, end] = max(best.get((start, end), Span("literal", start, end, name, 0.0)), Span("literal", start, end, name, score), key=lambda s: s.score)
     return list(best.values())
 
 
