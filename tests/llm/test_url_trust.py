@@ -71,6 +71,15 @@ def test_distrust_reaches_who_links_to_blocked_hosts(spark):
     assert judge_pages(df.limit(0)).count() == 0
 
 
+def test_distrust_reaches_who_links_to_any_kind_of_host(spark):
+    hosts = ["bad.com:8080", "10.0.0.7", "my_bad.com", "Éa.com", "bad.xn--p1ai", "[::1]:80"]
+    rules = [(f"{h.lower() if h.isascii() else h}/", "block") for h in hosts]
+    pages = [(k, f"http://{h}/de/1", "") for k, h in enumerate(hosts)]
+    pages += [(100 + k, f"http://from{k}.net/", f"<a href={q}{scheme}//{h}/x{q}>") for k, (h, q, scheme) in enumerate(zip(hosts, ["'", '"', ""] * 2, ["http:", "", "HTTPS:"] * 2))]
+    got = {r.page_id: r.verdict for r in judge_pages(spark.createDataFrame(pages, "page_id long, url string, html string"), rules).collect()}
+    assert got == {p[0]: "block" for p in pages}
+
+
 def test_all_pages_are_judged(spark, data_dir):
     urls = {r.page_id: r.url for r in spark.read.parquet(f"{data_dir}/sf0.01/pages.parquet").collect()}
     rows = page_verdicts(spark, f"{data_dir}/sf0.01").collect()

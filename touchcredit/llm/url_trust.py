@@ -29,12 +29,18 @@ DAMPING = 0.85
 ROUNDS = 10
 MAX_DISTRUST = 0.5
 HOST_NAME = r"(?:[a-z0-9-]+\.)+[a-z]{2,}"
+#: The host of an address in HTML, with or without a scheme, as ``url_host`` gives it.
+LINKED_HOST = r"""//([^/?#\s"'<>]+)"""
+
+
+def _small_letters(text: Column) -> Column:
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
 def url_host(url: Column) -> Column:
     """From after the first ``://`` to the path, query, fragment or end; else empty."""
     host = F.regexp_extract(F.coalesce(url, F.lit("")), r"(?s)^.*?://([^/?#]*)", 1)
-    return F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
+    return _small_letters(host)
 
 
 def url_path(url: Column) -> Column:
@@ -55,8 +61,9 @@ def fitting_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]]) -
 
 
 def host_links(pages: DataFrame) -> DataFrame:
-    """How many of a host's pages name each other host of ``pages`` (host, html)."""
-    named = F.array_distinct(F.regexp_extract_all(F.lower("html"), F.lit(HOST_NAME), F.lit(0)))
+    """How many of a host's pages link to or name each other host of ``pages`` (host, html)."""
+    linked = F.regexp_extract_all(_small_letters(F.col("html")), F.lit(LINKED_HOST), F.lit(1))
+    named = F.array_union(linked, F.regexp_extract_all(F.lower("html"), F.lit(HOST_NAME), F.lit(0)))
     named = pages.select(F.col("host").alias("source"), F.explode(named).alias("target")).filter("source != target and source != ''")
     hosts = pages.select(F.col("host").alias("target")).distinct()
     return named.groupBy("source", "target").agg(F.count("*").alias("pages")).join(hosts, "target", "left_semi")
