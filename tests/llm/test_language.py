@@ -2,6 +2,7 @@ import zlib
 
 from rows import no_documents, odd_documents
 
+from touchcredit.llm import language
 from touchcredit.llm.language import document_languages, gram_hashes, identify, language_profiles, letter_codes
 
 
@@ -22,6 +23,19 @@ def test_held_out_documents_get_their_language(spark, data_dir):
     assert sum(judged) / len(judged) > 0.97
 
 
+def test_many_languages_are_all_told_apart(spark, monkeypatch):
+    # Made-up languages, each with letters of its own.
+    rows = [(k, " ".join(chr(0x4E00 + 3 * k + j) * 2 for j in range(3)), f"l{k:03}") for k in range(520)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    profiles = language_profiles(docs)
+    assert {r.doc_id: r.lang_pred for r in identify(docs, profiles).collect()} == {k: lang for k, _, lang in rows}
+    texts, codes = [r[1] for r in rows[:50]], letter_codes()
+    counted = language.predict(texts, profiles, codes)
+    monkeypatch.setattr(language, "MAX_COUNTERS", 0)
+    in_order = language.predict(texts, profiles, codes)
+    assert counted[0] == in_order[0] and (counted[1] == in_order[1]).all()
+
+
 def test_odd_documents(spark):
     docs = odd_documents(spark)
     profiles = language_profiles(docs)

@@ -22,8 +22,8 @@ HASHES = 1 << 20
 #: N-grams of a language's profile, and of a document that are compared with it.
 PROFILE = 400
 COMPARED = 200
-#: Languages that are told apart, those with most text if there are more.
-MAX_LANGUAGES = 500
+#: Counters that are kept at once for a slice of texts; beyond, its n-grams are sorted.
+MAX_COUNTERS = 1 << 24
 SLICE_CHARS = 1_000_000
 UNKNOWN = "und"
 
@@ -73,7 +73,7 @@ def language_profiles(labelled: DataFrame) -> dict[str, list[int]]:
     """The n-grams of each language in ``labelled`` (text, lang), most frequent first.
 
     Every text counts. Tasks count their own texts first; the driver gets at most
-    PROFILE hashes for each of MAX_LANGUAGES languages. Ties go to the smaller hash.
+    PROFILE hashes for each language. Ties go to the smaller hash.
     """
     codes = letter_codes()
 
@@ -98,8 +98,16 @@ def language_profiles(labelled: DataFrame) -> dict[str, list[int]]:
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
     top = counts.withColumn("place", place).filter(F.col("place") <= PROFILE)
     grams = F.transform(F.sort_array(F.collect_list(F.struct("place", "gram"))), lambda g: g["gram"])
-    largest = top.groupBy("lang").agg(grams.alias("grams"), F.sum("n").alias("size")).orderBy(F.desc("size"), "lang").limit(MAX_LANGUAGES)
-    return {r.lang: r.grams for r in largest.collect()}
+    return {r.lang: r.grams for r in top.groupBy("lang").agg(grams.alias("grams")).collect()}
+
+
+def _counted(keys: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ``keys``, all below ``size``, in order, and how often each occurs."""
+    if size > MAX_COUNTERS:
+        return np.unique(keys, return_counts=True)
+    counts = np.bincount(keys, minlength=size)
+    found = np.flatnonzero(counts)
+    return found, counts[found]
 
 
 def predict(texts: list[str], profiles: dict[str, list[int]], codes: np.ndarray) -> tuple[list[str], np.ndarray]:
@@ -112,26 +120,32 @@ def predict(texts: list[str], profiles: dict[str, list[int]], codes: np.ndarray)
     lettered = np.bincount(of, minlength=len(texts)) > 0
     if not langs:
         return [UNKNOWN] * len(texts), np.zeros(len(texts))
-    # Ranks of each language's profile; what is not in it is out of place by PROFILE.
     known = np.unique(np.concatenate([profiles[lang] for lang in langs]).astype(np.int64))
-    rank = np.full((len(known), len(langs)), PROFILE, np.int64)
-    for k, lang in enumerate(langs):
-        rank[np.searchsorted(known, profiles[lang]), k] = np.arange(len(profiles[lang]))
     number = np.full(HASHES, len(known), np.int64)
     number[known] = np.arange(len(known))
-    pairs = np.bincount(of * (len(known) + 1) + number[hashes], minlength=len(texts) * (len(known) + 1))
-    pairs = pairs.reshape(len(texts), -1)[:, :-1]
-    doc, gram = np.nonzero(pairs)
-    order = np.lexsort((gram, -pairs[doc, gram], doc))
+    width = len(known) + 1
+    pairs, counts = _counted(of.astype(np.int64) * width + number[hashes], len(texts) * width)
+    doc, gram = np.divmod(pairs, width)
+    use = gram < len(known)
+    doc, gram, counts = doc[use], gram[use], counts[use]
+    order = np.lexsort((gram, -counts, doc))
     doc, gram = doc[order], gram[order]
     place = np.arange(len(doc)) - np.searchsorted(doc, doc)
     top = place < COMPARED
     doc, gram, place = doc[top], gram[top], place[top]
-    apart = np.where(rank[gram] < PROFILE, np.abs(rank[gram] - place[:, None]), PROFILE)
-    distance = np.stack([np.bincount(doc, apart[:, k], len(texts)) for k in range(len(langs))], axis=1)
+    # One language at a time; what is not in its profile is out of place by PROFILE.
+    rank = np.full(len(known), PROFILE, np.int64)
+    best, nearest = np.zeros(len(texts), np.int64), np.full(len(texts), np.inf)
+    for k, lang in enumerate(langs):
+        own = number[profiles[lang]]
+        rank[own] = np.arange(len(own))
+        ranks = rank[gram]
+        distance = np.bincount(doc, np.where(ranks < PROFILE, np.abs(ranks - place), PROFILE), len(texts))
+        rank[own] = PROFILE
+        nearer = distance < nearest
+        best[nearer], nearest[nearer] = k, distance[nearer]
     compared = np.maximum(np.bincount(doc, minlength=len(texts)), 1)
-    best = distance.argmin(axis=1)
-    score = np.where(lettered, np.clip(1 - distance.min(axis=1) / (PROFILE * compared), 0, 1), 0.0)
+    score = np.where(lettered, np.clip(1 - nearest / (PROFILE * compared), 0, 1), 0.0)
     return [langs[b] if ok else UNKNOWN for b, ok in zip(best, lettered, strict=True)], score
 
 
