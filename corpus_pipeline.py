@@ -9,9 +9,10 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from touchcredit.llm.bpe import tokenized
-from touchcredit.llm.common import shared_folder
+from touchcredit.llm.common import shared_folder, utf8_sha256
 from touchcredit.llm.exact_dedup import drop_exact_copies
 from touchcredit.llm.jaccard_join import keep_one_of_similar
 from touchcredit.llm.mixing import mixed_corpus
@@ -40,8 +41,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document in the mix."""
-    return tokenized(docs)
+    """Token ids of every document in the mix, and a digest of what they decode to."""
+    return tokenized(docs, with_text=True).select("doc_id", "ids", utf8_sha256(F.col("decoded")).alias("decoded_sha256"))
 
 
 STAGES = [

@@ -1,6 +1,11 @@
+import hashlib
+import os
+
 from rows import odd_documents
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from touchcredit.llm.bpe import TOKENIZER_FILE
 
 
 def test_every_stage_works_on_what_the_last_one_kept(spark, data_dir):
@@ -15,6 +20,13 @@ def test_every_stage_works_on_what_the_last_one_kept(spark, data_dir):
     assert corpus_pipeline.run(spark, folder).count() == counts[4]
 
 
+def test_token_ids_come_with_what_they_decode_to(spark):
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    docs = spark.createDataFrame([(1, "The cat sat on the mat."), (2, ""), (3, "Two\nlines, 日本語")], "doc_id long, text string")
+    for r in corpus_pipeline.encode_texts(spark, docs, "").collect():
+        assert r.decoded_sha256 == hashlib.sha256(library.decode(r.ids, skip_special_tokens=False).encode()).hexdigest()
+
+
 def test_stages_take_odd_documents(spark, data_dir):
     docs = odd_documents(spark)
     for _, stage in corpus_pipeline.STAGES:
