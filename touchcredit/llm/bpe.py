@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from touchcredit.llm.common import utf8_sha256
+from touchcredit.llm.common import byte_characters, utf8_sha256
 from touchcredit.sources.tables import read_table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -36,13 +36,6 @@ UNCOMMON = regex.compile(
 )
 
 
-def _byte_characters() -> list[str]:
-    """The printable character that stands for each byte in the vocabulary."""
-    plain = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
-    others = iter(range(0x100, 0x200))
-    return [chr(b if b in plain else next(others)) for b in range(256)]
-
-
 class BytePairs:
     """The tables of one tokenizer file."""
 
@@ -60,7 +53,7 @@ class BytePairs:
         vocab, end = model["vocab"], model.get("end_of_word_suffix") or ""
         names = {i: t for t, i in [*vocab.items(), *self.special.items()]}
         self.tokens = pa.array([names.get(i, "") for i in range(max(names) + 1)])
-        letters = _byte_characters()
+        letters = byte_characters()
         self.byte_ids = np.array([vocab[c] for c in letters], np.int64)
         self.last_byte_ids = np.array([vocab[c + end] for c in letters], np.int64)
 
@@ -84,7 +77,7 @@ class BytePairs:
     def _plain_words(self, text: str) -> list[str]:
         if UNCOMMON.search(text):
             text = self.library.normalizer.normalize_str(text)
-            as_bytes = {c: b for b, c in enumerate(_byte_characters())}
+            as_bytes = {c: b for b, c in enumerate(byte_characters())}
             return [bytes(as_bytes[c] for c in w).decode() for w, _ in self.library.pre_tokenizer.pre_tokenize_str(text)]
         return self.word.findall(unicodedata.normalize("NFC", text).replace("Σ", "σ").lower())
 

@@ -1,4 +1,4 @@
-"""Helpers shared by the corpus operators: checkpoints and words."""
+"""Helpers shared by the corpus operators: checkpoints, words and bytes."""
 
 from __future__ import annotations
 
@@ -51,3 +51,10 @@ def words(text: Column) -> Column:
 def utf8_sha256(text: Column) -> Column:
     """Lowercase hex SHA-256 of the text in UTF-8, null counting as empty."""
     return F.sha2(F.coalesce(text, F.lit("")).cast("binary"), 256)
+
+
+def byte_characters() -> list[str]:
+    """The printable character that stands for each byte in a tokenizer's vocabulary."""
+    plain = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = iter(range(0x100, 0x200))
+    return [chr(b if b in plain else next(others)) for b in range(256)]
