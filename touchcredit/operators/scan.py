@@ -52,6 +52,8 @@ from pyspark.sql import types as T
 from touchcredit.sources.storage import reusable
 
 DEFAULT_SEGMENT_ROWS = 1_000_000
+#: What a row may say about its user's touches before the given ones.
+EARLIER = ("earlier_touches", "earlier_lowest", "earlier_highest", "earlier_last")
 # Microseconds of the slots whose rows are counted to split heavy users: a minute.
 SLOT_WIDTH = 60_000_000
 # Most heavy users whose ids are broadcast; above it a shuffled join is used.
@@ -134,6 +136,11 @@ def journey_touch_stats(
     segment columns such as a country), ``timestamp``, the ``ties`` columns,
     ``channel``, ``revenue`` and a boolean ``is_conv`` that marks conversions.
     Touches are ordered per key by timestamp, then ``ties``, then channel.
+
+    With the columns ``EARLIER``, the touches go on a history that isn't given: each row
+    says how many touches its user had before, their lowest and highest channel
+    and the last one. Then only conversions end journeys, since more touches may
+    follow, and ``path_hash`` covers the given touches alone.
     """
     keys = list(keys)
     ties = list(ties)
@@ -207,7 +214,8 @@ def _ordered_statistics(
     """The statistics of rows with a segment number, which is 0 throughout unless
     users are ``segmented``; then ``t`` also has the columns of the prefix table."""
     order = [F.col("timestamp"), *[F.col(c) for c in ties], F.col("channel")]
-    for c in ("_off", "_m", "_uconv", "_conv_after", "_last_seg", "_pmin", "_pmax", "_prev_last"):
+    goes_on = EARLIER[0] in t.columns
+    for c in ("_off", "_m", "_uconv", "_conv_after", "_last_seg", "_pmin", "_pmax", "_prev_last", *EARLIER):
         if c not in t.columns:
             t = t.withColumn(c, F.lit(None))
 
@@ -228,7 +236,8 @@ def _ordered_statistics(
             "_pconv": F.sum("_conv").over(P),
         }
     )
-    off = F.coalesce(F.col("_off").cast("long"), F.lit(0).cast("long"))
+    earlier = F.coalesce(F.col("earlier_touches").cast("long"), F.lit(0).cast("long"))
+    off = F.coalesce(F.col("_off").cast("long"), F.lit(0).cast("long")) + earlier
     position = off + F.col("_pl")
     # Order-sensitive hashes of each touch's (channel, position); their XOR
     # over a prefix identifies the prefix's channel sequence (96 bits with the
@@ -238,7 +247,7 @@ def _ordered_statistics(
         {
             "position": position,
             "prefix_length": off + F.col("_nl"),
-            "user_touches": F.coalesce(F.col("_m").cast("long"), F.col("_pcount")),
+            "user_touches": F.coalesce(F.col("_m").cast("long"), F.col("_pcount")) + earlier,
             "user_conversions": F.coalesce(F.col("_uconv").cast("long"), F.col("_pconv")),
             "_h1": F.xxhash64(F.col("channel"), position),
             "_h2": F.hash(F.col("channel"), position),
@@ -246,11 +255,13 @@ def _ordered_statistics(
     )
     upto = wo.rowsBetween(_UNB, Window.currentRow)
     at_group_end = F.col("position") == F.col("prefix_length")
-    rmin = F.when(F.col("_pmin").isNull(), F.col("_cmin")).otherwise(F.least("_cmin", "_pmin"))
-    rmax = F.when(F.col("_pmax").isNull(), F.col("_cmax")).otherwise(F.greatest("_cmax", "_pmax"))
+    # Nulls, for segments or histories without a part before, are skipped.
+    rmin = F.least("_cmin", F.col("_pmin").cast("string"), F.col("earlier_lowest").cast("string"))
+    rmax = F.greatest("_cmax", F.col("_pmax").cast("string"), F.col("earlier_highest").cast("string"))
+    never_converts = F.lit(False) if goes_on else F.col("user_conversions") == 0
     conversion_ends = F.when(at_group_end, F.col("_gconv")).otherwise(F.lit(0)).cast("long")
     dropout_ends = (
-        F.when((F.col("position") == F.col("user_touches")) & (F.col("user_conversions") == 0), F.lit(1))
+        F.when((F.col("position") == F.col("user_touches")) & never_converts, F.lit(1))
         .otherwise(F.lit(0))
         .cast("long")
     )
@@ -264,7 +275,7 @@ def _ordered_statistics(
             "journey_ends": journey_ends,
             "solo_ends": F.when(rmin == rmax, journey_ends).otherwise(F.lit(0)).cast("long"),
             "end_revenue": F.when(at_group_end, F.col("_grev")).otherwise(F.lit(0.0)),
-            "prev_channel": F.coalesce(F.col("_lag"), F.col("_prev_last").cast("string")),
+            "prev_channel": F.coalesce(F.col("_lag"), F.col("_prev_last").cast("string"), F.col("earlier_last").cast("string")),
         }
     )
 
@@ -332,7 +343,7 @@ def _ordered_statistics(
             b = b.withColumns({f"_tnext{i}": F.lit(None), f"_vtnext{i}": F.lit(None)})
 
     ends_after = F.coalesce(F.col("_conv_after").cast("long"), F.lit(0).cast("long")) + F.when(
-        (F.col("user_conversions") == 0) & F.col("_last_seg").isNotNull() & ~F.col("_last_seg").cast("boolean"),
+        never_converts & F.col("_last_seg").isNotNull() & ~F.col("_last_seg").cast("boolean"),
         F.lit(1),
     ).otherwise(F.lit(0))
     final = {
