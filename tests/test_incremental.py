@@ -70,7 +70,10 @@ def _stream(spark, events):
     return spark.readStream.schema(events.schema).option("maxFilesPerTrigger", 1).parquet(f"{folder}/arrival=*")
 
 
-def test_streaming_report_ends_at_the_batch_comparison(spark, events):
+@pytest.mark.parametrize("late_days", [14, 1, 0])
+def test_streaming_report_ends_at_the_batch_comparison(spark, events, monkeypatch, late_days):
+    # With fewer days, more rows are taken into the sums early, or set aside as too late.
+    monkeypatch.setattr(streaming, "LATE_DAYS", late_days)
     out = f"{work_root(spark)}/stream-out/{uuid.uuid4().hex}"
     got = {r.channel: tuple(r)[1:] for r in streaming.streaming_model_comparison(spark, _stream(spark, events), out).collect()}
     want = {r.channel: tuple(r)[1:] for r in AttributionRun(prepare_tracker_events(events)).comparison.collect()}
@@ -89,3 +92,15 @@ def test_streaming_summary_and_counts(spark, events):
     counts = streaming.channel_touch_counts(spark, _stream(spark, events), out)
     total = sum(r.touches for r in counts.collect())
     assert total == prepare_tracker_events(events).count()
+
+
+def test_a_batch_reads_only_the_state_before_it(spark, events, monkeypatch):
+    monkeypatch.setattr(streaming, "LATE_DAYS", 0)
+    out = f"{work_root(spark)}/stream-out/{uuid.uuid4().hex}"
+    read = []
+    real = streaming._table
+    monkeypatch.setattr(streaming, "_table", lambda s, state, *a: read.append(state) or real(s, state, *a))
+    for batch_id, day in enumerate(sorted({r.ingested_at.date() for r in events.collect()})):
+        read.clear()
+        streaming._advance(spark, out, events.where(events.ingested_at.cast("date") == day), batch_id, 0.5)
+        assert set(read) == {streaming._state(spark, out, batch_id - 1)}

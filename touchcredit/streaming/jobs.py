@@ -5,37 +5,39 @@ The source is any streaming ``DataFrame`` of touch_events rows, for example
 Late rows (days after their event time) and re-sent rows are expected.
 
 Channel touch counts are a plain streaming aggregation whose state is one row
-per day and channel. Journey-based results cannot be updated row by row: a
-late touch changes every later journey of its user. Each micro-batch therefore
-stores its rows, rebuilds the per-user contributions of the users it touched
-from all of their stored rows, and commits those contributions under the batch
-id. The current result sums, per user, the contributions of the latest batch
-that touched the user. Every write is committed once per batch id, so a batch
-replayed after a failure changes nothing, and the streaming checkpoint makes a
-restarted query resume where it stopped.
+per day and channel.
+
+Journey-based results come from running sums per user and channel
+(:mod:`touchcredit.operators.ledger`), which cover all touches before a horizon, and
+from the touches since then. The horizon follows the stream ``LATE_DAYS`` behind, so late
+rows are in time for it. Each micro-batch writes a state of its own: the touches since the
+horizon and, when that has moved, the sums extended by the touches that it passed. A batch
+reads the state before it and nothing older, so its cost does not grow with their number.
+
+Rows that are later still are set aside. Once a run has read its input, their
+users' sums are worked out anew from the touches that the states have left behind.
+
+Every state is committed once per batch id, so a batch replayed after a failure
+changes nothing, and the streaming checkpoint makes a restarted query resume where it
+stopped.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Callable
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from touchcredit.operators import models
+from touchcredit.operators.ledger import LEDGER_SCHEMA, extended, user_weights
 from touchcredit.operators.prepare import prepare_tracker_events
-from touchcredit.plans.pipeline import touch_statistics
-from touchcredit.sources.storage import committed_parts, write_once
-
-
-# Hash buckets of the stored touches.
-STORE_BUCKETS = 256
+from touchcredit.sources.storage import committed_attempt, committed_parts, stored, write_once
 
-
-def _user_bucket(user: F.Column) -> F.Column:
-    return F.pmod(F.xxhash64(user.cast("string")), F.lit(STORE_BUCKETS)).cast("int")
+#: Days after which a touch is expected to have arrived.
+LATE_DAYS = 14
+TOUCH_SCHEMA = "user_id string, timestamp timestamp_ntz, channel string, revenue double, seq long"
 
 
 def _run_available(query: StreamingQuery) -> None:
@@ -79,90 +81,94 @@ def _latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(folders[-1])
 
 
-def _channel_weights(stats: DataFrame) -> DataFrame:
-    """Model weight sums per user and channel."""
-    return models.channel_sums(stats, by=["user_id"])
-
-
-def _journey_figures(stats: DataFrame) -> DataFrame:
-    """What each user adds to the journey summary."""
-    return stats.groupBy("user_id").agg(
-        F.sum("journeys_containing").alias("touches"),
-        F.sum("end_revenue").alias("revenue"),
-        F.max("user_conversions").alias("conversions"),
-    )
-
-
-def maintain_contributions(
-    spark: SparkSession,
-    stream: DataFrame,
-    out_dir: str,
-    name: str,
-    contributions: Callable[[DataFrame], DataFrame],
-    decay: float = 0.5,
-) -> list[str]:
-    """Run the stream to the end of the available input, committing per-batch contributions.
-
-    ``contributions`` sums the statistics of touches by user. Returns the committed
-    folders of these sums below ``out_dir/name``, in batch order.
+def _state(spark: SparkSession, out_dir: str, batch_id: int) -> str | None:
+    """The folder of the state after a batch, with set-aside rows taken in if they were."""
+    part = f"{out_dir}/states/{batch_id:012d}"
+    return committed_attempt(spark, f"{part}-whole") or committed_attempt(spark, part)
+
+
+def _table(spark: SparkSession, state: str | None, name: str, schema: str) -> DataFrame:
+    return spark.createDataFrame([], schema) if state is None else spark.read.schema(schema).parquet(f"{state}/{name}")
+
+
+def _advance(spark: SparkSession, out_dir: str, batch: DataFrame, batch_id: int, decay: float) -> None:
+    """Commits the state after ``batch``, from the state before it."""
+    before = _state(spark, out_dir, batch_id - 1)
+    horizon = spark.read.parquet(f"{before}/horizon").first()[0] if before else None
+    newest = batch.agg(F.max("ingested_at")).first()[0]
+    moved = max(filter(None, [horizon, newest and newest - timedelta(days=LATE_DAYS)]), default=None)
+    touches = prepare_tracker_events(batch).select("user_id", "timestamp", "channel", "revenue", "seq")
+    passed = F.lit(False) if horizon is None else F.col("timestamp") < F.lit(horizon).cast("timestamp_ntz")
+    due = F.lit(False) if moved is None else F.col("timestamp") < F.lit(moved).cast("timestamp_ntz")
+
+    def write(folder: str) -> None:
+        open_touches = _table(spark, before, "recent", TOUCH_SCHEMA).union(touches.where(~passed))
+        touches.where(passed).write.parquet(f"{folder}/late")
+        open_touches.where(~due).write.parquet(f"{folder}/recent")
+        settled = stored(open_touches.where(due), f"{folder}/settled")
+        sums = _table(spark, before, "sums", LEDGER_SCHEMA)
+        (sums if settled.isEmpty() else extended(sums, settled, decay)).write.parquet(f"{folder}/sums")
+        spark.createDataFrame([(moved,)], "horizon timestamp_ntz").write.parquet(f"{folder}/horizon")
+
+    write_once(spark, f"{out_dir}/states/{batch_id:012d}", write)
+
+
+def _take_in_late_rows(spark: SparkSession, out_dir: str, decay: float) -> str | None:
+    """The latest state, with the sums of users that have set-aside rows worked out anew."""
+    parts = committed_parts(spark, f"{out_dir}/states")
+    if not parts:
+        return None
+    last = max(parts)
+    if last.endswith("-whole"):
+        return parts[last]
+    whole_until = max((p for p in parts if p.endswith("-whole")), default="")
+    batches = {p: folder for p, folder in parts.items() if not p.endswith("-whole")}
+    new = [f"{folder}/late" for p, folder in batches.items() if p > whole_until]
+    late_users = spark.read.schema(TOUCH_SCHEMA).parquet(*new).select("user_id").distinct()
+    if late_users.isEmpty():
+        return parts[last]
+
+    def write(folder: str) -> None:
+        every = [f"{f}/{name}" for f in batches.values() for name in ("late", "settled")]
+        history = spark.read.schema(TOUCH_SCHEMA).parquet(*every).join(late_users, "user_id", "left_semi")
+        others = _table(spark, parts[last], "sums", LEDGER_SCHEMA).join(late_users, "user_id", "left_anti")
+        others.unionByName(extended(spark.createDataFrame([], LEDGER_SCHEMA), history, decay)).write.parquet(f"{folder}/sums")
+        for name in ("recent", "horizon"):
+            spark.read.parquet(f"{parts[last]}/{name}").write.parquet(f"{folder}/{name}")
+
+    return write_once(spark, f"{out_dir}/states/{last}-whole", write)
+
+
+def current_user_weights(spark: SparkSession, stream: DataFrame, out_dir: str, decay: float = 0.5) -> DataFrame:
+    """Runs the stream to the end of the available input; returns every model's weights
+    per user and channel over everything that it has delivered.
+
+    The stream needs the columns of the tracker's event log, ``ingested_at`` among them.
     """
-
-    store = f"{out_dir}/touch_store"
-
-    def commit(batch: DataFrame, batch_id: int) -> None:
-        bid = f"{batch_id:012d}"
-        # All batches land in one table partitioned by batch attempt and by a
-        # hash bucket of the user; a batch reads back only committed batches
-        # and the buckets of the users it touched.
-        bucketed = batch.withColumn("_bucket", _user_bucket(F.col("client_id")))
-        write_once(
-            spark,
-            f"{out_dir}/touch_commits/{bid}",
-            lambda p: bucketed.write.partitionBy("_bucket").parquet(p),
-            folder=f"{store}/batch={bid}-{uuid.uuid4().hex}",
-        )
-        touched = prepare_tracker_events(batch).select("user_id").distinct()
-        # At most STORE_BUCKETS numbers: small metadata that drives pruning.
-        buckets = [r[0] for r in touched.select(_user_bucket(F.col("user_id"))).distinct().collect()]
-        committed = [f.rsplit("batch=", 1)[1] for f in committed_parts(spark, f"{out_dir}/touch_commits").values()]
-        stored = spark.read.parquet(store).where(
-            F.col("batch").cast("string").isin(committed) & F.col("_bucket").isin(buckets)
-        )
-        history = prepare_tracker_events(stored.drop("_bucket", "batch")).join(touched, "user_id", "left_semi")
-        sums = contributions(touch_statistics(history, decays=(decay,))).withColumn("batch", F.lit(bid))
-        write_once(spark, f"{out_dir}/{name}/{bid}", lambda p: sums.write.parquet(p))
-
     query = (
         stream.writeStream.option("checkpointLocation", f"{out_dir}/checkpoint")
-        .foreachBatch(commit)
+        .foreachBatch(lambda batch, batch_id: _advance(spark, out_dir, batch, batch_id, decay))
         .trigger(availableNow=True)
         .start()
     )
     _run_available(query)
-    return list(committed_parts(spark, f"{out_dir}/{name}").values())
-
-
-def _current(spark: SparkSession, folders: list[str]) -> DataFrame:
-    """Per user, the rows of the latest batch that touched the user."""
-    stored = spark.read.parquet(*folders)
-    latest = stored.groupBy("user_id").agg(F.max("batch").alias("batch"))
-    return stored.join(latest, ["user_id", "batch"], "left_semi")
+    state = _take_in_late_rows(spark, out_dir, decay)
+    recent = _table(spark, state, "recent", TOUCH_SCHEMA)
+    return user_weights(extended(_table(spark, state, "sums", LEDGER_SCHEMA), recent, decay), decay)
 
 
 def streaming_model_comparison(spark: SparkSession, stream: DataFrame, out_dir: str) -> DataFrame:
     """The four-model comparison over everything the stream has delivered."""
-    current = _current(spark, maintain_contributions(spark, stream, out_dir, "parts", _channel_weights))
-    per_channel = current.groupBy("channel").agg(
-        *[F.sum(c).alias(c) for c in models.WEIGHT_COLUMNS_1]
-    )
-    weights = models.with_totals(per_channel)
-    credits = models.rescaled_credits(weights)
+    weights = current_user_weights(spark, stream, out_dir)
+    per_channel = weights.groupBy("channel").agg(*[F.sum(c).alias(c) for c in models.WEIGHT_COLUMNS_1])
+    credits = models.rescaled_credits(models.with_totals(per_channel))
     return models.model_comparison(credits).select("channel", *models.MODEL_NAMES, "delta")
 
 
 def streaming_journey_summary(spark: SparkSession, stream: DataFrame, out_dir: str) -> DataFrame:
     """The seven headline journey metrics over everything the stream has delivered."""
-    current = _current(spark, maintain_contributions(spark, stream, out_dir, "users", _journey_figures))
+    weights = current_user_weights(spark, stream, out_dir)
+    current = weights.groupBy("user_id").agg(F.sum("touches").alias("touches"), F.sum("last_value").alias("revenue"), F.max("conversions").alias("conversions"))
     agg = current.agg(
         F.count(F.lit(1)).alias("total_users"),
         F.sum("touches").alias("total_touches"),
