@@ -65,16 +65,17 @@ def test_stored_journeys_take_in_new_days_and_resume(spark, growing, monkeypatch
     real = incremental.write_once
 
     def stopping(spark, path, write, folder=None):
-        if len(merged) == 2:
-            raise RuntimeError("stopped")
-        merged.append(path)
+        if "/batches/" in path:
+            if len(merged) == 2:
+                raise RuntimeError("stopped")
+            merged.append(path)
         return real(spark, path, write, folder)
 
     more_days = events().where("ingested_at < '2026-03-10'")
     monkeypatch.setattr(incremental, "write_once", stopping)
     with pytest.raises(RuntimeError, match="stopped"):
         merge_journey_batches(spark, more_days, store, parallel_batches=1)
-    monkeypatch.setattr(incremental, "write_once", lambda s, path, *a: merged.append(path) or real(s, path, *a))
+    monkeypatch.setattr(incremental, "write_once", lambda s, path, *a: ("/batches/" in path and merged.append(path)) or real(s, path, *a))
     got = merge_journey_batches(spark, more_days, store)
     assert len(merged) == len(set(merged)) <= 5
     expected = incremental.journeys_from_stats(incremental.touch_statistics(prepare_tracker_events(more_days)))

@@ -1,27 +1,28 @@
 """Keeping a stored journeys table current as events arrive in daily batches.
 
-Batches are the calendar dates of ``ingested_at``, merged in date order. A
-late row can change a user's earlier journeys or turn a non-converting user
-into a converting one, so every user with new rows gets all of their journeys
-rebuilt from everything ingested so far; users without new rows keep theirs.
-
-The store is an append-only set of batch folders, each holding the rebuilt
-journeys of that batch's users and committed once. A batch is known by its date
+Batches are the calendar dates of ``ingested_at``, merged in date order. A user's
+touches are stored by the day on which they happened, each with its place among the
+user's touches of that day. Where a day begins in the user's whole history follows from
+the numbers of touches on earlier days, which are added up when the table is
+read. So touches that arrive in order extend the journeys without any old touch being
+read, and a late one renumbers its own day only, although it changes all later journeys
+and may turn a non-converting user into a converting one.
+
+The store is an append-only set of batch folders: the batch's touches by day, and the
+days of users that it renumbered. Both are committed once. A batch is known by its date
 and by a checksum over its rows and those of all earlier dates, so a new date is
 merged when it appears, and rows added to an old date bring that date and the
-later ones in again. The current table keeps, per user, the rows of the latest
-batch that touched the user. A stopped merge resumes at the first uncommitted
+later ones in again. The current table takes, for each user and day, the latest
+batch that touched them. A stopped merge resumes at the first uncommitted
 batch, and merging a batch again changes nothing.
 """
 
 from __future__ import annotations
 
 import hashlib
-import uuid
-from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchcredit.operators.journeys import journeys_from_stats
@@ -30,76 +31,89 @@ from touchcredit.plans.pipeline import touch_statistics
 from touchcredit.sources.storage import committed_attempt, store_dir, write_once
 from touchcredit.sources.tables import read_table
 
-
-# Rows that a bucket of the laid-out history holds, about.
-BUCKET_ROWS = 2_000_000
+#: What is stored of each touch in its user's day.
+PLACED = "user_id string, day date, batch string, position long, prefix_length long, channel string, is_conv boolean, revenue double"
+PLACED_COLUMNS = [c.split()[0] for c in PLACED.split(", ")]
 
 
-def _batch_keys(events: DataFrame) -> dict[str, str]:
-    """Date and key of every batch, in date order: a chain of checksums by date."""
-    day = F.date_format("ingested_at", "yyyy-MM-dd").alias("day")
-    days = events.groupBy(day).agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("event_id", "ingested_at")).alias("h")).orderBy("day")
-    keys, chain = {}, ""
-    for r in days.collect():
-        chain = hashlib.sha1(f"{chain}/{r['day']}/{r['n']}/{r['h']}".encode()).hexdigest()[:16]
-        keys[r["day"]] = f"{r['day']}-{chain}"
-    return keys
+def _batches(touches: DataFrame) -> tuple[dict[str, str], dict[str, set[str]]]:
+    """For every batch, in date order, its key (a chain of checksums by date) and the
+    days on which its touches happened."""
+    days = touches.groupBy("batch").agg(
+        F.count("*").alias("n"),
+        F.bit_xor(F.xxhash64("seq", "ingested_at")).alias("h"),
+        F.collect_set(F.col("day").cast("string")).alias("days"),
+    )
+    keys, happened, chain = {}, {}, ""
+    for r in days.orderBy("batch").collect():
+        chain = hashlib.sha1(f"{chain}/{r['batch']}/{r['n']}/{r['h']}".encode()).hexdigest()[:16]
+        keys[r["batch"]] = f"{r['batch']}-{chain}"
+        happened[r["batch"]] = set(r["days"])
+    return keys, happened
 
 
-def merge_journey_batches(
-    spark: SparkSession,
-    events: DataFrame,
-    out_dir: str,
-    prepare: Callable[[DataFrame], DataFrame] = prepare_tracker_events,
-    user_col: str = "client_id",
-    parallel_batches: int = 8,
-) -> DataFrame:
+def merge_journey_batches(spark: SparkSession, events: DataFrame, out_dir: str, parallel_batches: int = 8) -> DataFrame:
     """Merge the new daily batches of ``events`` into the store; return the current table.
 
-    The history of users with new rows is first laid out by user bucket, sorted by
-    ingest date, so that a batch reads its own users' buckets only. A batch's
-    journeys depend only on the rows ingested up to its date, so new batches are
-    rebuilt as concurrent Spark jobs.
+    A batch reads the stored touches of its own days only. These depend on the rows
+    ingested up to its date alone, so several new batches run as concurrent Spark jobs.
     """
-    keys = _batch_keys(events)
-    done = {day: committed_attempt(spark, f"{out_dir}/batches/{key}") for day, key in keys.items()}
-    new = [day for day, folder in done.items() if folder is None]
-    if new:
-        dated = events.withColumn("_batch", F.date_format("ingested_at", "yyyy-MM-dd"))
-        touched = dated.where(F.col("_batch").isin(new)).select(user_col).distinct()
-        history = dated.join(touched, user_col, "left_semi")
-        buckets = max(1, events.count() // BUCKET_ROWS)
-        bucket = F.pmod(F.xxhash64(F.col(user_col).cast("string")), F.lit(buckets)).cast("int")
-        layout = f"{out_dir}/history/{uuid.uuid4().hex}"
-        laid_out = history.withColumn("_bucket", bucket).repartition("_bucket", "_batch").sortWithinPartitions("_bucket", "_batch")
-        laid_out.write.partitionBy("_bucket").parquet(layout)
-        stored = spark.read.parquet(layout)
-        plan = stored.where(F.col("_batch").isin(new)).groupBy("_batch").agg(F.collect_set("_bucket").alias("buckets")).collect()
-        buckets_of = {r["_batch"]: list(r["buckets"]) for r in plan}
-
-    def merge(day: str) -> str:
-        arriving = stored.where(F.col("_batch") == F.lit(day))
-        affected = prepare(arriving.drop("_batch", "_bucket")).select("user_id").distinct()
-        known = stored.where((F.col("_batch") <= F.lit(day)) & F.col("_bucket").isin(buckets_of.get(day, [])))
-        touches = prepare(known.drop("_batch", "_bucket")).join(affected, "user_id", "left_semi")
-        rebuilt = journeys_from_stats(touch_statistics(touches)).withColumn("batch", F.lit(day))
-        return write_once(spark, f"{out_dir}/batches/{keys[day]}", lambda p: rebuilt.write.parquet(p))
+    touches = prepare_tracker_events(events, keep=("ingested_at",)).withColumns(
+        {"batch": F.date_format("ingested_at", "yyyy-MM-dd"), "day": F.to_date("timestamp")}
+    )
+    kept = touches.drop("ingested_at", "batch").schema
+    keys, days = _batches(touches)
+    done = {batch: committed_attempt(spark, f"{out_dir}/batches/{key}") for batch, key in keys.items()}
+    new = [batch for batch, folder in done.items() if folder is None]
+
+    def store(batch: str) -> str:
+        arriving = touches.where(F.col("batch") == batch).select(*kept.names, F.col("day").alias("part")).repartition("part")
+        return write_once(spark, f"{out_dir}/touches/{keys[batch]}", lambda p: arriving.write.partitionBy("part").parquet(p))
+
+    def merge(batch: str) -> str:
+        # The folders of this batch's days, in this batch and those before it.
+        paths = {b: [f"{stored[b]}/part={d}" for d in sorted(days[b] & days[batch])] for b in stored if b <= batch}
+        rows = spark.read.schema(kept)
+        affected = rows.parquet(*paths[batch]).select("user_id", "day").distinct()
+        known = rows.parquet(*(path for found in paths.values() for path in found)).join(affected, ["user_id", "day"], "left_semi")
+        placed = touch_statistics(known, keys=("user_id", "day")).withColumn("batch", F.lit(batch)).select(*PLACED_COLUMNS)
+        return write_once(spark, f"{out_dir}/batches/{keys[batch]}", lambda p: placed.write.parquet(p))
 
     with ThreadPoolExecutor(max_workers=max(1, parallel_batches)) as pool:
+        needed = [b for b in keys if any(b <= n and days[b] & days[n] for n in new)]
+        stored = dict(zip(needed, pool.map(store, needed), strict=True))
         done |= dict(zip(new, pool.map(merge, new), strict=True))
     return current_journeys(spark, list(done.values()))
 
 
 def current_journeys(spark: SparkSession, folders: list[str]) -> DataFrame:
-    """Per user, the journeys written by the latest batch that touched the user."""
-    if not folders:
-        schema = "user_id string, journey array<string>, total_revenue double, has_conversion boolean"
-        return spark.createDataFrame([], schema)
-    stored = spark.read.parquet(*folders)
-    latest = stored.groupBy("user_id").agg(F.max("batch").alias("batch"))
-    return stored.join(latest, ["user_id", "batch"], "left_semi").select(
-        "user_id", "journey", "total_revenue", "has_conversion"
+    """The journeys of all users, from the latest batch that touched each of their days."""
+    placed = spark.read.schema(PLACED).parquet(*folders) if folders else spark.createDataFrame([], PLACED)
+    parts = placed.groupBy("user_id", "day", "batch").agg(F.count("*").alias("_n"), F.count_if("is_conv").alias("_conversions"))
+    latest = F.row_number().over(Window.partitionBy("user_id", "day").orderBy(F.desc("batch")))
+    user = Window.partitionBy("user_id")
+    before = user.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        parts.withColumn("_r", latest)
+        .where("_r = 1")
+        .select(
+            "user_id",
+            "day",
+            "batch",
+            F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"),
+            F.sum("_n").over(user).alias("_all"),
+            (F.sum("_conversions").over(user) == 0).alias("_never"),
+        )
+    )
+    position = F.col("position") + F.col("_before")
+    stats = placed.join(offsets, ["user_id", "day", "batch"]).withColumns(
+        {
+            "position": position,
+            "prefix_length": F.col("prefix_length") + F.col("_before"),
+            "dropout_ends": (F.col("_never") & (position == F.col("_all"))).cast("long"),
+        }
     )
+    return journeys_from_stats(stats).select("user_id", "journey", "total_revenue", "has_conversion")
 
 
 def journeys_incremental_merge(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Part of every store's folder. Raise it when a store's layout or meaning changes.
-STORE_VERSION = 3
+STORE_VERSION = 4
 
 
 def work_root(spark: SparkSession) -> str:
