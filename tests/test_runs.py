@@ -76,6 +76,43 @@ def test_single_model_run_has_only_that_model(spark, path):
     assert all(v == 0.0 for k, v in full.items() if k not in got)
 
 
+def test_a_run_stopped_after_its_csv_goes_on(spark, path, monkeypatch):
+    req = {**BASE, "run_id": 7, "export_path": "exports/x"}
+    out = f"{work_root(spark)}/runs-test/{uuid.uuid4().hex}"
+    real = runs.write_once
+
+    def stopping(spark, part, write, folder=None):
+        def then_stop(p):
+            write(p)
+            raise RuntimeError("stopped")
+
+        return real(spark, part, then_stop, folder)
+
+    monkeypatch.setattr(runs, "write_once", stopping)
+    with pytest.raises(RuntimeError, match="stopped"):
+        runs.run_request(spark, path, req, out)
+    monkeypatch.setattr(runs, "write_once", real)
+    folder = runs.run_request(spark, path, req, out)
+    got = {(r.model, r.channel): r.credit for r in spark.read.parquet(folder).collect()}
+    same(got, long_form(reports.attribution_report(spark, path)))
+    exported = spark.read.option("header", "true").csv(f"{out}/exports/x")
+    assert exported.count() == len({channel for _, channel in got})
+
+
+def test_tables_are_read_once_for_requests_with_the_same_columns(spark, path, monkeypatch):
+    read, ordered = [], []
+    real_read, real_scan = runs.table_touches, runs.scan_totals
+    monkeypatch.setattr(runs, "table_touches", lambda s, b, r: read.append(runs._input_key(r)) or real_read(s, b, r))
+    monkeypatch.setattr(runs, "scan_totals", lambda t, ties, r: ordered.append(runs._scan_key(r)) or real_scan(t, ties, r))
+    out = f"{work_root(spark)}/runs-test/{uuid.uuid4().hex}"
+    got = runs.run_requests(spark, path, out)
+    n_runs = got.select("run_id").distinct().count()
+    assert len(read) == len(set(read)) < len(ordered) == len(set(ordered)) <= n_runs
+    first = sorted(map(str, got.collect()))
+    assert sorted(map(str, runs.run_requests(spark, path, out).collect())) == first
+    assert len(ordered) == len(set(ordered))
+
+
 def test_invalid_requests_in_the_request_table(spark, path):
     got = {r.run_id: r.error_kind for r in runs.validate_run_requests(spark, path).where("not valid").collect()}
     assert got == {

@@ -78,6 +78,14 @@ class AttributionRun:
         self.__dict__["stats"] = reusable(totals)
         return self
 
+    @classmethod
+    def over_totals(cls, totals: DataFrame, model_choice: str = "both") -> AttributionRun:
+        """A run over the totals of another one that was persisted, which may have had
+        other models. Journey lists can't be made from these."""
+        run = cls(totals, model_choice)
+        run.__dict__["stats"] = totals
+        return run
+
     @cached_property
     def weights(self) -> DataFrame:
         return models.channel_weights(self.stats, self.group_cols, n_decays=1)

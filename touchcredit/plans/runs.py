@@ -6,13 +6,20 @@ comparison CSV and the flow graph. Requests are validated as a DataFrame; the
 valid ones run as independent Spark jobs, several at a time, each writing its
 results once under the output folder so that a stopped batch can be rerun and
 skips the runs already written.
+
+Requests share what they have in common. Each table is read and prepared once for all
+requests with the same columns, and its touches are put in order once for all that
+also have the same dates, decay and conversions, whatever their model and outputs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import uuid
+from collections import Counter
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,7 +30,7 @@ from touchcredit.operators.prepare import filter_date_range
 from touchcredit.plans.pipeline import AttributionRun
 from touchcredit.sources import database, landing
 from touchcredit.sources.files import write_credits_csv
-from touchcredit.sources.storage import committed_attempt, store_dir, write_once
+from touchcredit.sources.storage import committed_attempt, reusable, store_dir, write_once
 from touchcredit.sources.tables import read_table, table_state
 
 SOURCE_KINDS = ("parquet", "csv", "postgres", "clickhouse")
@@ -108,7 +115,7 @@ def latest_requests(requests: DataFrame) -> DataFrame:
     return requests.withColumn("_r", F.row_number().over(W)).where(F.col("_r") == 1).drop("_r")
 
 
-def request_touches(spark: SparkSession, base_dir: str, req: Mapping) -> tuple[DataFrame, tuple[str, ...]]:
+def table_touches(spark: SparkSession, base_dir: str, req: Mapping) -> tuple[DataFrame, tuple[str, ...]]:
     """Prepared touches of one request's table and columns, and its tie columns."""
     table = req["source_table"]
     u, ts, ch, ev, rv = (req[c] for c in ROLE_COLUMNS)
@@ -130,32 +137,64 @@ def request_touches(spark: SparkSession, base_dir: str, req: Mapping) -> tuple[D
             F.col("event_id").alias("seq"),
         )
         ties = ("seq",)
-    touches = touches.where(F.col("user_id").isNotNull() & F.col("timestamp").isNotNull())
-    touches = filter_date_range(touches, "timestamp", req.get("start_date"), req.get("end_date"))
-    return touches, ties
+    return touches.where(F.col("user_id").isNotNull() & F.col("timestamp").isNotNull()), ties
 
 
-def run_request(spark: SparkSession, base_dir: str, req: Mapping, out_dir: str) -> str:
-    """Run one valid request, writing its credits (and CSV, flows); returns the credits folder.
+def _input_key(req: Mapping) -> tuple:
+    """Requests with the same key read the same touches."""
+    return (req["source_table"], *(req[c] for c in ROLE_COLUMNS))
+
+
+def _scan_key(req: Mapping) -> tuple:
+    """Requests with the same key need the same totals per channel pair."""
+    return (*_input_key(req), req.get("start_date"), req.get("end_date"), _decay(req), *sorted(req.get("conversion_actions") or ()))
+
+
+def _decay(req: Mapping) -> float:
+    return DEFAULT_DECAY if req.get("decay") is None else float(req["decay"])
+
+
+def scan_totals(touches: DataFrame, ties: tuple[str, ...], req: Mapping) -> DataFrame:
+    """The stored totals that all outputs of a request come from."""
+    conv = req.get("conversion_actions")
+    within = filter_date_range(touches, "timestamp", req.get("start_date"), req.get("end_date"))
+    return AttributionRun(within, decay=_decay(req), conversion_types=tuple(conv) if conv else None, ties=ties).persist().stats
+
+
+def request_folder(spark: SparkSession, base_dir: str, req: Mapping, out_dir: str) -> str:
+    """Where a request's outputs go.
 
     A request is known by its id and submission time, and by the state of its table:
     a resubmitted one runs again, and so does one whose table has changed.
     """
     submitted = f"{req['requested_at']:%Y%m%dT%H%M%S%f}" if req.get("requested_at") else "unsubmitted"
-    run_dir = f"{out_dir}/runs/{req['run_id']}-{submitted}-{table_state(spark, base_dir, req['source_table'])}"
+    return f"{out_dir}/runs/{req['run_id']}-{submitted}-{table_state(spark, base_dir, req['source_table'])}"
+
+
+def _export(spark: SparkSession, run_dir: str, target: str, write: Callable[[str], None]) -> None:
+    """Writes a run's CSV once. One that a stopped run has finished is kept as it is."""
+    try:
+        files = spark.read.format("binaryFile").load(f"{target}/attempt=*/part-*").select("path").head(1)
+    except AnalysisException:
+        files = []
+    if files:
+        write_once(spark, f"{run_dir}/csv", lambda p: None, folder=files[0].path.rsplit("/", 1)[0])
+    else:
+        write_once(spark, f"{run_dir}/csv", write, folder=f"{target}/attempt={uuid.uuid4().hex}")
+
+
+def run_request(spark: SparkSession, base_dir: str, req: Mapping, out_dir: str, totals: DataFrame | None = None) -> str:
+    """Run one valid request, writing its credits (and CSV, flows); returns the credits folder.
+
+    ``totals`` are those of :func:`scan_totals`, if they are there already.
+    """
+    run_dir = request_folder(spark, base_dir, req, out_dir)
     done = committed_attempt(spark, f"{run_dir}/credits")
     if done is not None:
         return done
-    touches, ties = request_touches(spark, base_dir, req)
-    decay = DEFAULT_DECAY if req.get("decay") is None else float(req["decay"])
-    conv = req.get("conversion_actions")
-    run = AttributionRun(
-        touches,
-        model_choice=req["model"],
-        decay=decay,
-        conversion_types=tuple(conv) if conv else None,
-        ties=ties,
-    ).persist()
+    if totals is None:
+        totals = scan_totals(*table_touches(spark, base_dir, req), req)
+    run = AttributionRun.over_totals(totals, req["model"])
     comparison = run.comparison
     long = comparison.select(
         F.lit(int(req["run_id"])).cast("long").alias("run_id"),
@@ -165,7 +204,7 @@ def run_request(spark: SparkSession, base_dir: str, req: Mapping, out_dir: str)
     if req.get("export_path"):
         # A folder for each run, so that reading the requested path finds them all.
         target = f"{out_dir}/{req['export_path'].strip('/')}/run={run_dir.rsplit('/', 1)[1]}"
-        write_once(spark, f"{run_dir}/csv", lambda p: write_credits_csv(comparison, p, run.models), folder=target)
+        _export(spark, run_dir, target, lambda p: write_credits_csv(comparison, p, run.models))
     if req.get("sankey"):
         edges = write_once(spark, f"{run_dir}/flow_edges", lambda p: run.flow_edges.write.parquet(p))
         nodes = transitions.flow_nodes(spark.read.parquet(edges))
@@ -173,6 +212,20 @@ def run_request(spark: SparkSession, base_dir: str, req: Mapping, out_dir: str)
     return write_once(spark, f"{run_dir}/credits", lambda p: long.write.parquet(p))
 
 
+def _shared_totals(spark: SparkSession, base_dir: str, todo: Sequence[Mapping], pool: ThreadPoolExecutor) -> dict[tuple, DataFrame]:
+    """The totals of all requests by scan key. Touches that several scans need are stored."""
+    scans = {_scan_key(r): r for r in todo}
+    uses = Counter(_input_key(r) for r in scans.values())
+    inputs = {_input_key(r): r for r in scans.values()}
+
+    def prepared(req: Mapping) -> tuple[DataFrame, tuple[str, ...]]:
+        touches, ties = table_touches(spark, base_dir, req)
+        return (reusable(touches) if uses[_input_key(req)] > 1 else touches), ties
+
+    touches = dict(zip(inputs, pool.map(prepared, inputs.values()), strict=True))
+    return dict(zip(scans, pool.map(lambda r: scan_totals(*touches[_input_key(r)], r), scans.values()), strict=True))
+
+
 def run_requests(
     spark: SparkSession,
     base_dir: str,
@@ -192,7 +245,9 @@ def run_requests(
     # The request list is small metadata: it drives which jobs are started.
     todo = [r.asDict() for r in latest.orderBy("run_id").collect()]
     with ThreadPoolExecutor(max_workers=max(1, parallel_runs)) as pool:
-        folders = list(pool.map(lambda r: run_request(spark, base_dir, r, out_dir), todo))
+        done = pool.map(lambda r: committed_attempt(spark, f"{request_folder(spark, base_dir, r, out_dir)}/credits"), todo)
+        totals = _shared_totals(spark, base_dir, [r for r, folder in zip(todo, done, strict=True) if folder is None], pool)
+        folders = list(pool.map(lambda r: run_request(spark, base_dir, r, out_dir, totals.get(_scan_key(r))), todo))
     if not folders:
         return spark.createDataFrame([], RESULT_SCHEMA)
     return spark.read.schema(RESULT_SCHEMA).parquet(*folders)
