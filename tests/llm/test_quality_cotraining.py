@@ -1,21 +1,49 @@
 import numpy as np
 from rows import no_documents, odd_documents
 
-from touchcredit.llm.quality_cotraining import co_train, document_scores, learn_quality, score_quality
+from touchcredit.llm.quality_cotraining import BINS, Pool, bars, co_train, document_scores, learn_quality, score_quality, sureness, taught
 
 
-def test_views_teach_each_other():
+def stored(spark, text, page):
+    rows = [tuple(v.astype(np.float16).tobytes() for v in pair) for pair in zip(text, page, strict=True)]
+    return Pool(spark.createDataFrame(rows, "text binary, page binary").repartition(5))
+
+
+def test_views_teach_each_other(spark):
     rng = np.random.default_rng(1)
     good = rng.random(3030) < 0.7
     text, page = (np.column_stack([good + rng.normal(0, 0.45, 3030), rng.normal(size=(3030, 20))]) for _ in range(2))
     seen, unseen, fresh = slice(0, 60), slice(60, 2030), slice(2030, None)
     accuracy = {}
     for rounds in (0, 4):
-        found = co_train((text[seen], page[seen]), good[seen].astype(float), (text[unseen], page[unseen]), rounds)
+        found = co_train((text[seen], page[seen]), good[seen].astype(float), stored(spark, text[unseen], page[unseen]), rounds)
         accuracy[rounds] = ((found.score(text[fresh], page[fresh]) > 0.5) == good[fresh]).mean()
     assert accuracy[4] > 0.85 and accuracy[4] >= accuracy[0]
 
 
+def test_sums_over_tasks_equal_those_over_all_documents(spark):
+    rng = np.random.default_rng(2)
+    views = [rng.normal(size=(1300, width)).astype(np.float16).astype(float) for width in (6, 3)]
+    weights = [rng.normal(size=width) for width in (7, 4)]
+    pool = stored(spark, *views)
+    counts = pool.counts(weights)
+    for found, x, w in zip(counts, views, weights, strict=True):
+        assert (found == np.bincount(sureness(x, w), minlength=BINS)).all()
+    passed = [bars(c, 0.1, 0.6) for c in counts]
+    for k, found in enumerate(pool.lessons(weights, passed)):
+        np.testing.assert_allclose(found, taught(sureness(views[1 - k], weights[1 - k]), passed[1 - k], views[k], weights[k]))
+
+
+def test_a_rare_source_takes_part(spark):
+    # One document in a thousand comes from a source that the page view is surest of.
+    rare = np.arange(3000) % 1000 == 7
+    text, page = np.ones((3000, 1)), np.where(rare, 9.0, 0.5)[:, None]
+    weights = [np.zeros(2), np.array([1.0, 0.0])]
+    pool = stored(spark, text, page)
+    low, high = bars(pool.counts(weights)[1], 0.001, 1.0)
+    assert pool.lessons(weights, [(-1, BINS), (low if low < 0 else -1, high)])[0][-1, 0] == rare.sum()
+
+
 def test_labels_held_out_are_met(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.1/documents.parquet")
     labels = spark.read.parquet(f"{data_dir}/sf0.1/labels.parquet")
