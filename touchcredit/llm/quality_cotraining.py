@@ -32,7 +32,7 @@ ROUNDS = 4
 #: Share of all documents that each view labels in the first round; each adds as much.
 SURE_SHARE = 0.05
 #: What the documents labelled by a view weigh together, next to those with labels.
-SURE_WEIGHT = 2.0
+SURE_WEIGHT = 1.0
 #: Steps of sureness that documents are counted by.
 BINS = 600
 MIN_SCORE = 0.5
@@ -227,23 +227,33 @@ class Pool(NamedTuple):
 def co_train(seen: tuple[np.ndarray, np.ndarray], good: np.ndarray, pool: Pool, rounds: int = ROUNDS) -> Classifier | None:
     """A classifier from both views of labelled documents and of all those in ``pool``.
 
-    Every third labelled document is held back for the calibration. Without two of
-    each class there, and among the others, there is no classifier.
+    Every third labelled document is held back: these calibrate the views, and tell
+    after which round they did best, since views can also mislead each other. Without
+    two of each class there, and among the others, there is no classifier.
     """
     held = np.arange(len(good)) % 3 == 2
     if min((good[part] == c).sum() for part in (held, ~held) for c in (0, 1)) < 2:
         return None
     share = good[~held].mean()
+
+    def combined(weights: list[np.ndarray]) -> tuple[float, Classifier]:
+        """The views calibrated on the labels held back, and how far off they are there."""
+        logits = np.column_stack([_logit(view[held], w) for view, w in zip(seen, weights, strict=True)])
+        both = fit_logistic(logits, good[held])
+        p = np.clip(probability(_logit(logits, both)), 1e-6, 1 - 1e-6)
+        return -np.log(np.where(good[held] == 1, p, 1 - p)).mean(), Classifier(*weights, both)
+
     weights = [fit_logistic(view[~held], good[~held]) for view in seen]
+    found = [combined(weights)]
     for number in range(1, rounds + 1):
         passed = [bars(counts, SURE_SHARE * number, share) for counts in pool.counts(weights)]
         lessons = []
-        for now, found in zip(weights, pool.lessons(weights, passed), strict=True):
-            scale = SURE_WEIGHT * (~held).sum() / max(found[-1, 0], 1)
-            lessons.append(Lesson(now, found[-2] * scale, found[:-2] * scale))
+        for now, sums in zip(weights, pool.lessons(weights, passed), strict=True):
+            scale = SURE_WEIGHT * (~held).sum() / max(sums[-1, 0], 1)
+            lessons.append(Lesson(now, sums[-2] * scale, sums[:-2] * scale))
         weights = [fit_logistic(view[~held], good[~held], lesson) for view, lesson in zip(seen, lessons, strict=True)]
-    logits = np.column_stack([_logit(view[held], w) for view, w in zip(seen, weights, strict=True)])
-    return Classifier(*weights, fit_logistic(logits, good[held]))
+        found.append(combined(weights))
+    return min(found, key=lambda f: f[0])[1]
 
 
 def _features(docs: DataFrame, *others: str) -> DataFrame:
