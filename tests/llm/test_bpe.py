@@ -36,6 +36,12 @@ def test_matches_the_library(pairs, path):
     same(pairs, path, texts)
 
 
+def test_long_words_match_the_library(pairs, path):
+    rng = random.Random(4)
+    texts = ["".join(rng.choices(some, k=n)) for some in ("abcdefghijklmnopqrstuvwxyz", "ab", "aaaaab", "日本語") for n in (390, 400, 401, 3000)]
+    same(pairs, path, [*texts, "a" * 4001, "short words before " + "xy" * 2000 + " and after", "".join(rng.choices("etaoinshr", k=100_000))])
+
+
 def test_python_classes_common_characters_as_the_library_does(pairs, path):
     same(pairs, path, [f"a{c}1{c}!{c}b" for c in map(chr, [*range(0xD800), *range(0xE000, 0x20000)]) if not UNCOMMON.search(c)])
 

@@ -3,7 +3,8 @@
 The distinct words of many texts are encoded together. Their symbols lie in one
 flat array, and each round finds the rank of every neighbouring pair by binary
 search over the sorted keys of all known pairs, then merges the lowest-ranked pair
-of each word. The results match the ``tokenizers`` library for files whose model is
+of each word. Very long words would need a round for nearly every merge, so these merge
+their pairs from a queue instead. The results match the ``tokenizers`` library for files whose model is
 BPE over the bytes of split words, with or without a mark on a word's last byte.
 """
 
@@ -13,6 +14,8 @@ import json
 import os
 import unicodedata
 from collections.abc import Iterator
+from functools import cached_property
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +31,8 @@ from touchcredit.sources.tables import read_table
 TOKENIZER_FILE = "word_bpe_49k.json"
 #: Characters of text that are encoded together; a longer text goes alone.
 SLICE_CHARS = 2_000_000
+#: Bytes from which a word's pairs wait in a queue.
+LONG_WORD = 400
 NO_PAIR = np.iinfo(np.int64).max
 #: Characters outside the ranges that Python and the library surely class alike.
 #: Texts with such are split by the library's own rules, which takes longer.
@@ -90,6 +95,33 @@ class BytePairs:
         ranks[known] = self.ranks[at[known]]
         return ranks
 
+    @cached_property
+    def rank_of(self) -> dict[int, int]:
+        return dict(zip(self.keys.tolist(), self.ranks.tolist(), strict=True))
+
+    def merge_from_queue(self, symbols: list[int]) -> list[int]:
+        """The token ids of one word: always the lowest-ranked pair merges, leftmost first."""
+        after, before = [*range(1, len(symbols)), -1], list(range(-1, len(symbols) - 1))
+
+        def pair(k: int) -> tuple[int, int]:
+            known = k >= 0 and after[k] >= 0
+            return self.rank_of.get(symbols[k] << 32 | symbols[after[k]], NO_PAIR) if known else NO_PAIR, k
+
+        queue = [p for p in map(pair, range(len(symbols))) if p[0] != NO_PAIR]
+        heapify(queue)
+        while queue:
+            rank, k = heappop(queue)
+            if symbols[k] < 0 or pair(k)[0] != rank:
+                continue  # one of the two has merged with another since
+            gone = after[k]
+            symbols[k], symbols[gone], after[k] = int(self.merged[rank]), -1, after[gone]
+            if after[k] >= 0:
+                before[after[k]] = k
+            for new in (pair(before[k]), pair(k)):
+                if new[0] != NO_PAIR:
+                    heappush(queue, new)
+        return [s for s in symbols if s >= 0]
+
     def encode_words(self, distinct: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all words in one array, and how many each word has."""
         if not len(distinct):
@@ -100,6 +132,13 @@ class BytePairs:
         symbols[ends[1:] - 1] = self.last_byte_ids[raw[ends[1:] - 1]]
         words = np.repeat(np.arange(len(distinct)), np.diff(ends))
         done: list[tuple[np.ndarray, np.ndarray]] = []
+        long = np.flatnonzero(np.diff(ends) >= LONG_WORD)
+        for k in long.tolist():
+            merged = self.merge_from_queue(symbols[ends[k] : ends[k + 1]].tolist())
+            done.append((np.full(len(merged), k), np.array(merged, np.int64)))
+        if len(long):
+            short = (np.diff(ends) < LONG_WORD)[words]
+            symbols, words = symbols[short], words[short]
         while len(symbols):
             ranks = self.pair_ranks(symbols, words)
             starts = np.flatnonzero(np.r_[True, words[1:] != words[:-1]])

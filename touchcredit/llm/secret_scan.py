@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -114,8 +116,9 @@ def literal_spans(text: str) -> list[Span]:
 
 def secret_spans(text: str) -> list[Span]:
     """All spans of a text by start, then kind. Literals within a pattern's are left out."""
-    spans = pattern_spans(text)
-    spans += [s for s in literal_spans(text) if not any(p.start <= s.start and s.end <= p.end for p in spans)]
+    spans = sorted(pattern_spans(text), key=lambda s: s.start)
+    starts, reach = [s.start for s in spans], [0, *accumulate((s.end for s in spans), max)]
+    spans += [s for s in literal_spans(text) if s.end > reach[bisect_right(starts, s.start)]]
     return sorted(spans, key=lambda s: (s.start, KINDS.index(s.kind), s.end))
 
 
