@@ -279,3 +279,27 @@ def test_csv_report_names_a_missing_column(spark, tmp_path):
     (tmp_path / "events.csv").write_text("who,when\nu,2026-04-01 10:00:00\n")
     with pytest.raises(ValueError, match="source"):
         reports.csv_file_report(spark, str(tmp_path), f"{tmp_path}/out", "who", "when", "source", "what", "worth")
+
+
+@pytest.mark.parametrize("split_bytes", ["64", "300", "128m"])
+def test_several_tasks_read_one_csv_file(spark, tmp_path, split_bytes):
+    from touchcredit.sources.files import read_events_csv
+
+    fields = ["a", "", None, "x,y", 'say "hi"', "two\nlines", '"\n\n,"\n', " spaced ", "back\\slash", "é日", "\r\nx", "long " * 40 + "\n" + "tail " * 40]
+    rows = [(str(k), fields[k % 12], fields[k * 5 % 12]) for k in range(200)]
+
+    def written(value):
+        return "" if value is None else '"' + value.replace('"', '""') + '"'
+
+    for name, end, part in (("one", "\n", rows[:150]), ("two", "\r\n", rows[150:])):
+        lines = ["id,first,second", *(",".join(map(written, r)) for r in part)]
+        (tmp_path / f"{name}.csv").write_bytes((end.join(lines) + end).encode())
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+    try:
+        got = read_events_csv(spark, str(tmp_path))
+        tasks = spark.read.text(str(tmp_path)).rdd.getNumPartitions()
+        assert sorted(map(tuple, got.collect()), key=str) == sorted(rows, key=str)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert tasks > 5 or split_bytes == "128m"
