@@ -59,6 +59,7 @@ JOBS = {
     "warehouse_events_current": reports.warehouse_events_current,
     "read_database_events": reports.read_database_events,
     "database_attribution_report": reports.database_attribution_report,
+    "credit_restatements": reports.credit_restatements,
     "combined_source_touches": reports.combined_source_touches,
     "touch_quality_report": reports.touch_quality_report,
     "channel_label_variants": reports.channel_label_variants,

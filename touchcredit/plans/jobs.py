@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchcredit.functions.cleaning import clean_amount
-from touchcredit.operators import metrics, models, resampling, transitions
+from touchcredit.operators import lift, metrics, models, resampling, transitions
 from touchcredit.operators.chain import markov_chain_credits as chain_credits
 from touchcredit.operators.journeys import journeys_from_stats
 from touchcredit.operators.prepare import (
@@ -187,6 +187,11 @@ def value_weighted_credits(spark: SparkSession, base_dir: str) -> DataFrame:
     return models.value_weighted_credits(_weights(spark, base_dir))
 
 
+def data_driven_credits(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Credits by the conversions that would be lost without a channel, learnt from all users."""
+    return lift.data_driven_credits(prepare_tracker_events(read_table(spark, base_dir, "touch_events")))
+
+
 def time_decay_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
     """Time-decay credits for decays 0, 0.25, 0.5, 0.75 and 1 from one scan."""
     w = _weights(spark, base_dir, decays=SWEEP_DECAYS)

@@ -415,6 +415,32 @@ DATABASE_REPORT_SQL = (
     )
     + comparison_select()
 )
+_EDITIONS = ("edition", "week_start")
+RESTATEMENTS_SQL = _with(
+    """weeks AS (
+    SELECT DISTINCT CAST(date_trunc('week', "timestamp") AS DATE) AS week_start FROM warehouse_events WHERE "timestamp" IS NOT NULL
+),
+seen AS (
+    SELECT 'published' AS edition, week_start, v.* FROM weeks JOIN warehouse_events v ON v.updated_at < week_start + INTERVAL 7 DAY
+    UNION ALL SELECT 'restated', week_start, v.* FROM weeks, warehouse_events v
+),
+latest AS (
+    SELECT *, row_number() OVER (PARTITION BY edition, week_start, event_id ORDER BY updated_at DESC) AS rn FROM seen
+)""",
+    f"""t AS (
+    SELECT edition, week_start, CAST(user_id AS VARCHAR) AS user_id, "timestamp" AS ts, event_id AS seq,
+           COALESCE(channel, {UNKNOWN}) AS channel, {_lenient('revenue')} AS revenue
+    FROM latest
+    WHERE rn = 1 AND NOT is_deleted AND user_id IS NOT NULL AND CAST(date_trunc('week', "timestamp") AS DATE) = week_start
+)""",
+    journeys_cte(_EDITIONS),
+    models_cte(_EDITIONS),
+) + """, found AS (SELECT DISTINCT week_start, channel FROM u)
+SELECT week_start, model, channel,
+       COALESCE(sum(credit) FILTER (WHERE edition = 'published'), 0.0) AS published,
+       COALESCE(sum(credit) FILTER (WHERE edition = 'restated'), 0.0) AS restated
+FROM found CROSS JOIN (SELECT unnest(['last_click', 'linear', 'time_decay', 'markov']) AS model)
+LEFT JOIN credits USING (week_start, model, channel) GROUP BY ALL"""
 COMBINED_SQL = (
     _with(PREPARED)
     + """SELECT 'touch_events' AS source, user_id, ts AS "timestamp", channel, event_type, revenue FROM t
@@ -564,6 +590,7 @@ def reference_sql() -> dict[str, str]:
         "warehouse_events_current": WAREHOUSE_CURRENT_SQL,
         "read_database_events": DATABASE_EVENTS_SQL,
         "database_attribution_report": DATABASE_REPORT_SQL,
+        "credit_restatements": RESTATEMENTS_SQL,
         "combined_source_touches": COMBINED_SQL,
         "touch_quality_report": QUALITY_SQL,
         "channel_label_variants": LABEL_VARIANTS_SQL,

@@ -24,6 +24,7 @@ from touchcredit.operators.prepare import (
     prepare_tracker_events,
     quarantine_split,
 )
+from touchcredit.operators.restatements import restated_credits, weekly_editions
 from touchcredit.plans.pipeline import AttributionRun
 from touchcredit.sources import database, landing
 from touchcredit.sources.files import prepare_csv_events, read_credits_csv, read_events_csv, write_credits_csv
@@ -307,6 +308,15 @@ def database_connection_report(
     return run_attribution(spark, AttributionRun(touches, model_choice=model, decay=decay), out_dir)
 
 
+def credit_restatements(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each week's credits as published when it ended, next to what they are today."""
+    editions = weekly_editions(read_table(spark, base_dir, "warehouse_events"))
+    groups = ("edition", "week_start")
+    mapped = map_columns(editions, *ROLES, seq_col="event_id", keep=groups)
+    mapped = mapped.withColumns({"revenue": lenient_number("revenue"), "user_id": F.col("user_id").cast("string")})
+    return restated_credits(AttributionRun(clean_touches(mapped), group_cols=groups).comparison)
+
+
 def combined_source_touches(spark: SparkSession, base_dir: str) -> DataFrame:
     """Prepared touches of all three sources, tagged with their source."""
     tracker = prepare_tracker_events(read_table(spark, base_dir, "touch_events")).select(
