@@ -198,3 +198,12 @@ def test_stray_times_leave_segments_even(spark):
     rows = spark.range(10_000).selectExpr("'anonymous' AS user_id", f"{times} AS timestamp", f"unix_micros({times}) AS _t")
     counts = [r["count"] for r in _even_segments(rows, ["user_id"], 500).groupBy("_seg").count().collect()]
     assert sum(counts) == 10_000 and len(counts) == 20 and max(counts) <= 1000
+
+
+def test_a_crowded_minute_is_split(spark):
+    times = "timestamp_seconds(1770000000 + if(id < 200, id * 600, id % 50))"
+    rows = spark.range(10_200).selectExpr("'anonymous' AS user_id", f"{times} AS timestamp", f"unix_micros({times}) AS _t")
+    segments = _even_segments(rows, ["user_id"], 500)
+    counts = [r["count"] for r in segments.groupBy("_seg").count().collect()]
+    assert sum(counts) == 10_200 and max(counts) <= 500 + 200
+    assert segments.groupBy("timestamp").agg({"_seg": "min"}).count() == segments.select("timestamp", "_seg").distinct().count()

@@ -3,6 +3,7 @@
 import os
 import uuid
 
+import duckdb
 import pytest
 
 from compare import duck
@@ -256,10 +257,11 @@ def test_database_query_sees_current_versions_only(spark, data_dir):
 
 def test_database_report_reads_in_ranges(spark, data_dir, monkeypatch):
     events = spark.read.parquet(os.path.join(data_dir, "sf0.001", "warehouse_events.parquet")).where("updated_at is not null")
-    asked = []
+    asked, conditions = [], []
 
-    def read(spark, **options):
+    def read(spark, predicates=None, **options):
         asked.append(database.jdbc_options(**options))
+        conditions.append(predicates)
         if "min(event_id)" in (options.get("query") or ""):
             return events.selectExpr("min(event_id)", "max(event_id)", "count(*)")
         return events
@@ -271,10 +273,40 @@ def test_database_report_reads_in_ranges(spark, data_dir, monkeypatch):
     )
     assert out.comparison.count() > 0 and out.summary.first().total_users > 0
     assert asked[0]["dbtable"].startswith("(SELECT min(event_id)") and "(SELECT * FROM log)" in asked[0]["dbtable"]
-    assert asked[1]["dbtable"] == "(SELECT * FROM log) AS user_query" and asked[1]["partitionColumn"] == "event_id"
+    assert asked[1]["dbtable"] == "(SELECT * FROM log) AS user_query" and conditions == [None, ["1 = 1"]]
     assert all((a["user"], a["password"]) == ("default", "") for a in asked)
 
 
+@pytest.mark.parametrize("ids", ["range(10000)", "range(0, 40000, 4)", "clusters", "one id", "negative", "none"])
+def test_database_ranges_hold_as_many_rows_whatever_the_gaps(spark, monkeypatch, ids):
+    con = duckdb.connect()
+    values = {
+        "range(10000)": "range", "range(0, 40000, 4)": "range * 4", "one id": "CASE WHEN range < 6000 THEN 77 ELSE range END",
+        "clusters": "range % 100 + 1000000000000 * (range // 5000) + 100 * (range % 5000 // 100)", "negative": "range * range - 50000000", "none": "NULL::BIGINT",
+    }
+    con.execute(f"CREATE TABLE log AS SELECT {values[ids]} AS id FROM range(10000) UNION ALL SELECT NULL FROM range(5)")
+    queries = []
+
+    def read(spark, predicates=None, **options):
+        source = database.jdbc_options(**options)["dbtable"]
+        if predicates is None:
+            queries.append(source)
+            columns = "low long, high long, n long" if "min(id)" in source else "bin double, n long"
+            return spark.createDataFrame(con.sql(f"SELECT * FROM {source}").fetchall(), columns)
+        return [con.sql(f"SELECT count(*) FROM {source} WHERE {p}").fetchall()[0][0] for p in predicates]
+
+    monkeypatch.setattr(database, "read_jdbc", read)
+    sizes = database.read_jdbc_split(spark, "jdbc:x", "id", table="log", rows_per_partition=500)
+    assert sum(sizes) == 10005
+    if ids == "none":
+        assert len(sizes) == 1
+    elif ids == "one id":
+        assert sorted(sizes)[-2] <= 505 and max(sizes) <= 6500
+    else:
+        assert max(sizes) <= 505 and len(sizes) <= 41
+    assert len(queries) <= 15
+
+
 def test_csv_report_names_a_missing_column(spark, tmp_path):
     (tmp_path / "events.csv").write_text("who,when\nu,2026-04-01 10:00:00\n")
     with pytest.raises(ValueError, match="source"):

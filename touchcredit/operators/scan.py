@@ -195,17 +195,21 @@ def _even_segments(rows: DataFrame, keys: list[str], segment_rows: int) -> DataF
 
     Rows are counted per slot of time, and a new segment starts whenever the
     running count passes a multiple of ``segment_rows``. So a few stray times far
-    from the rest do not matter, and a segment is never larger than
-    ``segment_rows`` plus its last slot.
+    from the rest do not matter. A slot is a minute, or a single moment within minutes
+    of over ``segment_rows`` rows. A segment is never larger than ``segment_rows``
+    plus its last slot, so only the touches of one moment can't be divided.
     """
     timed = isinstance(rows.schema["timestamp"].dataType, (T.TimestampType, T.TimestampNTZType))
-    rows = rows.withColumn("_slot", F.floor(F.col("_t") / F.lit(SLOT_WIDTH if timed else 1)).cast("long"))
+    rows = rows.withColumn("_minute", F.floor(F.col("_t") / F.lit(SLOT_WIDTH if timed else 1)).cast("long"))
+    minutes = rows.groupBy(*keys, "_minute").agg((F.count(F.lit(1)) > segment_rows).alias("_crowded"))
+    rows = _join_keys(rows, minutes, [*keys, "_minute"])
+    rows = rows.withColumn("_slot", F.when(F.col("_crowded"), F.col("_t")).otherwise(F.col("_minute") * F.lit(SLOT_WIDTH if timed else 1)))
     before = Window.partitionBy(*keys).orderBy("_slot").rowsBetween(_UNB, -1)
     slots = rows.groupBy(*keys, "_slot").agg(F.count(F.lit(1)).alias("_rows"))
     slots = slots.select(
         *keys, "_slot", F.floor(F.coalesce(F.sum("_rows").over(before), F.lit(0)) / F.lit(segment_rows)).cast("long").alias("_seg")
     )
-    return _join_keys(rows, slots, [*keys, "_slot"]).drop("_slot")
+    return _join_keys(rows, slots, [*keys, "_slot"]).drop("_slot", "_minute", "_crowded")
 
 
 def _ordered_statistics(

@@ -7,7 +7,8 @@ new versions into a stored state in a way that does not depend on arrival
 order and can be repeated without effect.
 
 External databases are read through Spark's JDBC reader, partitioned on a
-numeric column so that executors fetch ranges in parallel. A user's own SQL
+numeric column so that executors fetch ranges in parallel. The ranges hold about
+equally many rows, whatever gaps the column has. A user's own SQL
 query takes precedence over a table name and is wrapped as a subquery, so that
 date bounds and column pruning are added as Spark filters rather than pasted
 into the text.
@@ -15,6 +16,9 @@ into the text.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -139,9 +143,60 @@ def jdbc_options(
     return opts
 
 
-def read_jdbc(spark: SparkSession, **options) -> DataFrame:
-    """Read a table or a user's query from a database through JDBC."""
-    return spark.read.format("jdbc").options(**jdbc_options(**options)).load()
+def read_jdbc(spark: SparkSession, predicates: list[str] | None = None, **options) -> DataFrame:
+    """Read a table or a user's query from a database through JDBC.
+
+    With ``predicates``, each condition's rows are read by a task of their own.
+    """
+    opts = jdbc_options(**options)
+    if predicates is None:
+        return spark.read.format("jdbc").options(**opts).load()
+    return spark.read.jdbc(opts.pop("url"), opts.pop("dbtable"), predicates=predicates, properties=opts)
+
+
+# Bins of a histogram for each range that its rows will make, and at least.
+BINS_PER_RANGE = 4
+FEWEST_BINS = 16
+
+
+def even_cuts(count_rows: Callable[[int, int, int], dict[int, int]], low: int, high: int, rows: int, range_rows: int) -> list[int]:
+    """Where to cut ``low`` to ``high`` so that each range has about ``range_rows`` rows.
+
+    ``count_rows(start, end, width)`` gives the rows per bin of that width, by number
+    from ``start`` on; empty bins may be missing. Where bins hold too much, they are
+    counted again in narrower ones, so gaps and clusters cost a few more counts.
+    """
+    counts = {}
+    stretches = [(low, high, rows)]
+    while stretches:
+        start, end, held = stretches.pop()
+        width = max(1, (end - start) // max(FEWEST_BINS, BINS_PER_RANGE * held // range_rows))
+        crowded = []
+        for k, n in sorted(count_rows(start, end, width).items()):
+            left = start + k * width
+            right = min(left + width, end)
+            if n <= range_rows or width == 1:
+                counts[left] = n
+            elif crowded and crowded[-1][1] == left:
+                crowded[-1] = (crowded[-1][0], right, crowded[-1][2] + n)
+            else:
+                crowded.append((left, right, n))
+        stretches += crowded
+    cuts, held = [], 0
+    for left, n in sorted(counts.items()):
+        if held and held + n > range_rows:
+            cuts.append(left)
+            held = 0
+        held += n
+    return cuts
+
+
+def range_predicates(column: str, cuts: list[int]) -> list[str]:
+    """A condition for each range between ``cuts``. Every row fits exactly one, null included."""
+    if not cuts:
+        return ["1 = 1"]
+    between = [f"{column} >= {a} AND {column} < {b}" for a, b in zip(cuts, cuts[1:])]
+    return [f"{column} < {cuts[0]} OR {column} IS NULL", *between, f"{column} >= {cuts[-1]}"]
 
 
 def read_jdbc_split(
@@ -155,24 +210,24 @@ def read_jdbc_split(
 ) -> DataFrame:
     """A table or query read in ranges of ``partition_column``, which must be a number.
 
-    The database is first asked for the column's bounds and the number of rows.
+    The database is first asked for the column's bounds and the number of rows, and
+    for more than one range, how the rows spread over the column.
     """
     source = jdbc_options(url, table=table, query=query)["dbtable"]
-    bounds = f"SELECT min({partition_column}) AS low, max({partition_column}) AS high, count(*) AS n FROM {source}"
-    low, high, n = read_jdbc(spark, url=url, query=bounds, **options).first()
-    if low is None:
-        return read_jdbc(spark, url=url, table=table, query=query, **options)
-    return read_jdbc(
-        spark,
-        url=url,
-        table=table,
-        query=query,
-        partition_column=partition_column,
-        lower_bound=int(low),
-        upper_bound=int(high) + 1,
-        num_partitions=max(1, -(-int(n) // rows_per_partition)),
-        **options,
-    )
+
+    def ask(sql: str) -> list:
+        return read_jdbc(spark, url=url, query=sql, **options).collect()
+
+    def count_rows(start: int, end: int, width: int) -> dict[int, int]:
+        number = f"floor(({partition_column} - {start}) / {width})"
+        inside = f"{partition_column} >= {start} AND {partition_column} < {end}"
+        return {int(k): int(n) for k, n in ask(f"SELECT {number} AS bin, count(*) AS n FROM {source} WHERE {inside} GROUP BY {number}")}
+
+    low, high, n = ask(f"SELECT min({partition_column}) AS low, max({partition_column}) AS high, count(*) AS n FROM {source}")[0]
+    cuts = []
+    if low is not None and n > rows_per_partition:
+        cuts = even_cuts(count_rows, math.floor(low), math.floor(high) + 1, int(n), rows_per_partition)
+    return read_jdbc(spark, url=url, table=table, query=query, predicates=range_predicates(partition_column, cuts), **options)
 
 
 def query_events(events: DataFrame, query: str) -> DataFrame:
