@@ -65,6 +65,31 @@ def test_repeated_rows_keep_their_links(spark, repeated):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == by_all_pairs(texts)
 
 
+def form_letters(n, seed=5):
+    """One letter with four words filled in differently each time, too many for any link."""
+    rng = random.Random(seed)
+    return {i: " ".join(f"f{i}x{k}" if k % 40 == 20 else f"w{k}" for k in range(150 + rng.randrange(2))) for i in range(n)}
+
+
+def test_form_letters_are_not_compared_with_each_other(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BLOCK", 20)
+    letters = form_letters(200)
+    copies = {i + 1000: t for i, t in near_copies(60, 2).items()} | {2000: letters[7] + " yours", 2001: letters[90] + " truly"}
+    met = []
+    plain = jaccard_join.rows_among
+
+    def rows_among(texts, members):
+        if "own" in members.columns:
+            met.append(members.selectExpr("count_if(own < open)").first()[0])
+        return plain(texts, members)
+
+    monkeypatch.setattr(jaccard_join, "rows_among", rows_among)
+    got = similar_documents(spark.createDataFrame(list((letters | copies).items()), "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == by_all_pairs(letters | copies)
+    # Of the letters, only the two with a copy meet all others again.
+    assert met[1] < met[0]
+
+
 def test_all_documents_match_comparing_all_pairs(spark, data_dir):
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet").collect()}
     got = document_components(spark, f"{data_dir}/sf0.01").collect()

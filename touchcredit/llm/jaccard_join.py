@@ -10,7 +10,9 @@ have documents are opened, and their documents compared exactly.
 Documents with equal shingle sets count as one throughout. Large groups are cut into
 blocks. One block is compared with all others first, which joins most of a group of
 copies; then only documents outside the group's largest component are compared with the
-rest. Each comparison reports the links that join its documents, not all.
+rest. Texts such as form letters are alike, but each has much that no other has. Two of
+those can't link, so where a group has many, only the others are compared with the rest.
+Each comparison reports the links that join its documents, not all.
 """
 
 from __future__ import annotations
@@ -148,9 +150,10 @@ def links_within(counts: np.ndarray, hashes: np.ndarray, min_percent: int) -> np
     doc = np.repeat(np.arange(n), counts)
     _, token, held = np.unique(hashes, return_inverse=True, return_counts=True)
     shared = held[token] > 1
-    # The bound: what a document has in common with the union of all others.
+    # The bound: what a document has in common with the union of all others. Whichever
+    # document it links to also has shingles of its own, as many as the fewest here.
     overlap = np.bincount(doc[shared], minlength=n)
-    open_docs = np.flatnonzero(100 * overlap >= min_percent * counts)
+    open_docs = np.flatnonzero(100 * overlap >= min_percent * (counts + (counts - overlap).min()))
     if len(open_docs) < 2:
         return joined
     row = np.full(n, -1)
@@ -243,6 +246,21 @@ def similar_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, min_p
         shingles = rows_among(texts, members).mapInArrow(sets, f"doc_id {id_type}, shingles array<long>")
         return pairs.join(shingles, "doc_id").groupBy("band", "left", "right").applyInArrow(compare, f"a {id_type}, b {id_type}")
 
+    def with_loners(members: DataFrame) -> DataFrame:
+        """``members`` with ``loner``: whether too many shingles are in no other member.
+
+        What two documents have in common lacks the shingles that one has alone, and what
+        they have together includes those that the other has alone. Of two loners, the
+        one with fewer such shingles so shows that they can't link.
+        """
+        shingles = rows_among(texts, members).mapInArrow(sets, f"doc_id {id_type}, shingles array<long>")
+        held = shingles.select("doc_id", F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.count("*").alias("holders"), F.min("doc_id").alias("doc_id"))
+        alone = held.filter("holders = 1").groupBy("doc_id").agg(F.count("*").alias("alone"))
+        sizes = alone.join(sketched.select("doc_id", "n_shingles").distinct(), "doc_id")
+        loner = 100 * (F.col("n_shingles") - F.col("alone")) < min_percent * (F.col("n_shingles") + F.col("alone"))
+        loners = sizes.filter(loner).select("doc_id", F.lit(True).alias("loner"))
+        return checkpointed(members.join(loners, "doc_id", "left").na.fill(False, ["loner"]))
+
     # One document stands for each set. Groups with the same documents are compared once;
     # a repeated id must count once there, or it would cancel itself out in ``who``.
     standing = known.filter("n_shingles > 0 and doc_id = set_id").select("doc_id").distinct()
@@ -258,9 +276,14 @@ def similar_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, min_p
     large = checkpointed(members.filter("blocks > 1").join(first, F.col("doc_id") == F.col("node"), "left").select("doc_id", "band", component))
     sizes = large.groupBy("band", "component").agg(F.count("*").alias("size"))
     sizes = sizes.groupBy("band").agg(F.max(F.struct("size", "component")).alias("main"), F.sum("size").alias("size")).filter("size > main.size")
-    sizes = sizes.select("band", F.col("main.component").alias("main"), _blocks(F.col("size") - F.col("main.size")).alias("open"), _blocks("main.size").alias("closed"))
-    own = F.when(F.col("component") != F.col("main"), _part("open")).otherwise(F.col("open") + _part("closed"))
-    apart = checkpointed(large.join(sizes, "band").select("doc_id", "band", own.alias("own"), "open", (F.col("open") + F.col("closed")).alias("blocks")))
+    split = large.join(sizes.select("band", F.col("main.component").alias("main")), "band")
+    split = with_loners(checkpointed(split.select("doc_id", "band", (F.col("component") != F.col("main")).alias("outside"))))
+    sizes = split.groupBy("band").agg(F.count("*").alias("size"), F.count_if("outside").alias("outside"), F.count_if(~F.col("loner")).alias("others"))
+    fewest = F.least("outside", "others")
+    sizes = sizes.filter(fewest > 0).select("band", (F.col("others") < F.col("outside")).alias("by_loner"), _blocks(fewest).alias("open"), _blocks(F.col("size") - fewest).alias("closed"))
+    is_open = F.when(F.col("by_loner"), ~F.col("loner")).otherwise(F.col("outside"))
+    own = F.when(is_open, _part("open")).otherwise(F.col("open") + _part("closed"))
+    apart = checkpointed(split.join(sizes, "band").select("doc_id", "band", own.alias("own"), "open", (F.col("open") + F.col("closed")).alias("blocks")))
     components = connected_components(links(apart).union(first)).withColumnRenamed("node", "set_id")
     found = F.when(F.col("n_shingles") > 0, F.coalesce("component", "set_id")).otherwise(F.col("doc_id"))
     return known.join(components, "set_id", "left").select("doc_id", "n_shingles", found.alias("component_id"))
