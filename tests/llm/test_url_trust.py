@@ -40,6 +40,7 @@ def test_hosts_paths_and_rules(spark):
 
 def test_scores_match_power_iteration(spark):
     links = [("a", "b", 3), ("a", "c", 1), ("b", "c", 1), ("c", "a", 2), ("d", "c", 1)]
+    links += [("b", "h0", 1), *((f"h{k}", f"h{k + 1}", 1) for k in range(30))]  # a long chain
     seeds = [("trust", "a", 2.0), ("trust", "d", 2.0), ("distrust", "c", 1.0)]
     got = spread(spark.createDataFrame(seeds, "kind string, host string, seed double"), spark.createDataFrame(links, "source string, target string, pages long"))
     got = {(r.kind, r.host): r.score for r in got.collect()}
@@ -49,13 +50,13 @@ def test_scores_match_power_iteration(spark):
         for s, _, n in steps:
             out[s] += n
         scores = dict(start)
-        for _ in range(10):
+        for _ in range(300):
             new = defaultdict(float, {h: 0.15 * x for h, x in start.items()})
             for s, t, n in steps:
                 new[t] += 0.85 * scores.get(s, 0) * n / out[s]
             scores = new
         for host, score in scores.items():
-            assert got.get((kind, host), 0) == pytest.approx(score)
+            assert got.get((kind, host), 0) == pytest.approx(score, abs=1e-6)
 
 
 def test_distrust_reaches_who_links_to_blocked_hosts(spark):

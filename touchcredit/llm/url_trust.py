@@ -26,7 +26,10 @@ RULES = (
     ("com/de/", "block"),
 )
 DAMPING = 0.85
-ROUNDS = 10
+#: Scores have settled when this share of all trust, or distrust, has yet to move.
+SETTLED = 1e-6
+#: Parts into which the pages of each host are dealt, for hosts with very many.
+HOST_PARTS = 32
 MAX_DISTRUST = 0.5
 HOST_NAME = r"(?:[a-z0-9-]+\.)+[a-z]{2,}"
 #: The host of an address in HTML, with or without a scheme, as ``url_host`` gives it.
@@ -69,11 +72,12 @@ def host_links(pages: DataFrame) -> DataFrame:
     return named.groupBy("source", "target").agg(F.count("*").alias("pages")).join(hosts, "target", "left_semi")
 
 
-def spread(seeds: DataFrame, links: DataFrame, rounds: int = ROUNDS) -> DataFrame:
+def spread(seeds: DataFrame, links: DataFrame, settled: float = SETTLED) -> DataFrame:
     """(kind, host, score) after trust and distrust have walked over the links.
 
     ``seeds`` has kind (trust or distrust), host and seed. Trust walks from source to
     target, distrust from target to source, each in proportion to the pages that link.
+    Each round moves on only what the last one brought, until next to nothing is left.
     """
     steps = links.select(F.lit("trust").alias("kind"), F.col("source").alias("host"), F.col("target").alias("next"), "pages").unionByName(
         links.select(F.lit("distrust").alias("kind"), F.col("target").alias("host"), F.col("source").alias("next"), "pages")
@@ -81,15 +85,18 @@ def spread(seeds: DataFrame, links: DataFrame, rounds: int = ROUNDS) -> DataFram
     out = steps.groupBy("kind", "host").agg(F.sum("pages").alias("all_pages"))
     steps = checkpointed(steps.join(out, ["kind", "host"]).select("kind", "host", "next", (F.col("pages") / F.col("all_pages")).alias("share")))
     total = seeds.groupBy("kind").agg(F.sum("seed").alias("total"))
-    seeds = checkpointed(seeds.join(total, "kind").select("kind", "host", (F.col("seed") / F.col("total")).alias("score")))
-    scores = seeds
-    for k in range(rounds):
-        moved = scores.join(steps, ["kind", "host"]).select("kind", F.col("next").alias("host"), (F.col("score") * F.col("share") * DAMPING).alias("score"))
-        fresh = seeds.withColumn("score", F.col("score") * (1 - DAMPING))
-        scores = moved.unionByName(fresh).groupBy("kind", "host").agg(F.sum("score").alias("score"))
-        if k % 3 == 2:
-            scores = checkpointed(scores)
-    return scores
+    start = F.col("seed") / F.col("total") * (1 - DAMPING)
+    scores = checkpointed(seeds.join(total, "kind").select("kind", "host", start.alias("score"), start.alias("fresh")))
+    left = 1.0
+    while left > settled:
+        for _ in range(3):
+            moved = scores.filter("fresh > 0").join(steps, ["kind", "host"]).select("kind", F.col("next").alias("host"), (F.col("fresh") * F.col("share") * DAMPING).alias("fresh"))
+            rows = scores.withColumn("fresh", F.lit(0.0)).unionByName(moved.withColumn("score", F.col("fresh")))
+            scores = rows.groupBy("kind", "host").agg(F.sum("score").alias("score"), F.sum("fresh").alias("fresh"))
+        scores = checkpointed(scores)
+        fresh = scores.groupBy("kind").agg(F.sum("fresh").alias("fresh")).agg(F.max("fresh")).first()[0]
+        left = (fresh or 0.0) * DAMPING / (1 - DAMPING)
+    return scores.drop("fresh")
 
 
 def judge_pages(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES, max_distrust: float = MAX_DISTRUST) -> DataFrame:
@@ -109,9 +116,12 @@ def judge_pages(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES, max_
     by_kind = {k: F.sum(F.when(F.col("kind") == k, F.col("score")).otherwise(0.0)) for k in ("trust", "distrust")}
     hosts = scores.groupBy("host").agg(F.round(by_kind["distrust"] / (by_kind["trust"] + by_kind["distrust"]), 9).alias("distrust"))
     by_method = F.when(F.col("distrust") > max_distrust, "block").otherwise("allow")
+    # One host may hold a third of all pages, so its pages meet its score in several tasks.
+    hosts = hosts.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1))))
     return (
         ruled.drop("html")
-        .join(hosts, "host", "left")
+        .withColumn("part", F.pmod(F.hash("page_id", "path"), F.lit(HOST_PARTS)))
+        .join(hosts, ["host", "part"], "left")
         .select("page_id", "host", "path", F.col("found.rule").alias("rule"), F.coalesce("found.verdict", by_method).alias("verdict"), "distrust")
     )
 
