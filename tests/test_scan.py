@@ -8,14 +8,16 @@ import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql.functions import spark_partition_id
 
 from fixtures import TOUCH_SCHEMA
-from touchcredit.operators import models
+from touchcredit.operators import models, scan
 from touchcredit.operators.chain import chain_removal_effects
 from touchcredit.operators.journeys import journeys_from_stats
 from touchcredit.operators.scan import _even_segments
 from touchcredit.operators.prepare import clean_touches
 from touchcredit.plans.pipeline import touch_statistics
+from touchcredit.sources.storage import reusable
 
 STAT_COLUMNS = [
     "position", "prefix_length", "user_touches", "user_conversions", "journey_ends", "conversion_ends",
@@ -207,3 +209,15 @@ def test_a_crowded_minute_is_split(spark):
     counts = [r["count"] for r in segments.groupBy("_seg").count().collect()]
     assert sum(counts) == 10_200 and max(counts) <= 500 + 200
     assert segments.groupBy("timestamp").agg({"_seg": "min"}).count() == segments.select("timestamp", "_seg").distinct().count()
+
+
+def test_heavy_users_are_spread_over_tasks(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(scan, "reusable", lambda df: stored.append(reusable(df)) or stored[-1])
+    times = "timestamp_seconds(1770000000 + id * 600)"
+    touches = spark.range(16_000).selectExpr(
+        "'anonymous' AS user_id", f"{times} AS timestamp", "id AS seq", "'ads' AS channel", "'click' AS event_type", "0D AS revenue"
+    )
+    touch_statistics(touches, segment_rows=1000)
+    counts = [r["count"] for r in stored[-1].groupBy(spark_partition_id()).count().collect()]
+    assert sum(counts) == 16_000 and max(counts) <= 2000

@@ -29,8 +29,10 @@ Skew. One user may hold a large share of all rows (for example an
 ``anonymous`` id). Users with more than ``segment_rows`` touches are set aside and
 split into time segments of about that many rows. Windows run per (user,
 segment), so no window partition grows with the data; sums that cross segments
-are carried through a small table with a row per segment. A window partition
-can only exceed the bound when a single minute of one user does.
+are carried through a small table with a row per segment. Segments are dealt to tasks
+by range, about one to each: their rows are sorted several times within a task, so
+what a task holds in memory depends on the segment size, not on the user's. A window
+partition can only exceed the bound when a single moment of one user does.
 
 Time decay. ``d**(n - position)`` overflows when factored naively. Within a
 segment, touches are grouped into blocks of ``B`` rows, with ``d**-B`` at most
@@ -51,7 +53,9 @@ from pyspark.sql import types as T
 
 from touchcredit.sources.storage import reusable
 
-DEFAULT_SEGMENT_ROWS = 1_000_000
+DEFAULT_SEGMENT_ROWS = 100_000
+# Segments of fewer rows share a task.
+LEAST_TASK_ROWS = 1000
 #: What a row may say about its user's touches before the given ones.
 EARLIER = ("earlier_touches", "earlier_lowest", "earlier_highest", "earlier_last")
 # Microseconds of the slots whose rows are counted to split heavy users: a minute.
@@ -153,15 +157,17 @@ def journey_touch_stats(
     )
 
     # Users too large for one window partition: at most (rows / segment_rows).
-    heavy = reusable(base.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > F.lit(segment_rows)).select(*keys))
-    n_heavy = heavy.count()
+    heavy = reusable(base.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > F.lit(segment_rows)))
+    n_heavy, heavy_rows = heavy.agg(F.count(F.lit(1)), F.sum("_n")).first()
     public = [c for c in touches.columns if c not in _statistics(len(decays))]
     if n_heavy == 0:
         return _ordered_statistics(base.withColumn("_seg", F.lit(0).cast("long")), False, keys, ties, decays, public)
-    heavy = _maybe_broadcast(heavy, n_heavy)
+    heavy = _maybe_broadcast(heavy.select(*keys), n_heavy)
     light = _join_keys(base, heavy, keys, "left_anti").withColumn("_seg", F.lit(0).cast("long"))
     split = _even_segments(reusable(_join_keys(base, heavy, keys, "left_semi")), keys, segment_rows)
     split = _join_keys(split, _segment_prefix_table(split, keys, ties), [*keys, "_seg"])
+    # Twice as many ranges as segments, so that nearly every large segment has a task of its own.
+    split = split.repartitionByRange(2 * math.ceil(heavy_rows / max(segment_rows, LEAST_TASK_ROWS)), *keys, "_seg")
     return _ordered_statistics(light, False, keys, ties, decays, public).unionByName(
         _ordered_statistics(split, True, keys, ties, decays, public)
     )
